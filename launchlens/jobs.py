@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import cohort
-from launchlens.plans.population import meeting_flags, meeting_status as _meeting_status
+from launchlens.plans import cohort, funnel, trend
+from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.sources.tables import Tables
 
 DEFAULT = DashboardConfig()
@@ -72,3 +72,42 @@ def outcome_split(spark: SparkSession, folder: str) -> DataFrame:
 def time_to_consult_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return cohort.time_to_consult_quantiles(t.users, t.subscriptions, t.meetings, DEFAULT)
+
+
+# Funnel ---------------------------------------------------------------------
+
+def cohort_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow accounts every funnel stage is measured against."""
+    return cohort_accounts(_t(spark, folder).users, DEFAULT).select("id", "email_key", "created_at")
+
+
+def funnel_members(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return funnel.funnel_members(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+
+
+def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return funnel.funnel_counts(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+
+
+def funnel_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return funnel.funnel_by_flow(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+
+
+def funnel_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return funnel.funnel_by_week(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+
+
+# Daily trend ----------------------------------------------------------------
+
+def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, DEFAULT)
+
+
+def daily_trend_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, DEFAULT, by_flow=True)
