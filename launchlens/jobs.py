@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import cohort, funnel, trend
+from launchlens.plans import cohort, events, forms, funnel, trend
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.sources.tables import Tables
 
@@ -111,3 +111,63 @@ def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
 def daily_trend_by_flow(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, DEFAULT, by_flow=True)
+
+
+# Product events -------------------------------------------------------------
+
+def daily_opens(spark: SparkSession, folder: str) -> DataFrame:
+    return events.daily_opens(_t(spark, folder).product_events, DEFAULT)
+
+
+def daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return events.daily_visitors(_t(spark, folder).product_events, DEFAULT)
+
+
+def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    return events.daily_visitors(_t(spark, folder).product_events, DEFAULT, approximate=True)
+
+
+def step_users(spark: SparkSession, folder: str) -> DataFrame:
+    return events.step_users(_t(spark, folder).product_events, DEFAULT)
+
+
+def approx_step_users(spark: SparkSession, folder: str) -> DataFrame:
+    return events.approx_step_users(_t(spark, folder).product_events, DEFAULT)
+
+
+def event_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily segmentation of the verified-code step of the flow."""
+    return events.event_segmentation(_t(spark, folder).product_events, DEFAULT, "web otp verified",
+                                     ("landing_source", DEFAULT.flow))
+
+
+def opens_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    return events.opens_by_platform(_t(spark, folder).product_events, DEFAULT)
+
+
+def visitors_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return events.visitors_by_host(_t(spark, folder).product_events, DEFAULT)
+
+
+# Lead form ------------------------------------------------------------------
+
+def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return forms.classify_responses(_t(spark, folder).form_responses, DEFAULT)
+
+
+def form_opened(spark: SparkSession, folder: str) -> DataFrame:
+    return forms.form_opened(_t(spark, folder).form_visits, DEFAULT)
+
+
+def eligibility_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return forms.eligibility_report(t.form_responses, t.form_visits, DEFAULT)
+
+
+def eligibility_by_form(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return forms.eligibility_by_form(t.form_responses, t.form_visits, DEFAULT)
+
+
+def eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return forms.eligibility_daily(_t(spark, folder).form_responses, DEFAULT)

@@ -18,9 +18,9 @@ SELECT u.landing_source, u.id, u.email_key, u.created_at,
 FROM u
 
 )
-SELECT landing_source, count(*)::BIGINT AS accounts, count_if(trial)::BIGINT AS trials, count_if(in_trial)::BIGINT AS in_trial,
-  count_if(cancelled)::BIGINT AS cancelled,
+SELECT landing_source, count(*)::BIGINT AS accounts, count(*) FILTER (WHERE trial)::BIGINT AS trials, count(*) FILTER (WHERE in_trial)::BIGINT AS in_trial,
+  count(*) FILTER (WHERE cancelled)::BIGINT AS cancelled,
   count(DISTINCT CASE WHEN booked THEN email_key END)::BIGINT AS booked,
   count(DISTINCT CASE WHEN meeting_done THEN email_key END)::BIGINT AS meeting_done,
-  count_if(prescribed)::BIGINT AS prescribed, count_if(installed)::BIGINT AS installed
+  count(*) FILTER (WHERE prescribed)::BIGINT AS prescribed, count(*) FILTER (WHERE installed)::BIGINT AS installed
 FROM f GROUP BY 1

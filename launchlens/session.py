@@ -50,6 +50,7 @@ def local_session(app: str = "launchlens", cores: str = "*", partitions: int = 8
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
