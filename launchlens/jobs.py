@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import cohort, events, forms, funnel, trend
+from launchlens.plans import campaigns, cohort, events, forms, funnel, published, trend
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
+from launchlens.sources import snapshots
 from launchlens.sources.tables import Tables
 
 DEFAULT = DashboardConfig()
@@ -171,3 +172,32 @@ def eligibility_by_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
     return forms.eligibility_daily(_t(spark, folder).form_responses, DEFAULT)
+
+
+# Campaigns ------------------------------------------------------------------
+
+def campaign_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return campaigns.campaign_totals(t.campaign_catalog, t.campaign_series, DEFAULT)
+
+
+# Published snapshot ---------------------------------------------------------
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.latest_snapshot(_t(spark, folder).dashboard_snapshot)
+
+
+def contract_check(spark: SparkSession, folder: str) -> DataFrame:
+    return published.contract_check(_t(spark, folder).dashboard_snapshot)
+
+
+def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return published.detect_changes(_t(spark, folder).dashboard_snapshot)
+
+
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return published.snapshot_changes(_t(spark, folder).dashboard_snapshot)
+
+
+def trend_range_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return published.trend_range_sums(_t(spark, folder).dashboard_snapshot, DEFAULT.launch_day)
