@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, events, forms, funnel, published, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, published, refresh, trend
+from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
-from launchlens.sources import snapshots
+from launchlens.session import run_folder
+from launchlens.sources import landing, snapshots
 from launchlens.sources.tables import Tables
 
 DEFAULT = DashboardConfig()
@@ -201,3 +203,86 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def trend_range_sums(spark: SparkSession, folder: str) -> DataFrame:
     return published.trend_range_sums(_t(spark, folder).dashboard_snapshot, DEFAULT.launch_day)
+
+
+# Headline numbers -----------------------------------------------------------
+
+def _headline(spark: SparkSession, folder: str):
+    s = Sources.lazy(_t(spark, folder), DEFAULT)
+    return s, headline.headline_row(spark, s, DEFAULT)
+
+
+def conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return headline.conversion_rates(_headline(spark, folder)[1])
+
+
+def step_completion(spark: SparkSession, folder: str) -> DataFrame:
+    return headline.step_completion(_headline(spark, folder)[1])
+
+
+def full_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return headline.full_funnel(_headline(spark, folder)[1])
+
+
+def metrics_preview(spark: SparkSession, folder: str) -> DataFrame:
+    s, row = _headline(spark, folder)
+    return headline.metrics_preview(s, DEFAULT, row)
+
+
+# Guarded refresh ------------------------------------------------------------
+
+def sanity_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    s = Sources.lazy(t, DEFAULT)
+    return refresh.sanity_gate(headline.headline_row(spark, s, DEFAULT), t.dashboard_snapshot)
+
+
+def _owned(spark: SparkSession, t: Tables, s: Sources, with_origin: bool = False) -> DataFrame:
+    row = headline.headline_row(spark, s, DEFAULT)
+    gated = refresh.sanity_gate(row, t.dashboard_snapshot)
+    return refresh.refresh_owned(spark, row, gated, s, t.dashboard_snapshot, with_origin)
+
+
+def refresh_owned(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return _owned(spark, t, Sources.lazy(t, DEFAULT))
+
+
+def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed blocks when no metric source is reachable: every owned key carried."""
+    t = _t(spark, folder)
+    return _owned(spark, t, Sources(), with_origin=True)
+
+
+def merge_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return refresh.merge_trend(spark, Sources.lazy(t, DEFAULT), t.dashboard_snapshot, DEFAULT)
+
+
+def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    s = Sources.lazy(t, DEFAULT)
+    merged = refresh.merge_trend(spark, s, t.dashboard_snapshot, DEFAULT)
+    return refresh.reconcile_totals(merged, _owned(spark, t, s), DEFAULT)
+
+
+def refresh_report(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "refresh_report")).report
+
+
+def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a new version beside the given history and return its rows, read back."""
+    result = daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "write_snapshot"),
+                               isolate=False)
+    return result.written
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job end to end; returns a one-row summary of what was published."""
+    return daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "daily_refresh")).summary
+
+
+def export_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one JSON document per block of the newest version; return them, read back."""
+    target = run_folder(spark, "export_blocks")
+    return landing.export_blocks(_t(spark, folder).dashboard_snapshot, target)

@@ -3,12 +3,15 @@
 Jobs that write (landing tables, snapshots, streams) put their output under a
 folder the cluster shares.  It is taken from the session: the setting
 `spark.launchlens.workDir` if present, else the checkpoint folder the cluster
-names (`spark.checkpoint.dir`, or the one set with `setCheckpointDir`).  Nothing
-here falls back to a machine-local temporary folder.
+names (`spark.checkpoint.dir`, or the one set with `setCheckpointDir`).  On a
+cluster with neither, jobs refuse to run.  Only a local-mode session, where
+the one machine is the whole cluster, gets a fresh folder of its own, which is
+then also its checkpoint folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,9 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        folder = ensure_checkpoint_dir(spark)
+    return folder.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a local-mode session without one gets a new folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"no shared folder: set {WORK_DIR_KEY} or spark.checkpoint.dir for this session")
-    return folder.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="launchlens-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

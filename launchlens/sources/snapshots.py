@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchlens.session import ensure_checkpoint_dir
 from launchlens.sources.schemas import DASHBOARD_SNAPSHOT
 
 KEY = ("block", "metric", "arm", "day")
@@ -108,14 +109,17 @@ class SnapshotStore:
         return 1 if row is None or row[0] is None else int(row[0]) + 1
 
     def publish(self, rows: DataFrame, refreshed_at: dt.datetime) -> int:
-        """Write `rows` (block, metric, arm, day, value) as a new version and commit it."""
+        """Write `rows` (block, metric, arm, day, value) as a new version and commit it.
+
+        The rows are checkpointed first: they are usually derived from the
+        published history, and the write must not read the folder it replaces.
+        """
+        ensure_checkpoint_dir(self.spark)
         version = self.next_id()
         stamped = rows.select(
-            F.lit(version).cast("long").alias("snapshot_id"),
             F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"),
-            *KEY, F.col("value").cast("double").alias("value"))
-        (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_id").parquet(self._versions))
+            *KEY, F.col("value").cast("double").alias("value")).checkpoint(eager=True)
+        stamped.write.mode("overwrite").parquet(f"{self._versions}/snapshot_id={version}")
         commit = self.spark.createDataFrame(
             [(version, refreshed_at)], "snapshot_id long, refreshed_at timestamp")
         commit.coalesce(1).write.mode("append").parquet(self._commits)
