@@ -16,7 +16,9 @@ from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.session import run_folder
 from launchlens.sources import landing, snapshots
+from launchlens.sources.schemas import BUSINESS_TABLES
 from launchlens.sources.tables import Tables
+from launchlens.streaming import ingest
 
 DEFAULT = DashboardConfig()
 
@@ -286,3 +288,66 @@ def export_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON document per block of the newest version; return them, read back."""
     target = run_folder(spark, "export_blocks")
     return landing.export_blocks(_t(spark, folder).dashboard_snapshot, target)
+
+
+# Landing --------------------------------------------------------------------
+
+def load_business_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the six business tables and report on their id keys."""
+    return landing.load_business_tables(_t(spark, folder), BUSINESS_TABLES, run_folder(spark, "business_tables"))
+
+
+def load_product_events(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.load_product_events(_t(spark, folder).product_events, run_folder(spark, "product_events"))
+
+
+def load_form_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.load_form_responses(_t(spark, folder).form_responses, run_folder(spark, "form_responses"))
+
+
+def load_campaign_series(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.load_campaign_series(_t(spark, folder).campaign_series, run_folder(spark, "campaign_daily"))
+
+
+# Streams --------------------------------------------------------------------
+
+def _event_stream(spark: SparkSession, folder: str, name: str, count=None) -> tuple[str, str]:
+    base = run_folder(spark, name)
+    events_table, daily_table = f"{base}/events", f"{base}/daily"
+    counts = {daily_table: count} if count is not None else None
+    query = ingest.start_event_stream(spark, folder, "product_events*.parquet", DEFAULT, events_table,
+                                      f"{base}/checkpoint", counts)
+    query.awaitTermination()
+    return events_table, daily_table
+
+
+def stream_ingest_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Land arriving events continuously; returns the landed table once all input is processed."""
+    events_table, _ = _event_stream(spark, folder, "stream_ingest_events")
+    return spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(events_table).select(
+        "event_id", "user_id", "event", "ts", "received_at", "properties", "day", "landing_source")
+
+
+def stream_daily_opens(spark: SparkSession, folder: str) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_opens", ingest.daily_opens_count(DEFAULT))
+    return spark.read.schema("opens long, day date").parquet(daily_table).select("day", "opens")
+
+
+def stream_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", ingest.daily_visitors_count(DEFAULT))
+    return spark.read.schema("visitors long, day date").parquet(daily_table).select("day", "visitors")
+
+
+def stream_step_users(spark: SparkSession, folder: str) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_step_users", ingest.daily_step_users_count(DEFAULT))
+    return spark.read.schema("step string, users long, day date").parquet(daily_table).select(
+        "step", "day", "users")
+
+
+def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
+    base = run_folder(spark, "stream_eligibility_daily")
+    query = ingest.start_response_stream(spark, folder, "form_responses*.parquet", DEFAULT,
+                                         f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema("completed long, eligible long, day date").parquet(f"{base}/daily").select(
+        "day", "completed", "eligible")
