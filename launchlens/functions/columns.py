@@ -106,8 +106,9 @@ def any_real_label(labels: ColumnOrName, none_labels: Iterable[str] = NO_CONTRAI
 
 
 def floored_difference(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """a - b, never below zero."""
-    return F.greatest(_col(a) - _col(b), F.lit(0))
+    """a - b, never below zero; null when either is null (`greatest` alone would skip the null)."""
+    diff = _col(a) - _col(b)
+    return F.when(diff.isNotNull(), F.greatest(diff, F.lit(0)))
 
 
 def array_total(values: ColumnOrName) -> Column:

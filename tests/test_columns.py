@@ -70,6 +70,6 @@ def test_week_start_is_the_monday_on_or_before(spark):
 
 
 def test_floored_difference_and_array_total(spark):
-    df = spark.createDataFrame([(5, 7, [1, None, 2]), (7, 5, None)], "a long, b long, xs array<long>")
+    df = spark.createDataFrame([(5, 7, [1, None, 2]), (7, 5, None), (None, 5, [])], "a long, b long, xs array<long>")
     got = df.select(floored_difference("a", "b"), array_total("xs")).collect()
-    assert [tuple(r) for r in got] == [(0, 3), (2, 0)]
+    assert [tuple(r) for r in got] == [(0, 3), (2, 0), (None, 0)]
