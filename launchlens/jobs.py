@@ -209,33 +209,42 @@ def trend_range_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 # Headline numbers -----------------------------------------------------------
 
-def _headline(spark: SparkSession, folder: str):
-    s = Sources.lazy(_t(spark, folder), DEFAULT)
+def _headline(spark: SparkSession, folder: str, only: tuple[str, ...]):
+    s = Sources.lazy(_t(spark, folder), DEFAULT, only)
     return s, headline.headline_row(spark, s, DEFAULT)
 
 
 def conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.conversion_rates(_headline(spark, folder)[1])
+    return headline.conversion_rates(_headline(spark, folder, ("quiz", "funnel"))[1])
 
 
 def step_completion(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.step_completion(_headline(spark, folder)[1])
+    return headline.step_completion(_headline(spark, folder, ("quiz", "steps", "funnel"))[1])
 
 
 def full_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.full_funnel(_headline(spark, folder)[1])
+    return headline.full_funnel(_headline(spark, folder, ("cohort", "doctor", "quiz", "steps", "funnel"))[1])
 
 
 def metrics_preview(spark: SparkSession, folder: str) -> DataFrame:
-    s, row = _headline(spark, folder)
+    s, row = _headline(spark, folder, ("cohort", "funnel", "quiz", "steps", "emails"))
     return headline.metrics_preview(s, DEFAULT, row)
 
 
 # Guarded refresh ------------------------------------------------------------
 
+BF_SOURCES = ("cohort", "doctor", "quiz", "steps", "funnel")
+TREND_SOURCES = ("opens", "web", "quiz_daily", "trend")
+
+
+def _sources(t: Tables, only: tuple[str, ...] | None = None) -> Sources:
+    """Each source computed once, concurrently, with failures recorded rather than raised."""
+    return Sources.isolated(t, DEFAULT, only)[0]
+
+
 def sanity_gate(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    s = Sources.lazy(t, DEFAULT)
+    s = _sources(t, ("quiz", "funnel"))
     return refresh.sanity_gate(headline.headline_row(spark, s, DEFAULT), t.dashboard_snapshot)
 
 
@@ -247,7 +256,7 @@ def _owned(spark: SparkSession, t: Tables, s: Sources, with_origin: bool = False
 
 def refresh_owned(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return _owned(spark, t, Sources.lazy(t, DEFAULT))
+    return _owned(spark, t, _sources(t, BF_SOURCES + ("emails",)))
 
 
 def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,12 +267,12 @@ def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return refresh.merge_trend(spark, Sources.lazy(t, DEFAULT), t.dashboard_snapshot, DEFAULT)
+    return refresh.merge_trend(spark, _sources(t, TREND_SOURCES), t.dashboard_snapshot, DEFAULT)
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    s = Sources.lazy(t, DEFAULT)
+    s = _sources(t, BF_SOURCES + TREND_SOURCES)
     merged = refresh.merge_trend(spark, s, t.dashboard_snapshot, DEFAULT)
     return refresh.reconcile_totals(merged, _owned(spark, t, s), DEFAULT)
 
@@ -274,8 +283,7 @@ def refresh_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a new version beside the given history and return its rows, read back."""
-    result = daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "write_snapshot"),
-                               isolate=False)
+    result = daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "write_snapshot"))
     return result.written
 
 

@@ -8,6 +8,7 @@ history, and the run reports whether anything but the stamp changed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,10 +47,12 @@ def run_refresh(spark: SparkSession, tables: Tables, cfg: DashboardConfig, store
     else:
         sources, failures = Sources.lazy(tables, cfg), []
     snapshot = store.published()
-    row = headline.headline_row(spark, sources, cfg)
-    gated = refresh.sanity_gate(row, snapshot)
+    row = headline.headline_row(spark, sources, cfg).checkpoint(eager=True)
+    gated = refresh.sanity_gate(row, snapshot).checkpoint(eager=True)
     owned = refresh.refresh_owned(spark, row, gated, sources, snapshot)
     merged = refresh.merge_trend(spark, sources, snapshot, cfg)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        owned, merged = pool.map(lambda df: df.checkpoint(eager=True), [owned, merged])
     reconciled = refresh.reconcile_totals(merged, owned, cfg)
     report = refresh.refresh_report(spark, failures, gated, reconciled).checkpoint(eager=True)
     version = store.publish(refresh.snapshot_rows(owned, merged), cfg.as_of)

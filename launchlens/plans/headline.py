@@ -11,6 +11,7 @@ rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,26 +71,40 @@ class Sources:
         }
 
     @classmethod
-    def lazy(cls, t: Tables, cfg: DashboardConfig) -> "Sources":
-        return cls(**{name: build() for name, build in cls.builders(t, cfg).items()})
+    def lazy(cls, t: Tables, cfg: DashboardConfig, only: Sequence[str] | None = None) -> "Sources":
+        """Sources as lazy DataFrames; `only` limits them to the ones a job needs."""
+        builders = cls.builders(t, cfg)
+        names = list(builders) if only is None else list(only)
+        return cls(**{name: builders[name]() for name in names})
 
     @classmethod
-    def isolated(cls, t: Tables, cfg: DashboardConfig) -> tuple["Sources", list[tuple[str, str]]]:
+    def isolated(cls, t: Tables, cfg: DashboardConfig, only: Sequence[str] | None = None,
+                 parallel: bool = True) -> tuple["Sources", list[tuple[str, str]]]:
         """Build and materialise each source on its own; a failing one is recorded, not raised.
 
         Each small result is checkpointed to the cluster's checkpoint folder, so
         read errors surface here (not later, lazily) and the rest of the refresh
-        reads the stored result instead of recomputing its lineage.
+        reads the stored result instead of recomputing its lineage.  The sources
+        are independent Spark jobs, submitted concurrently from a thread pool so
+        their small stages share the cluster instead of queueing.
         """
         ensure_checkpoint_dir(t.spark)
-        found: dict[str, DataFrame | None] = {}
-        failures: list[tuple[str, str]] = []
-        for name, build in cls.builders(t, cfg).items():
+        builders = cls.builders(t, cfg)
+        names = list(builders) if only is None else list(only)
+
+        def materialise(name: str) -> tuple[str, DataFrame | None, str | None]:
             try:
-                found[name] = build().checkpoint(eager=True)
+                return name, builders[name]().checkpoint(eager=True), None
             except Exception as err:
-                found[name] = None
-                failures.append((name, f"{type(err).__name__}: {str(err).splitlines()[0][:200]}"))
+                return name, None, f"{type(err).__name__}: {str(err).strip().splitlines()[0][:200]}"
+
+        if parallel:
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                results = list(pool.map(materialise, names))
+        else:
+            results = [materialise(n) for n in names]
+        found = {name: df for name, df, _ in results}
+        failures = [(name, why) for name, _, why in results if why is not None]
         return cls(**found), failures
 
     def healthy(self) -> list[str]:
@@ -134,15 +149,25 @@ def _rows(row: DataFrame, items: list[tuple[Column, ...]], names: Sequence[str])
     return row.select(F.explode(F.array(*structs)).alias("r")).select(*[F.col(f"r.{n}") for n in names])
 
 
+# Headline rates as (rate, numerator, denominator) columns of the headline row.
+RATE_PARTS = (
+    ("form", "completed", "opened"),
+    ("activation", "trials", "eligible"),
+    ("booking", "booked", "eligible"),
+    ("app", "installed", "eligible"),
+)
+# Onboarding step pairs as (step, started, finished) columns of the headline row.
+STEP_PAIRS = (
+    ("quiz", "opened", "completed"),
+    ("registration", "reg_started", "accounts"),
+    ("otp", "otp_sent", "otp_verified"),
+    ("name", "name_started", "name_completed"),
+)
+
+
 def conversion_rates(row: DataFrame) -> DataFrame:
     """form = completed/opened; activation, booking, app = trials, booked, installed over eligible."""
-    c = F.col
-    items = [
-        (F.lit("form"), c("completed"), c("opened")),
-        (F.lit("activation"), c("trials"), c("eligible")),
-        (F.lit("booking"), c("booked"), c("eligible")),
-        (F.lit("app"), c("installed"), c("eligible")),
-    ]
+    items = [(F.lit(rate), F.col(n), F.col(d)) for rate, n, d in RATE_PARTS]
     out = _rows(row, items, ["rate", "numerator", "denominator"])
     return out.select("rate", F.col("numerator").cast("long"), F.col("denominator").cast("long"),
                       percent("numerator", "denominator").alias("pct"))
@@ -150,13 +175,7 @@ def conversion_rates(row: DataFrame) -> DataFrame:
 
 def step_completion(row: DataFrame) -> DataFrame:
     """Started and finished counts of the quiz, registration, email code and name steps."""
-    c = F.col
-    items = [
-        (F.lit("quiz"), c("opened"), c("completed")),
-        (F.lit("registration"), c("reg_started"), c("accounts")),
-        (F.lit("otp"), c("otp_sent"), c("otp_verified")),
-        (F.lit("name"), c("name_started"), c("name_completed")),
-    ]
+    items = [(F.lit(step), F.col(a), F.col(b)) for step, a, b in STEP_PAIRS]
     out = _rows(row, items, ["step", "started", "finished"])
     return out.select("step", F.col("started").cast("long"), F.col("finished").cast("long"))
 

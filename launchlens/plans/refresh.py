@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
 from launchlens.operators.calendar import date_spine
+from launchlens.functions.columns import percent
 from launchlens.plans.headline import (
     COHORT_COLUMNS,
     DOCTOR_CELLS,
+    RATE_PARTS,
+    STEP_PAIRS,
     Sources,
-    conversion_rates,
     funnel_values,
     side_by_side,
-    step_completion,
 )
 from launchlens.plans.campaigns import TOTAL_METRICS
 from launchlens.plans.published import FUNNEL_STAGES
@@ -83,7 +84,11 @@ def _gated_columns(gated: DataFrame) -> DataFrame:
 
 
 def owned_values(spark: SparkSession, row: DataFrame, gated: DataFrame, s: Sources) -> DataFrame:
-    """Fresh (block, metric, value) rows of every key the refresh owns; nulls mean 'not fresh'."""
+    """Fresh (block, metric, value) rows of every key the refresh owns; nulls mean 'not fresh'.
+
+    All keys are expressions over one wide row (headline numbers plus gated
+    values), exploded once, so the row is computed a single time.
+    """
     wide = side_by_side([row, _gated_columns(gated)], list(row.columns) + [f"g_{x}" for x in GATED_STAGES])
     c = F.col
     items: list[tuple[str, str, Column]] = []
@@ -95,18 +100,14 @@ def owned_values(spark: SparkSession, row: DataFrame, gated: DataFrame, s: Sourc
         if stage == "not_eligible":
             v = c("g_lead_form_completed") - c("g_eligible")
         items.append(("BF", stage, v))
+    for step, started, finished in STEP_PAIRS:
+        items += [("STEPX", f"{step}_started", c(started)), ("STEPX", f"{step}_finished", c(finished))]
+    for rate, numerator, denominator in RATE_PARTS:
+        items.append(("VERDICT", rate, percent(numerator, denominator)))
     items += [("QUIZ", m, c(m)) for m in QUIZ_PUBLISHED]
-    rows = wide.select(F.explode(F.array(*[
+    out = wide.select(F.explode(F.array(*[
         F.struct(F.lit(b).alias("block"), F.lit(m).alias("metric"), v.cast("double").alias("value"))
         for b, m, v in items])).alias("r")).select("r.*")
-    steps = step_completion(wide).select(F.explode(F.array(
-        F.struct(F.lit("STEPX").alias("block"), F.concat(F.col("step"), F.lit("_started")).alias("metric"),
-                 F.col("started").cast("double").alias("value")),
-        F.struct(F.lit("STEPX").alias("block"), F.concat(F.col("step"), F.lit("_finished")).alias("metric"),
-                 F.col("finished").cast("double").alias("value")))).alias("r")).select("r.*")
-    rates = conversion_rates(wide).select(F.lit("VERDICT").alias("block"), F.col("rate").alias("metric"),
-                                          F.col("pct").alias("value"))
-    out = rows.unionByName(steps).unionByName(rates)
     if s.emails is not None:
         emails = s.emails.select(F.explode(F.array(*[
             F.struct(F.lit("EMAIL").alias("block"),
