@@ -79,9 +79,12 @@ def clean_events(events: DataFrame) -> DataFrame:
     return rows.repartitionByRange("day", "event_id").dropDuplicates(["day", "event_id"])
 
 
+LANDED_EVENT_COLUMNS = ("event_id", "user_id", "event", "ts", "received_at", "properties", "day", "landing_source")
+
+
 def load_product_events(events: DataFrame, folder: str) -> DataFrame:
     """Land the event export as a de-duplicated table partitioned by day; rerunning rewrites it whole."""
-    return _write_read(clean_events(events), folder, "day")
+    return _write_read(clean_events(events), folder, "day").select(*LANDED_EVENT_COLUMNS)
 
 
 def load_form_responses(responses: DataFrame, folder: str) -> DataFrame:
