@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, published, refresh, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, published, refresh, replay, trend
 from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.session import run_folder
@@ -359,3 +359,10 @@ def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.schema("completed long, eligible long, day date").parquet(f"{base}/daily").select(
         "day", "completed", "eligible")
+
+
+# History --------------------------------------------------------------------
+
+def replay_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The gated funnel as each daily refresh since launch published it, each gated by the day before."""
+    return replay.replay_gated_funnel(_t(spark, folder), DEFAULT)
