@@ -13,6 +13,10 @@ nothing that already landed:
    and written with dynamic partition overwrite, so late rows update earlier
    days and a replay rewrites the same values.
 
+The touched days of a batch are collected to the driver: they are bounded by the
+calendar (about a week per live batch under the lateness rule), and a static
+filter on them prunes the landed table's partitions.
+
 Progress is tracked in the query's checkpoint folder.
 """
 
@@ -50,19 +54,28 @@ def on_time(cfg: DashboardConfig) -> Column:
     return F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {int(cfg.late_tolerance_days)} DAYS")
 
 
-def _append_unseen(batch: DataFrame, table: str, keys: list[str], schema: str) -> DataFrame:
-    """Append the rows of `batch` whose keys are not yet in `table`; return the appended rows' days."""
+def _batch_days(batch: DataFrame) -> list:
+    """The distinct days of a batch.  Bounded by the calendar, not by the data: with the
+    lateness rule a live batch touches about a week of days."""
+    return [r[0] for r in batch.select("day").distinct().collect()]
+
+
+def _append_unseen(batch: DataFrame, table: str, keys: list[str], schema: str, days: list) -> None:
+    """Append the rows of `batch` whose keys are not yet in `table`.
+
+    Only the partitions of the batch's days are read back (a static partition
+    filter), and the appended rows are laid out by range on (day, id) so each day
+    lands in few files even when one day is hot.
+    """
     spark = batch.sparkSession
     landed = _read_or_empty(spark, table, schema)
-    days = batch.select("day").distinct()
-    seen = landed.join(days, "day", "left_semi").select(*keys)
+    seen = landed.filter(F.col("day").isin(days)).select(*keys)
     unseen = batch.join(seen, keys, "left_anti")
-    unseen.write.mode("append").partitionBy("day").parquet(table)
-    return days
+    unseen.repartitionByRange(*keys).write.mode("append").partitionBy("day").parquet(table)
 
 
-def _refresh_days(spark: SparkSession, landed: DataFrame, days: DataFrame, count: DailyCount, table: str) -> None:
-    touched = landed.join(days, "day", "left_semi")
+def _refresh_days(landed: DataFrame, days: list, count: DailyCount, table: str) -> None:
+    touched = landed.filter(F.col("day").isin(days))
     (count(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(table))
 
@@ -77,12 +90,18 @@ def event_batches(cfg: DashboardConfig, events_table: str,
         rows = batch.filter(on_time(cfg)).select(
             "event_id", "user_id", "event", "ts", "received_at", "properties",
             F.col("properties")["landing_source"].alias("landing_source"),
-            utc_date("ts").alias("day")).dropDuplicates(["event_id"])
-        days = _append_unseen(rows, events_table, ["day", "event_id"], LANDED_EVENTS_SCHEMA)
-        if counts:
-            landed = spark.read.schema(LANDED_EVENTS_SCHEMA).parquet(events_table)
-            for table, count in counts.items():
-                _refresh_days(spark, landed, days, count, table)
+            utc_date("ts").alias("day")).dropDuplicates(["event_id"]).persist()
+        try:
+            days = _batch_days(rows)
+            if not days:
+                return
+            _append_unseen(rows, events_table, ["day", "event_id"], LANDED_EVENTS_SCHEMA, days)
+            if counts:
+                landed = spark.read.schema(LANDED_EVENTS_SCHEMA).parquet(events_table)
+                for table, count in counts.items():
+                    _refresh_days(landed, days, count, table)
+        finally:
+            rows.unpersist()
 
     return handle
 
@@ -95,10 +114,16 @@ def response_batches(cfg: DashboardConfig, responses_table: str, daily_table: st
         spark = batch.sparkSession
         flat = flatten_responses(batch.filter(F.col("form_id") == cfg.form_id))
         counted = flat.filter(F.col("submitted_at") >= ts_lit(cfg.launch)).select(
-            "token", "form_id", "qualified", "day")
-        days = _append_unseen(counted, responses_table, ["day", "token"], LANDED_RESPONSES_SCHEMA)
-        landed = spark.read.schema(LANDED_RESPONSES_SCHEMA).parquet(responses_table)
-        _refresh_days(spark, landed, days, daily_responses, daily_table)
+            "token", "form_id", "qualified", "day").persist()
+        try:
+            days = _batch_days(counted)
+            if not days:
+                return
+            _append_unseen(counted, responses_table, ["day", "token"], LANDED_RESPONSES_SCHEMA, days)
+            landed = spark.read.schema(LANDED_RESPONSES_SCHEMA).parquet(responses_table)
+            _refresh_days(landed, days, daily_responses, daily_table)
+        finally:
+            counted.unpersist()
 
     return handle
 
