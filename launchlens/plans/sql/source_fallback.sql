@@ -1,0 +1,4 @@
+-- With no source reachable, every published non-trend value is carried unchanged.
+SELECT block, metric, arm, max(value) AS value, 'carried' AS origin FROM dashboard_snapshot
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM dashboard_snapshot) AND block <> 'TREND'
+GROUP BY block, metric, arm
