@@ -37,10 +37,14 @@ def latest_trial_per_email(users: DataFrame, subscriptions: DataFrame, cfg: Dash
     trials = subscriptions.filter(
         F.col("trial_end_at").isNotNull() & (F.col("created_at") >= ts_lit(cfg.launch))
     ).select(F.col("id").alias("subscription_id"), "user_id", "active", "created_at")
-    candidates = trials.join(people, "user_id")
+    order = ["created_at", "subscription_id"]
+    # A user has one email, so the newest trial of an email is the newest of its
+    # users' newest trials: reducing per user first leaves one row per user to join,
+    # however many subscriptions a single user holds.
+    per_user = latest_per_key(trials, ["user_id"], order, ["subscription_id", "active", "created_at"])
+    candidates = per_user.join(people, "user_id")
     keys = [FLOW, "email_key"] if by_flow else ["email_key"]
-    return latest_per_key(candidates, keys, ["created_at", "subscription_id"],
-                          ["user_id", "subscription_id", "created_at", "active"])
+    return latest_per_key(candidates, keys, order, ["user_id", "subscription_id", "created_at", "active"])
 
 
 def lifecycle_bucket() -> Column:

@@ -66,26 +66,31 @@ def funnel_members(users: DataFrame, subscriptions: DataFrame, meetings: DataFra
     return joined.select(*cols, *[F.coalesce(F.col(s), F.lit(False)).alias(s) for s in STAGES])
 
 
-def stage_counts(members: DataFrame, by: Sequence[str] = (),
-                 stages: Sequence[str] = STAGES) -> DataFrame:
-    """Accounts and accounts per id stage; distinct emails per consult stage.
-
-    Two aggregates: first per (group, email) so that an email's consult stages
-    count once, then per group.  No distinct aggregate, hence no row expansion.
+def grouped_stage_counts(accounts: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
+                         prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig,
+                         by: Sequence[str] = (), stages: Sequence[str] = STAGES) -> DataFrame:
+    """Stage counts per group without joining consult flags to individual accounts.
+
+    Accounts meet their id-keyed flags one to one, are reduced to one row per
+    (group, email), and only then meet the per-email consult flags, again one to
+    one.  An email shared by a third of all accounts therefore never fans out a
+    join; it is one row by the time consults are attached.
     """
     by = list(by)
-    renamed = {"trial": "trials"}
-    per_email = members.groupBy(*by, "email_key").agg(
+    by_user = stage_flags_by_user(subscriptions, prescriptions, device_tokens)
+    id_stages = [s for s in stages if s in ID_STAGES]
+    with_ids = accounts.join(by_user, accounts["id"] == by_user["user_id"], "left")
+    per_email = with_ids.groupBy(*by, "email_key").agg(
         F.count(F.lit(1)).alias("accounts"),
-        *[F.count_if(F.col(s)).alias(s) for s in stages if s in ID_STAGES],
-        *[F.bool_or(F.col(s)).alias(s) for s in stages if s in EMAIL_STAGES])
+        *[F.count_if(F.coalesce(F.col(s), F.lit(False))).alias(s) for s in id_stages])
+    per_email = per_email.join(stage_flags_by_email(meetings, cfg), "email_key", "left")
+    renamed = {"trial": "trials"}
     sums = [F.coalesce(F.sum("accounts"), F.lit(0)).cast("long").alias("accounts")]
     for s in stages:
-        name = renamed.get(s, s)
         if s in ID_STAGES:
-            sums.append(F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(name))
+            sums.append(F.coalesce(F.sum(s), F.lit(0)).cast("long").alias(renamed.get(s, s)))
         else:
-            sums.append(F.count_if(F.col(s)).cast("long").alias(name))
+            sums.append(F.count_if(F.coalesce(F.col(s), F.lit(False))).cast("long").alias(s))
     grouped = per_email.groupBy(*by) if by else per_email
     return grouped.agg(*sums)
 
@@ -93,24 +98,25 @@ def stage_counts(members: DataFrame, by: Sequence[str] = (),
 def funnel_counts(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                   prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """One row of independent stage counts; zeros when there are no accounts."""
-    members = funnel_members(users, subscriptions, meetings, prescriptions, device_tokens, cfg)
-    return stage_counts(members).select(
+    accounts = cohort_accounts(users, cfg)
+    return grouped_stage_counts(accounts, subscriptions, meetings, prescriptions, device_tokens, cfg).select(
         "accounts", "trials", "in_trial", "cancelled", "booked", "meeting_done", "prescribed", "installed")
 
 
 def funnel_by_flow(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                    prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """Stage counts per landing source (as stored; null is a group)."""
-    members = funnel_members(users, subscriptions, meetings, prescriptions, device_tokens, cfg, by_flow=True)
-    return stage_counts(members, [FLOW]).select(
+    accounts = cohort_accounts(users, cfg, by_flow=True)
+    counts = grouped_stage_counts(accounts, subscriptions, meetings, prescriptions, device_tokens, cfg, [FLOW])
+    return counts.select(
         FLOW, "accounts", "trials", "in_trial", "cancelled", "booked", "meeting_done", "prescribed", "installed")
 
 
 def funnel_by_week(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                    prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """Stage counts per Monday-start week of account creation."""
-    members = funnel_members(users, subscriptions, meetings, prescriptions, device_tokens, cfg)
-    members = members.withColumn("week_start", week_start(utc_date("created_at")))
+    accounts = cohort_accounts(users, cfg).withColumn("week_start", week_start(utc_date("created_at")))
     stages = ("trial", "booked", "meeting_done", "prescribed", "installed")
-    return stage_counts(members, ["week_start"], stages).select(
-        "week_start", "accounts", "trials", "booked", "meeting_done", "prescribed", "installed")
+    counts = grouped_stage_counts(accounts, subscriptions, meetings, prescriptions, device_tokens, cfg,
+                                  ["week_start"], stages)
+    return counts.select("week_start", "accounts", "trials", "booked", "meeting_done", "prescribed", "installed")

@@ -46,8 +46,8 @@ def daily_trend(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
     ac = accounts.select(*grp, utc_date("created_at").alias("day"), F.lit(1).alias("ac"))
 
     trials = subscriptions.filter(F.col("trial_end_at").isNotNull() & (F.col("created_at") >= launch))
-    tr = (trials.select(F.col("user_id").alias("id"), utc_date("created_at").alias("day"))
-          .join(ids, "id").groupBy(*grp, "day").agg(F.count_distinct("id").alias("tr")))
+    trial_days = trials.select(F.col("user_id").alias("id"), utc_date("created_at").alias("day")).distinct()
+    tr = trial_days.join(ids, "id").groupBy(*grp, "day").agg(F.count(F.lit(1)).alias("tr"))
 
     emails = accounts.select(*grp, "email_key").distinct()
     touches = first_touch_by_email(meetings, cfg).join(emails, "email_key")
