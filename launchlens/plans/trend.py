@@ -34,20 +34,29 @@ def first_touch_by_email(meetings: DataFrame, cfg: DashboardConfig) -> DataFrame
 
 def daily_trend(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                 prescriptions: DataFrame, cfg: DashboardConfig, by_flow: bool = False) -> DataFrame:
-    """One row per day from launch to the refresh date (per landing source with `by_flow`)."""
+    """One row per day from launch to the refresh date (per landing source with `by_flow`).
+
+    Id-keyed facts (trial days, first prescription) are stacked and meet the
+    accounts in one join; email-keyed facts (first booking, first consult) meet
+    the accounts' distinct emails in another.  Every fact side is one row per
+    key and day before it is joined.
+    """
     spark: SparkSession = users.sparkSession
     launch = ts_lit(cfg.launch)
     grp = [FLOW] if by_flow else []
     accounts = cohort_accounts(users, cfg, by_flow)
     if by_flow:
         accounts = accounts.filter(F.col(FLOW).isNotNull())
-    ids = accounts.select(*grp, "id")
 
     ac = accounts.select(*grp, utc_date("created_at").alias("day"), F.lit(1).alias("ac"))
 
     trials = subscriptions.filter(F.col("trial_end_at").isNotNull() & (F.col("created_at") >= launch))
-    trial_days = trials.select(F.col("user_id").alias("id"), utc_date("created_at").alias("day")).distinct()
-    tr = trial_days.join(ids, "id").groupBy(*grp, "day").agg(F.count(F.lit(1)).alias("tr"))
+    trial_days = trials.select(F.col("user_id").alias("id"), utc_date("created_at").alias("day"),
+                               F.lit(1).alias("tr"), F.lit(0).alias("rx")).distinct()
+    issued = prescriptions.filter(F.col("issued_at").isNotNull() & (F.col("issued_at") >= launch))
+    first_rx = issued.groupBy(F.col("patient_id").alias("id")).agg(
+        utc_date(F.min("issued_at")).alias("day")).select("id", "day", F.lit(0).alias("tr"), F.lit(1).alias("rx"))
+    by_id = trial_days.unionByName(first_rx).join(accounts.select(*grp, "id"), "id").drop("id")
 
     emails = accounts.select(*grp, "email_key").distinct()
     touches = first_touch_by_email(meetings, cfg).join(emails, "email_key")
@@ -56,11 +65,7 @@ def daily_trend(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
     md = touches.filter(F.col("done_at").isNotNull()).select(
         *grp, utc_date("done_at").alias("day"), F.lit(1).alias("md"))
 
-    issued = prescriptions.filter(F.col("issued_at").isNotNull() & (F.col("issued_at") >= launch))
-    first_rx = issued.groupBy(F.col("patient_id").alias("id")).agg(F.min("issued_at").alias("rx_at"))
-    rx = first_rx.join(ids, "id").select(*grp, utc_date("rx_at").alias("day"), F.lit(1).alias("rx"))
-
-    series = stack_and_sum([ac, tr, bk, md, rx], grp + ["day"], TREND_METRICS)
+    series = stack_and_sum([ac, by_id, bk, md], grp + ["day"], TREND_METRICS)
     if by_flow:
         grid = day_grid(accounts.select(FLOW).distinct(), cfg.launch_day, cfg.as_of_day)
     else:
