@@ -2,4 +2,4 @@
 SELECT DISTINCT ON (event_id) event_id, user_id, event, ts, received_at, properties,
   (ts AT TIME ZONE 'UTC')::DATE AS day, properties['landing_source'] AS landing_source
 FROM product_events
-WHERE received_at <= ts + INTERVAL 7 DAY
+WHERE received_at <= ts + INTERVAL 168 HOUR

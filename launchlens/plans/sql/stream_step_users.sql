@@ -5,6 +5,6 @@ WITH steps(step, event) AS (VALUES
   ('name_started', 'name collection on web started'), ('name_completed', 'name collection on web completed'))
 SELECT s.step, (p.ts AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT p.user_id)::BIGINT AS users
 FROM product_events p JOIN steps s ON s.event = p.event
-WHERE p.received_at <= p.ts + INTERVAL 7 DAY AND p.properties['landing_source'] = 'new_onboarding_flow'
+WHERE p.received_at <= p.ts + INTERVAL 168 HOUR AND p.properties['landing_source'] = 'new_onboarding_flow'
   AND p.user_id IS NOT NULL
 GROUP BY 1, 2

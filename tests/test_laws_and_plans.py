@@ -83,3 +83,16 @@ def test_plans_have_no_python_and_push_filters_to_the_scan(spark, sf001):
     text = _plan(opens)
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in text or "GreaterThanOrEqual(ts" in text
     assert "ReadSchema: struct<event_id:bigint,event:string,ts:timestamp,properties:map<string,string>>" in text
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    names = ("trial_cohort_by_week", "daily_trend", "daily_opens", "eligibility_daily", "classify_responses",
+             "funnel_by_week", "step_users", "campaign_totals")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = {n: sorted(getattr(jobs, n)(spark, sf0001).collect()) for n in names}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = {n: sorted(getattr(jobs, n)(spark, sf0001).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
