@@ -34,7 +34,3 @@ def gap_fill(spine: DataFrame, series: DataFrame, keys: Sequence[str], metrics:
     """Left-join `series` to `spine` on `keys`; missing metric values become 0."""
     out = spine.join(series, list(keys), "left")
     return out.select(*keys, *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in metrics])
-
-
-def in_range(day: Column, start: dt.date, end: dt.date) -> Column:
-    return day.between(F.lit(start).cast("date"), F.lit(end).cast("date"))

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack_and_sum(frames: Sequence[DataFrame], by: Sequence[str], metrics: Sequence[str],
-                  keep_empty_total: bool = True) -> DataFrame:
+def stack_and_sum(frames: Sequence[DataFrame], by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Sum `metrics` per `by` over the union of `frames`; a metric absent from a frame is 0.
 
     With no `by` columns the result is exactly one row, zeros when every frame is empty.
