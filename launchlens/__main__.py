@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session(cores=args.master[6:-1] if args.master else "*")
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -338,17 +338,17 @@ def stream_ingest_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_opens(spark: SparkSession, folder: str) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_daily_opens", ingest.daily_opens_count(DEFAULT))
-    return spark.read.schema("opens long, day date").parquet(daily_table).select("day", "opens")
+    return ingest.latest_counts(spark, daily_table, "day date, opens long", ["day"]).select("day", "opens")
 
 
 def stream_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", ingest.daily_visitors_count(DEFAULT))
-    return spark.read.schema("visitors long, day date").parquet(daily_table).select("day", "visitors")
+    return ingest.latest_counts(spark, daily_table, "day date, visitors long", ["day"]).select("day", "visitors")
 
 
 def stream_step_users(spark: SparkSession, folder: str) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_step_users", ingest.daily_step_users_count(DEFAULT))
-    return spark.read.schema("step string, users long, day date").parquet(daily_table).select(
+    return ingest.latest_counts(spark, daily_table, "step string, day date, users long", ["step", "day"]).select(
         "step", "day", "users")
 
 
@@ -357,7 +357,7 @@ def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
     query = ingest.start_response_stream(spark, folder, "form_responses*.parquet", DEFAULT,
                                          f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema("completed long, eligible long, day date").parquet(f"{base}/daily").select(
+    return ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long", ["day"]).select(
         "day", "completed", "eligible")
 
 

@@ -1,7 +1,8 @@
 """Landing exports as clean tables, and serialising published blocks.
 
-Every writer overwrites its own target folder, so a rerun, or a resume after a
-stop, yields exactly the rows of one complete run.
+Every writer writes a complete table into a folder that must not exist yet and
+never deletes anything.  A rerun, or a resume after a stop, writes a fresh
+folder; a folder is complete when Spark's `_SUCCESS` marker is in it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from launchlens.plans.published import block_payloads
 def export_blocks(snapshot: DataFrame, folder: str) -> DataFrame:
     """Write each block of the newest version as one JSON document under `folder/block=<name>/`."""
     payloads = block_payloads(snapshot)
-    payloads.repartition("block").write.mode("overwrite").partitionBy("block").text(folder)
+    payloads.repartition("block").write.mode("errorifexists").partitionBy("block").text(folder)
     back = snapshot.sparkSession.read.text(folder)
     return back.select("block", F.col("value").alias("payload"))
 
 
 def _write_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -83,7 +84,7 @@ LANDED_EVENT_COLUMNS = ("event_id", "user_id", "event", "ts", "received_at", "pr
 
 
 def load_product_events(events: DataFrame, folder: str) -> DataFrame:
-    """Land the event export as a de-duplicated table partitioned by day; rerunning rewrites it whole."""
+    """Land the event export as a de-duplicated table partitioned by day."""
     return _write_read(clean_events(events), folder, "day").select(*LANDED_EVENT_COLUMNS)
 
 

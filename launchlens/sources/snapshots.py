@@ -3,16 +3,18 @@
 Rows are (snapshot_id, refreshed_at, block, metric, arm, day, value); `day` is
 set only in the TREND block.  A larger snapshot_id is newer.
 
-`SnapshotStore` publishes new versions beside earlier ones.  A version's rows
-go to `versions/snapshot_id=<id>/`; only after that write succeeds is the id
-appended to `commits/`.  Readers see committed versions only, so a version is
-visible when complete, and a rerun after a stop overwrites the uncommitted
-partition of the same id instead of leaving a partial version behind.
+`SnapshotStore` publishes new versions beside earlier ones and never deletes.
+Each publish attempt writes its rows to a folder of its own,
+`versions/snapshot_id=<id>/attempt=<uuid>/`; only after that write succeeds is
+(id, attempt) appended to `commits/`.  Readers see committed attempts only, so
+a version is visible when complete, and a rerun after a stop publishes the same
+id from a new attempt while the stopped one stays invisible.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from launchlens.sources.schemas import DASHBOARD_SNAPSHOT
 
 KEY = ("block", "metric", "arm", "day")
 VALUE_COLUMNS = [f.name for f in DASHBOARD_SNAPSHOT.fields]
+COMMIT_SCHEMA = "snapshot_id long, attempt string, refreshed_at timestamp"
+VERSION_SCHEMA = ("refreshed_at timestamp, block string, metric string, arm string, day date, value double, "
+                  "snapshot_id long, attempt string")
 
 
 def newest_id(snapshot: DataFrame) -> DataFrame:
@@ -80,9 +85,9 @@ class SnapshotStore:
     def _commits(self) -> str:
         return f"{self.path}/commits"
 
-    def _committed_ids(self) -> DataFrame | None:
+    def _commits_log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("snapshot_id long, refreshed_at timestamp").parquet(self._commits)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -91,11 +96,11 @@ class SnapshotStore:
     def published(self) -> DataFrame:
         """Every committed version, after the history this store continues."""
         frames = [] if self.history is None else [self.history.select(*VALUE_COLUMNS)]
-        commits = self._committed_ids()
+        commits = self._commits_log()
         if commits is not None:
-            rows = self.spark.read.schema(DASHBOARD_SNAPSHOT).parquet(self._versions)
-            frames.append(rows.join(commits.select("snapshot_id"), "snapshot_id", "left_semi")
-                          .select(*VALUE_COLUMNS))
+            rows = self.spark.read.schema(VERSION_SCHEMA).parquet(self._versions)
+            frames.append(rows.join(commits.select("snapshot_id", "attempt"), ["snapshot_id", "attempt"],
+                                    "left_semi").select(*VALUE_COLUMNS))
         if not frames:
             return self.spark.createDataFrame([], DASHBOARD_SNAPSHOT)
         out = frames[0]
@@ -112,16 +117,17 @@ class SnapshotStore:
         """Write `rows` (block, metric, arm, day, value) as a new version and commit it.
 
         The rows are checkpointed first: they are usually derived from the
-        published history, and the write must not read the folder it replaces.
+        published history, and the write must not race with reads of it.
         """
         ensure_checkpoint_dir(self.spark)
         version = self.next_id()
+        attempt = uuid.uuid4().hex
         stamped = rows.select(
             F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"),
             *KEY, F.col("value").cast("double").alias("value")).checkpoint(eager=True)
-        stamped.write.mode("overwrite").parquet(f"{self._versions}/snapshot_id={version}")
-        commit = self.spark.createDataFrame(
-            [(version, refreshed_at)], "snapshot_id long, refreshed_at timestamp")
+        target = f"{self._versions}/snapshot_id={version}/attempt={attempt}"
+        stamped.write.mode("errorifexists").parquet(target)
+        commit = self.spark.createDataFrame([(version, attempt, refreshed_at)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._commits)
         return version
 

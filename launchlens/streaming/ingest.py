@@ -10,8 +10,9 @@ nothing that already landed:
    days it touches; only unseen ids are appended, partitioned by day.  The
    landed table is the de-duplication state, so no id set is held in memory.
 3. Daily counts are recomputed from the landed table for the touched days only
-   and written with dynamic partition overwrite, so late rows update earlier
-   days and a replay rewrites the same values.
+   and appended with the batch id; `latest_counts` reads, per day, the rows of
+   the newest batch that touched it.  Late rows therefore update earlier days,
+   a replayed batch appends the same values again, and nothing is ever deleted.
 
 The touched days of a batch are collected to the driver: they are bounded by the
 calendar (about a week per live batch under the lateness rule), and a static
@@ -74,10 +75,18 @@ def _append_unseen(batch: DataFrame, table: str, keys: list[str], schema: str, d
     unseen.repartitionByRange(*keys).write.mode("append").partitionBy("day").parquet(table)
 
 
-def _refresh_days(landed: DataFrame, days: list, count: DailyCount, table: str) -> None:
+def _refresh_days(landed: DataFrame, days: list, count: DailyCount, table: str, batch_id: int) -> None:
     touched = landed.filter(F.col("day").isin(days))
-    (count(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
+    (count(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .repartition("day").write.mode("append").parquet(table))
+
+
+def latest_counts(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current daily counts: per day, the rows written by the newest batch that touched it."""
+    log = spark.read.schema(f"{schema}, batch_id long").parquet(table)
+    newest = log.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    current = log.join(newest, ["day", "batch_id"], "left_semi").drop("batch_id")
+    return current.dropDuplicates(keys)
 
 
 def event_batches(cfg: DashboardConfig, events_table: str,
@@ -99,7 +108,7 @@ def event_batches(cfg: DashboardConfig, events_table: str,
             if counts:
                 landed = spark.read.schema(LANDED_EVENTS_SCHEMA).parquet(events_table)
                 for table, count in counts.items():
-                    _refresh_days(landed, days, count, table)
+                    _refresh_days(landed, days, count, table, batch_id)
         finally:
             rows.unpersist()
 
@@ -121,7 +130,7 @@ def response_batches(cfg: DashboardConfig, responses_table: str, daily_table: st
                 return
             _append_unseen(counted, responses_table, ["day", "token"], LANDED_RESPONSES_SCHEMA, days)
             landed = spark.read.schema(LANDED_RESPONSES_SCHEMA).parquet(responses_table)
-            _refresh_days(landed, days, daily_responses, daily_table)
+            _refresh_days(landed, days, daily_responses, daily_table, batch_id)
         finally:
             counted.unpersist()
 

@@ -115,7 +115,7 @@ def test_uncommitted_version_is_invisible_and_rewritten(spark, tmp_path):
     assert store.publish(rows, at("2026-11-01")) == 1
     partial = rows.select(F.lit(at("2026-11-02")).alias("refreshed_at"), "block", "metric", "arm", "day",
                           F.lit(99.0).alias("value"))
-    partial.write.mode("overwrite").parquet(str(tmp_path / "store" / "versions" / "snapshot_id=2"))
+    partial.write.parquet(str(tmp_path / "store" / "versions" / "snapshot_id=2" / "attempt=stopped"))
     assert [r.snapshot_id for r in store.published().select("snapshot_id").distinct().collect()] == [1]
     assert store.publish(rows.withColumn("value", F.lit(5.0)), at("2026-11-02")) == 2
     assert sorted((r.snapshot_id, r.value) for r in store.published().collect()) == [(1, 2.0), (2, 5.0)]

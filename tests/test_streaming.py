@@ -56,7 +56,7 @@ def test_restart_gives_the_batch_result(spark, sf0001, tmp_path):
     assert sorted(landed.select(*cols).collect()) == sorted(expected.select(*cols).collect())
     assert landed.filter(F.col("event_id") == 987654321).count() == 0
 
-    opens = {r.day: r.opens for r in spark.read.parquet(f"{base}/opens").collect()}
+    opens = {r.day: r.opens for r in ingest.latest_counts(spark, f"{base}/opens", "day date, opens long", ["day"]).collect()}
     exact = {r.day: r.opens for r in batch_events.daily_opens(raw, CFG).collect() if r.opens}
     assert {d: v for d, v in opens.items() if CFG.launch_day <= d <= CFG.as_of_day} == exact
 
@@ -66,8 +66,11 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     raw = spark.read.schema(PRODUCT_EVENTS).parquet(os.path.join(sf0001, "product_events.parquet"))
     handle = ingest.event_batches(CFG, f"{base}/events", {f"{base}/steps": ingest.daily_step_users_count(CFG)})
     handle(raw, 0)
-    first = sorted(spark.read.parquet(f"{base}/steps").collect())
+    schema = "step string, day date, users long"
+    first = sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect())
     handle(raw, 0)
     landed = spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(f"{base}/events")
     assert landed.count() == landed.select("event_id").distinct().count() == raw.select("event_id").distinct().count()
-    assert sorted(spark.read.parquet(f"{base}/steps").collect()) == first
+    assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
+    handle(raw.limit(10), 1)
+    assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
