@@ -74,6 +74,12 @@ def outcome_split(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.outcome_split(t.users, t.subscriptions, t.meetings, t.health_profiles, DEFAULT)
 
 
+def no_show_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the trial cohort's due consults that were missed."""
+    t = _t(spark, folder)
+    return cohort.no_show_rate(t.users, t.subscriptions, t.meetings, DEFAULT)
+
+
 def time_to_consult_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return cohort.time_to_consult_quantiles(t.users, t.subscriptions, t.meetings, DEFAULT)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.functions.columns import first_match, hours_between, ts_lit, utc_date, week_start
+from launchlens.functions.columns import email_key, first_match, hours_between, percent, ts_lit, utc_date, week_start
 from launchlens.operators.ranking import latest_per_key
 from launchlens.plans.population import FLOW, flow_users, meeting_flags
 
@@ -170,3 +170,29 @@ def time_to_consult_quantiles(users: DataFrame, subscriptions: DataFrame, meetin
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     return hours.agg(F.count("hours").alias("members"), q.alias("q")).select(
         "members", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p90_hours"))
+
+
+def no_show_rate(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
+                 cfg: DashboardConfig) -> DataFrame:
+    """How often trial-cohort members miss consults that were due before the refresh instant.
+
+    A due consult is a row on a member's email (any case) timed before `as_of`
+    that was either still scheduled (state exactly 'scheduled') or marked as
+    missed; it was missed when it carries a no-show mark, attended otherwise.
+    One row: members with a due consult, due, missed, attended, and the missed
+    share as a one-decimal percentage (half-to-even, 0 of 0 gives 0.0).
+    Consults are reduced to counts per email before they meet the members.
+    """
+    members = latest_trial_per_email(users, subscriptions, cfg).select("email_key")
+    due = meetings.filter(
+        F.col("user_email").isNotNull() & (F.col("time") < ts_lit(cfg.as_of))
+        & ((F.col("state") == "scheduled") | F.col("user_no_show_at").isNotNull()))
+    per_email = due.groupBy(email_key("user_email").alias("email_key")).agg(
+        F.count(F.lit(1)).alias("due"), F.count_if(F.col("user_no_show_at").isNotNull()).alias("missed"))
+    joined = members.join(per_email, "email_key")
+    totals = joined.agg(
+        F.count(F.lit(1)).alias("members"),
+        F.coalesce(F.sum("due"), F.lit(0)).cast("long").alias("due"),
+        F.coalesce(F.sum("missed"), F.lit(0)).cast("long").alias("missed"))
+    return totals.select("members", "due", "missed", (F.col("due") - F.col("missed")).alias("attended"),
+                         percent("missed", "due").alias("pct"))

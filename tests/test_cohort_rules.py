@@ -161,3 +161,19 @@ def test_time_to_consult_quantiles_against_exact_ranks(spark):
                                            table(spark, "meetings", meetings), CFG).first()
     assert out.members == 40
     assert out.p50_hours == 20.0 and out.p90_hours == 36.0
+
+
+def test_no_show_rate_counts_due_consults_of_members(spark):
+    users = [user(1, "u1@mail.example"), user(2, "u2@mail.example"), user(3, "x@mail.example", kind="staff")]
+    subs = [trial(11, 1, "2026-08-01"), trial(12, 2, "2026-08-01"), trial(13, 3, "2026-08-01")]
+    meetings = [
+        meeting(1, "U1@mail.example"),
+        meeting(2, "u1@mail.example", no_show="2026-09-01"),
+        meeting(3, "u1@mail.example", state="canceled", no_show="2026-09-02"),
+        meeting(4, "u1@mail.example", state="canceled"),
+        meeting(5, "u2@mail.example", time="2026-11-05"),
+        meeting(6, "x@mail.example", no_show="2026-09-01"),
+    ]
+    out = cohort.no_show_rate(table(spark, "users", users), table(spark, "subscriptions", subs),
+                              table(spark, "meetings", meetings), CFG).first().asDict()
+    assert out == {"members": 1, "due": 3, "missed": 2, "attended": 1, "pct": 66.7}
