@@ -70,4 +70,4 @@ def daily_trend(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
         grid = day_grid(accounts.select(FLOW).distinct(), cfg.launch_day, cfg.as_of_day)
     else:
         grid = date_spine(spark, cfg.launch_day, cfg.as_of_day)
-    return gap_fill(grid, series, grp + ["day"], TREND_METRICS)
+    return gap_fill(grid, series, grp + ["day"], TREND_METRICS).orderBy(*grp, "day")
