@@ -370,5 +370,5 @@ def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
 # History --------------------------------------------------------------------
 
 def replay_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The gated funnel as each daily refresh since launch published it, each gated by the day before."""
-    return replay.replay_gated_funnel(_t(spark, folder), DEFAULT)
+    """The funnel as each daily refresh since launch published it, each gated by the day before."""
+    return replay.replay_funnel(_t(spark, folder), DEFAULT)

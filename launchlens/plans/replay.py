@@ -6,7 +6,7 @@ accounts and subscriptions by creation time, consults by creation time (and a
 consult counts as done once its time has passed), form responses by landing
 time, summary captures by capture time.
 
-Each gated funnel count at R_k is the number of entities whose qualifying
+Each cumulative funnel count at R_k is the number of entities whose qualifying
 instant is before R_k, so one pass computes every entity's qualifying instant,
 turns it into the first refresh index that sees it, and a running sum over the
 refresh index (a window over at most N rows per stage) gives all N values at
@@ -26,8 +26,12 @@ from pyspark.sql import functions as F
 from launchlens.config import DashboardConfig
 from launchlens.functions.columns import MICROS_PER_DAY, email_key, ts_lit
 from launchlens.plans.forms import counted_since, flatten_responses
+from launchlens.operators.segmentation import property_equals, select_events
 from launchlens.plans.population import cohort_accounts
 
+GATED = ("lead_form_opened", "lead_form_completed", "eligible", "account_created",
+         "trial_started", "booked_consult", "meeting_done")
+
 REPLAY_SCHEMA = ("k int, refreshed_at timestamp, stage string, new_value long, old_value double, "
                  "value double, reason string")
 
@@ -74,6 +78,29 @@ def qualifying_arrivals(t, cfg: DashboardConfig) -> DataFrame:
     done = per_email.filter(F.col("done_at").isNotNull()).select(F.greatest("account_at", "done_at").alias("t"))
     parts.append(_arrivals(done, "meeting_done", "t", cfg))
 
+    for stage, cond in (("in_trial", F.col("active")), ("cancelled_in_trial", ~F.col("active"))):
+        subs = (t.subscriptions.filter(F.col("trial_end_at").isNotNull() & F.coalesce(cond, F.lit(False)))
+                .groupBy(F.col("user_id").alias("id")).agg(F.min("created_at").alias("at")))
+        parts.append(_arrivals(accounts.join(subs, "id").select(F.greatest("created_at", "at").alias("t")),
+                               stage, "t", cfg))
+    issued = (t.prescriptions.filter(F.col("issued_at").isNotNull())
+              .groupBy(F.col("patient_id").alias("id")).agg(F.min(F.greatest("created_at", "issued_at")).alias("at")))
+    parts.append(_arrivals(accounts.join(issued, "id").select(F.greatest("created_at", "at").alias("t")),
+                           "first_prescription", "t", cfg))
+    installs = t.device_tokens.groupBy(F.col("user_id").alias("id")).agg(F.min("created_at").alias("at"))
+    parts.append(_arrivals(accounts.join(installs, "id").select(F.greatest("created_at", "at").alias("t")),
+                           "app_installed", "t", cfg))
+
+    step_names = [e for _, e in cfg.steps]
+    pairs = []
+    for step, event in cfg.steps:
+        pairs += [F.lit(event), F.lit(step)]
+    steps = (select_events(t.product_events, step_names, cfg.launch_day, cfg.as_of_day,
+                           property_equals("landing_source", cfg.flow) & F.col("user_id").isNotNull())
+             .groupBy(F.create_map(*pairs)[F.col("event")].alias("step"), "day", "user_id")
+             .agg(F.min("received_at").alias("at")))
+    parts.append(steps.select(F.col("step").alias("stage"), first_refresh(F.col("at"), cfg).alias("k")))
+
     responses = flatten_responses(t.form_responses.filter(F.col("form_id") == cfg.form_id)).filter(counted_since(cfg))
     parts.append(_arrivals(responses, "lead_form_completed", "landed_at", cfg))
     parts.append(_arrivals(responses.filter(F.col("qualified") == "yes"), "eligible", "landed_at", cfg))
@@ -103,14 +130,15 @@ def opened_by_refresh(form_visits: DataFrame, cfg: DashboardConfig, n: int) -> D
         F.lit("lead_form_opened").alias("stage"), "k", "new_value")
 
 
-def _gate_fold(floor: float, max_drop: float):
+def _gate_fold(floor: float, max_drop: float, gated: tuple[str, ...] = GATED):
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("k").reset_index(drop=True)
+        guard = pdf["stage"].iloc[0] in gated if len(pdf) else False
         prev, olds, values, reasons = None, [], [], []
         for new in pdf["new_value"]:
             new = None if pd.isna(new) else int(new)
             value, reason = new, None
-            if prev is not None and new is not None:
+            if guard and prev is not None and new is not None:
                 if new < floor <= prev:
                     value, reason = prev, "floor"
                 elif prev > 0 and new < prev * (1 - max_drop):
@@ -123,16 +151,22 @@ def _gate_fold(floor: float, max_drop: float):
     return fold
 
 
-def replay_gated_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: float = 0.5) -> DataFrame:
-    """Per daily refresh since launch and gated stage: fresh value, the previous output, the output and why.
+def replay_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: float = 0.5) -> DataFrame:
+    """Per daily refresh since launch and funnel row: fresh value, previous output, output and why.
 
-    `not_eligible` follows as gated completed minus gated eligible.
+    Counted rows are the funnel's cumulative stages; the seven headline counts
+    are gated against the previous refresh's output, the others pass through.
+    `not_eligible` is gated completed minus gated eligible, and `social_sign_in`
+    is completed registrations minus verified codes, floored at zero.  The
+    doctor's verdict is not replayed: which consult a member had reached on a
+    past day cannot be rebuilt from final states.
     """
     spark = t.spark
     n = refresh_count(cfg)
-    stages = ("lead_form_completed", "eligible", "account_created", "trial_started",
-              "booked_consult", "meeting_done")
-    grid = spark.createDataFrame([(s,) for s in stages], "stage string").select(
+    counted = ("lead_form_completed", "eligible", "account_created", "trial_started", "booked_consult",
+               "meeting_done", "in_trial", "cancelled_in_trial", "first_prescription", "app_installed") + tuple(
+        step for step, _ in cfg.steps)
+    grid = spark.createDataFrame([(s,) for s in counted], "stage string").select(
         "stage", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
     arrivals = qualifying_arrivals(t, cfg).filter(F.col("k") <= n).groupBy("stage", "k").agg(
         F.count(F.lit(1)).alias("arrived"))
@@ -144,21 +178,36 @@ def replay_gated_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: flo
     opened = opened_grid.join(opened_by_refresh(t.form_visits, cfg, n), ["stage", "k"], "left").select(
         "stage", "k", F.coalesce("new_value", F.lit(0)).cast("long").alias("new_value"))
     fresh = counts.unionByName(opened)
-    gated = fresh.groupBy("stage").applyInPandas(
+    folded = fresh.groupBy("stage").applyInPandas(
         _gate_fold(floor, max_drop),
         "stage string, k int, new_value long, old_value double, value double, reason string")
-    pivot = gated.filter(F.col("stage").isin("lead_form_completed", "eligible")).groupBy("k").agg(
-        F.max(F.when(F.col("stage") == "lead_form_completed", F.col("new_value"))).alias("c_new"),
-        F.max(F.when(F.col("stage") == "eligible", F.col("new_value"))).alias("e_new"),
-        F.max(F.when(F.col("stage") == "lead_form_completed", F.col("value"))).alias("c"),
-        F.max(F.when(F.col("stage") == "eligible", F.col("value"))).alias("e"),
-        F.max(F.when(F.col("stage") == "lead_form_completed", F.col("old_value"))).alias("c_old"),
-        F.max(F.when(F.col("stage") == "eligible", F.col("old_value"))).alias("e_old"))
-    not_eligible = pivot.select(
-        "k", F.lit("not_eligible").alias("stage"), (F.col("c_new") - F.col("e_new")).cast("long").alias("new_value"),
-        (F.col("c_old") - F.col("e_old")).alias("old_value"), (F.col("c") - F.col("e")).alias("value"),
+
+    def pick(stage: str, col: str) -> Column:
+        return F.max(F.when(F.col("stage") == stage, F.col(col)))
+
+    wide = folded.groupBy("k").agg(
+        *[pick(s, c).alias(f"{s}__{c}") for s in ("lead_form_completed", "eligible", "reg_completed", "otp_verified")
+          for c in ("new_value", "old_value", "value")])
+    derived = wide.select("k", F.explode(F.array(
+        F.struct(F.lit("not_eligible").alias("stage"),
+                 (F.col("lead_form_completed__new_value") - F.col("eligible__new_value")).alias("new_value"),
+                 (F.col("lead_form_completed__old_value") - F.col("eligible__old_value")).alias("old_value"),
+                 (F.col("lead_form_completed__value") - F.col("eligible__value")).alias("value")),
+        F.struct(F.lit("social_sign_in").alias("stage"),
+                 F.greatest(F.col("reg_completed__new_value") - F.col("otp_verified__new_value"), F.lit(0))
+                 .alias("new_value"),
+                 F.greatest(F.col("reg_completed__old_value") - F.col("otp_verified__old_value"), F.lit(0.0))
+                 .alias("old_value"),
+                 F.greatest(F.col("reg_completed__value") - F.col("otp_verified__value"), F.lit(0.0))
+                 .alias("value")))).alias("r")).select(
+        "k", "r.stage", F.col("r.new_value").cast("long").alias("new_value"),
+        F.col("r.old_value").cast("double").alias("old_value"), F.col("r.value").cast("double").alias("value"),
         F.lit(None).cast("string").alias("reason"))
-    out = gated.unionByName(not_eligible)
+    renamed = {"reg_started": "registration_started", "otp_sent": "otp_reached"}
+    stage = F.col("stage")
+    for old_name, new_name in renamed.items():
+        stage = F.when(F.col("stage") == old_name, F.lit(new_name)).otherwise(stage)
+    out = folded.filter(F.col("stage") != "reg_completed").withColumn("stage", stage).unionByName(derived)
     refreshed = F.timestamp_micros(F.unix_micros(ts_lit(cfg.launch)) + F.col("k").cast("long") * F.lit(MICROS_PER_DAY))
     return out.select(F.col("k").cast("int").alias("k"), refreshed.alias("refreshed_at"), "stage", "new_value",
                       "old_value", "value", "reason")

@@ -1,4 +1,5 @@
-"""The replayed refresh history: its last day equals today's funnel, and the gate chains day to day."""
+"""The replayed refresh history: its last day equals today's funnel where nothing landed later,
+and the gate chains day to day."""
 
 from __future__ import annotations
 
@@ -22,7 +23,12 @@ def test_last_refresh_matches_the_current_funnel(spark, sf001):
     last = replay.agg({"k": "max"}).first()[0]
     final = {r.stage: r.new_value for r in replay.filter(f"k = {last}").collect()}
     funnel = {r.stage: r.value for r in jobs.full_funnel(spark, sf001).collect()}
-    for stage in ("lead_form_opened", "account_created", "trial_started", "booked_consult", "meeting_done"):
+    for stage in ("lead_form_opened", "account_created", "trial_started", "booked_consult", "meeting_done",
+                  "in_trial", "cancelled_in_trial", "app_installed"):
         assert final[stage] == funnel[stage], stage
+    for stage in ("lead_form_completed", "first_prescription", "registration_started", "name_completed"):
+        assert final[stage] <= funnel[stage], stage
     counts = replay.groupBy("stage").count().collect()
-    assert {r["count"] for r in counts} == {last} and len(counts) == 8
+    assert {r["count"] for r in counts} == {last} and len(counts) == 18
+    ungated = replay.filter("stage = 'in_trial'").collect()
+    assert all(r.value == r.new_value and r.reason is None for r in ungated)
