@@ -11,8 +11,10 @@ from launchlens.plans.replay import _gate_fold
 
 def test_gate_fold_chains_held_values():
     fold = _gate_fold(1, 0.5)
-    pdf = pd.DataFrame({"stage": ["s"] * 5, "k": [1, 2, 3, 4, 5], "new_value": [10, 0, 4, 6, 12]})
+    pdf = pd.DataFrame({"stage": ["account_created"] * 5, "k": [1, 2, 3, 4, 5], "new_value": [10, 0, 4, 6, 12]})
     out = fold(pdf)
+    passed = fold(pdf.assign(stage="in_trial"))
+    assert passed["value"].tolist() == [10.0, 0.0, 4.0, 6.0, 12.0] and passed["reason"].isna().all()
     assert out["value"].tolist() == [10.0, 10.0, 10.0, 6.0, 12.0]
     assert out["reason"].tolist() == [None, "floor", "drop", None, None]
     assert out["old_value"].tolist()[1:] == [10.0, 10.0, 10.0, 6.0]
