@@ -229,7 +229,7 @@ def step_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.full_funnel(_headline(spark, folder, ("cohort", "doctor", "quiz", "steps", "funnel"))[1])
+    return headline.full_funnel(_headline(spark, folder, ("doctor", "quiz", "steps", "funnel"))[1])
 
 
 def metrics_preview(spark: SparkSession, folder: str) -> DataFrame:
