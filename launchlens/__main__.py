@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m launchlens <job> <folder of input tables> [--out PATH] [--show N]
+    python -m launchlens <job> <folder of input tables> [--as-of ISO] [--launch ISO] [--out PATH] [--show N]
 
 Without --out the result is printed; with it the result is written as Parquet.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from dataclasses import replace
 
 from launchlens import jobs
 from launchlens.session import local_session
@@ -26,9 +27,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--show", type=int, default=50, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--as-of", default=None, help="refresh instant, ISO-8601 (default: the dashboard's)")
+    parser.add_argument("--launch", default=None, help="launch instant, ISO-8601 (default: the dashboard's)")
     args = parser.parse_args(argv)
+    cfg = jobs.DEFAULT
+    if args.as_of:
+        cfg = cfg.at(args.as_of)
+    if args.launch:
+        cfg = replace(cfg, launch=args.launch)
     spark = local_session(cores=args.master[6:-1] if args.master else "*")
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = getattr(jobs, args.job)(spark, args.folder, cfg)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

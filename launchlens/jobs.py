@@ -1,9 +1,10 @@
 """Runnable jobs: one function per analysis taking (spark, folder).
 
 `folder` holds the input tables as `<name>.parquet`.  Each job reads what it
-needs with declared schemas and returns a DataFrame for the default dashboard
-parameters; jobs that land tables write under the session's shared folder
-(see `launchlens.session`) and return what they wrote, read back.
+needs with declared schemas and returns a DataFrame; `cfg` sets the launch and
+refresh instants, flow and form (the dashboard's own parameters by default).
+Jobs that land tables write under the session's shared folder (see
+`launchlens.session`) and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -29,212 +30,212 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 # Trial cohort ---------------------------------------------------------------
 
-def trial_cohort(spark: SparkSession, folder: str) -> DataFrame:
+def trial_cohort(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Lifecycle tree of the trial cohort (one row)."""
     t = _t(spark, folder)
-    return cohort.trial_cohort(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.trial_cohort(t.users, t.subscriptions, t.meetings, cfg)
 
 
-def trial_cohort_members(spark: SparkSession, folder: str) -> DataFrame:
+def trial_cohort_members(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Cohort members with subscription, consult flags and bucket."""
     t = _t(spark, folder)
-    return cohort.trial_cohort_members(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.trial_cohort_members(t.users, t.subscriptions, t.meetings, cfg)
 
 
-def trial_cohort_by_week(spark: SparkSession, folder: str) -> DataFrame:
+def trial_cohort_by_week(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.trial_cohort_by_week(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.trial_cohort_by_week(t.users, t.subscriptions, t.meetings, cfg)
 
 
-def trial_cohort_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+def trial_cohort_by_flow(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.trial_cohort_by_flow(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.trial_cohort_by_flow(t.users, t.subscriptions, t.meetings, cfg)
 
 
-def latest_trial_per_email(spark: SparkSession, folder: str) -> DataFrame:
+def latest_trial_per_email(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.latest_trial_per_email(t.users, t.subscriptions, DEFAULT)
+    return cohort.latest_trial_per_email(t.users, t.subscriptions, cfg)
 
 
-def meeting_status(spark: SparkSession, folder: str) -> DataFrame:
-    return _meeting_status(_t(spark, folder).meetings, DEFAULT)
+def meeting_status(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return _meeting_status(_t(spark, folder).meetings, cfg)
 
 
-def meeting_flags_by_email(spark: SparkSession, folder: str) -> DataFrame:
-    return meeting_flags(_t(spark, folder).meetings, DEFAULT)
+def meeting_flags_by_email(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return meeting_flags(_t(spark, folder).meetings, cfg)
 
 
-def doctor_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def doctor_verdicts(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.doctor_verdicts(t.users, t.subscriptions, t.meetings, t.health_profiles, DEFAULT)
+    return cohort.doctor_verdicts(t.users, t.subscriptions, t.meetings, t.health_profiles, cfg)
 
 
-def outcome_split(spark: SparkSession, folder: str) -> DataFrame:
+def outcome_split(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.outcome_split(t.users, t.subscriptions, t.meetings, t.health_profiles, DEFAULT)
+    return cohort.outcome_split(t.users, t.subscriptions, t.meetings, t.health_profiles, cfg)
 
 
-def no_show_rate(spark: SparkSession, folder: str) -> DataFrame:
+def no_show_rate(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Share of the trial cohort's due consults that were missed."""
     t = _t(spark, folder)
-    return cohort.no_show_rate(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.no_show_rate(t.users, t.subscriptions, t.meetings, cfg)
 
 
-def time_to_consult_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_consult_quantiles(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return cohort.time_to_consult_quantiles(t.users, t.subscriptions, t.meetings, DEFAULT)
+    return cohort.time_to_consult_quantiles(t.users, t.subscriptions, t.meetings, cfg)
 
 
 # Funnel ---------------------------------------------------------------------
 
-def cohort_users(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """The flow accounts every funnel stage is measured against."""
-    return cohort_accounts(_t(spark, folder).users, DEFAULT).select("id", "email_key", "created_at")
+    return cohort_accounts(_t(spark, folder).users, cfg).select("id", "email_key", "created_at")
 
 
-def funnel_members(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_members(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return funnel.funnel_members(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+    return funnel.funnel_members(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
 
 
-def funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_counts(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return funnel.funnel_counts(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+    return funnel.funnel_counts(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
 
 
-def funnel_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_by_flow(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return funnel.funnel_by_flow(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+    return funnel.funnel_by_flow(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
 
 
-def funnel_by_week(spark: SparkSession, folder: str) -> DataFrame:
+def funnel_by_week(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return funnel.funnel_by_week(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, DEFAULT)
+    return funnel.funnel_by_week(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
 
 
 # Daily trend ----------------------------------------------------------------
 
-def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trend(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, DEFAULT)
+    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, cfg)
 
 
-def daily_trend_by_flow(spark: SparkSession, folder: str) -> DataFrame:
+def daily_trend_by_flow(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, DEFAULT, by_flow=True)
+    return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, cfg, by_flow=True)
 
 
 # Product events -------------------------------------------------------------
 
-def daily_opens(spark: SparkSession, folder: str) -> DataFrame:
-    return events.daily_opens(_t(spark, folder).product_events, DEFAULT)
+def daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.daily_opens(_t(spark, folder).product_events, cfg)
 
 
-def daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    return events.daily_visitors(_t(spark, folder).product_events, DEFAULT)
+def daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.daily_visitors(_t(spark, folder).product_events, cfg)
 
 
-def approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    return events.daily_visitors(_t(spark, folder).product_events, DEFAULT, approximate=True)
+def approx_daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.daily_visitors(_t(spark, folder).product_events, cfg, approximate=True)
 
 
-def step_users(spark: SparkSession, folder: str) -> DataFrame:
-    return events.step_users(_t(spark, folder).product_events, DEFAULT)
+def step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.step_users(_t(spark, folder).product_events, cfg)
 
 
-def approx_step_users(spark: SparkSession, folder: str) -> DataFrame:
-    return events.approx_step_users(_t(spark, folder).product_events, DEFAULT)
+def approx_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.approx_step_users(_t(spark, folder).product_events, cfg)
 
 
-def event_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+def event_segmentation(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Daily segmentation of the verified-code step of the flow."""
-    return events.event_segmentation(_t(spark, folder).product_events, DEFAULT, "web otp verified",
-                                     ("landing_source", DEFAULT.flow))
+    return events.event_segmentation(_t(spark, folder).product_events, cfg, "web otp verified",
+                                     ("landing_source", cfg.flow))
 
 
-def opens_by_platform(spark: SparkSession, folder: str) -> DataFrame:
-    return events.opens_by_platform(_t(spark, folder).product_events, DEFAULT)
+def opens_by_platform(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.opens_by_platform(_t(spark, folder).product_events, cfg)
 
 
-def visitors_by_host(spark: SparkSession, folder: str) -> DataFrame:
-    return events.visitors_by_host(_t(spark, folder).product_events, DEFAULT)
+def visitors_by_host(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return events.visitors_by_host(_t(spark, folder).product_events, cfg)
 
 
 # Lead form ------------------------------------------------------------------
 
-def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return forms.classify_responses(_t(spark, folder).form_responses, DEFAULT)
+def classify_responses(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return forms.classify_responses(_t(spark, folder).form_responses, cfg)
 
 
-def form_opened(spark: SparkSession, folder: str) -> DataFrame:
-    return forms.form_opened(_t(spark, folder).form_visits, DEFAULT)
+def form_opened(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return forms.form_opened(_t(spark, folder).form_visits, cfg)
 
 
-def eligibility_report(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_report(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return forms.eligibility_report(t.form_responses, t.form_visits, DEFAULT)
+    return forms.eligibility_report(t.form_responses, t.form_visits, cfg)
 
 
-def eligibility_by_form(spark: SparkSession, folder: str) -> DataFrame:
+def eligibility_by_form(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return forms.eligibility_by_form(t.form_responses, t.form_visits, DEFAULT)
+    return forms.eligibility_by_form(t.form_responses, t.form_visits, cfg)
 
 
-def eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return forms.eligibility_daily(_t(spark, folder).form_responses, DEFAULT)
+def eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return forms.eligibility_daily(_t(spark, folder).form_responses, cfg)
 
 
 # Campaigns ------------------------------------------------------------------
 
-def campaign_totals(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return campaigns.campaign_totals(t.campaign_catalog, t.campaign_series, DEFAULT)
+    return campaigns.campaign_totals(t.campaign_catalog, t.campaign_series, cfg)
 
 
 # Published snapshot ---------------------------------------------------------
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return snapshots.latest_snapshot(_t(spark, folder).dashboard_snapshot)
 
 
-def contract_check(spark: SparkSession, folder: str) -> DataFrame:
+def contract_check(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return published.contract_check(_t(spark, folder).dashboard_snapshot)
 
 
-def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+def detect_changes(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return published.detect_changes(_t(spark, folder).dashboard_snapshot)
 
 
-def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return published.snapshot_changes(_t(spark, folder).dashboard_snapshot)
 
 
-def trend_range_sums(spark: SparkSession, folder: str) -> DataFrame:
-    return published.trend_range_sums(_t(spark, folder).dashboard_snapshot, DEFAULT.launch_day)
+def trend_range_sums(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return published.trend_range_sums(_t(spark, folder).dashboard_snapshot, cfg.launch_day)
 
 
 # Headline numbers -----------------------------------------------------------
 
-def _headline(spark: SparkSession, folder: str, only: tuple[str, ...]):
-    s = Sources.lazy(_t(spark, folder), DEFAULT, only)
-    return s, headline.headline_row(spark, s, DEFAULT)
+def _headline(spark: SparkSession, folder: str, only: tuple[str, ...], cfg: DashboardConfig):
+    s = Sources.lazy(_t(spark, folder), cfg, only)
+    return s, headline.headline_row(spark, s, cfg)
 
 
-def conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.conversion_rates(_headline(spark, folder, ("quiz", "funnel"))[1])
+def conversion_rates(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return headline.conversion_rates(_headline(spark, folder, ("quiz", "funnel"), cfg)[1])
 
 
-def step_completion(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.step_completion(_headline(spark, folder, ("quiz", "steps", "funnel"))[1])
+def step_completion(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return headline.step_completion(_headline(spark, folder, ("quiz", "steps", "funnel"), cfg)[1])
 
 
-def full_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return headline.full_funnel(_headline(spark, folder, ("doctor", "quiz", "steps", "funnel"))[1])
+def full_funnel(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return headline.full_funnel(_headline(spark, folder, ("doctor", "quiz", "steps", "funnel"), cfg)[1])
 
 
-def metrics_preview(spark: SparkSession, folder: str) -> DataFrame:
-    s, row = _headline(spark, folder, ("cohort", "funnel", "quiz", "steps", "emails"))
-    return headline.metrics_preview(s, DEFAULT, row)
+def metrics_preview(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    s, row = _headline(spark, folder, ("cohort", "funnel", "quiz", "steps", "emails"), cfg)
+    return headline.metrics_preview(s, cfg, row)
 
 
 # Guarded refresh ------------------------------------------------------------
@@ -243,62 +244,62 @@ BF_SOURCES = ("cohort", "doctor", "quiz", "steps", "funnel")
 TREND_SOURCES = ("opens", "web", "quiz_daily", "trend")
 
 
-def _sources(t: Tables, only: tuple[str, ...] | None = None) -> Sources:
+def _sources(t: Tables, cfg: DashboardConfig, only: tuple[str, ...] | None = None) -> Sources:
     """Each source computed once, concurrently, with failures recorded rather than raised."""
-    return Sources.isolated(t, DEFAULT, only)[0]
+    return Sources.isolated(t, cfg, only)[0]
 
 
-def sanity_gate(spark: SparkSession, folder: str) -> DataFrame:
+def sanity_gate(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    s = _sources(t, ("quiz", "funnel"))
-    return refresh.sanity_gate(headline.headline_row(spark, s, DEFAULT), t.dashboard_snapshot)
+    s = _sources(t, cfg, ("quiz", "funnel"))
+    return refresh.sanity_gate(headline.headline_row(spark, s, cfg), t.dashboard_snapshot)
 
 
-def _owned(spark: SparkSession, t: Tables, s: Sources, with_origin: bool = False) -> DataFrame:
-    row = headline.headline_row(spark, s, DEFAULT)
+def _owned(spark: SparkSession, t: Tables, s: Sources, cfg: DashboardConfig, with_origin: bool = False) -> DataFrame:
+    row = headline.headline_row(spark, s, cfg)
     gated = refresh.sanity_gate(row, t.dashboard_snapshot)
     return refresh.refresh_owned(spark, row, gated, s, t.dashboard_snapshot, with_origin)
 
 
-def refresh_owned(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_owned(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return _owned(spark, t, _sources(t, BF_SOURCES + ("emails",)))
+    return _owned(spark, t, _sources(t, cfg, BF_SOURCES + ("emails",)), cfg)
 
 
-def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def source_fallback(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """The refreshed blocks when no metric source is reachable: every owned key carried."""
     t = _t(spark, folder)
-    return _owned(spark, t, Sources(), with_origin=True)
+    return _owned(spark, t, Sources(), cfg, with_origin=True)
 
 
-def merge_trend(spark: SparkSession, folder: str) -> DataFrame:
+def merge_trend(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    return refresh.merge_trend(spark, _sources(t, TREND_SOURCES), t.dashboard_snapshot, DEFAULT)
+    return refresh.merge_trend(spark, _sources(t, cfg, TREND_SOURCES), t.dashboard_snapshot, cfg)
 
 
-def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    s = _sources(t, BF_SOURCES + TREND_SOURCES)
-    merged = refresh.merge_trend(spark, s, t.dashboard_snapshot, DEFAULT)
-    return refresh.reconcile_totals(merged, _owned(spark, t, s), DEFAULT)
+    s = _sources(t, cfg, BF_SOURCES + TREND_SOURCES)
+    merged = refresh.merge_trend(spark, s, t.dashboard_snapshot, cfg)
+    return refresh.reconcile_totals(merged, _owned(spark, t, s, cfg), cfg)
 
 
-def refresh_report(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "refresh_report")).report
+def refresh_report(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    return daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "refresh_report")).report
 
 
-def write_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def write_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Publish a new version beside the given history and return its rows, read back."""
-    result = daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "write_snapshot"))
+    result = daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "write_snapshot"))
     return result.written
 
 
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """The daily job end to end; returns a one-row summary of what was published."""
-    return daily.run_refresh(spark, _t(spark, folder), DEFAULT, run_folder(spark, "daily_refresh")).summary
+    return daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "daily_refresh")).summary
 
 
-def export_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def export_blocks(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Write one JSON document per block of the newest version; return them, read back."""
     target = run_folder(spark, "export_blocks")
     return landing.export_blocks(_t(spark, folder).dashboard_snapshot, target)
@@ -306,61 +307,62 @@ def export_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 # Landing --------------------------------------------------------------------
 
-def load_business_tables(spark: SparkSession, folder: str) -> DataFrame:
+def load_business_tables(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Land the six business tables and report on their id keys."""
     return landing.load_business_tables(_t(spark, folder), BUSINESS_TABLES, run_folder(spark, "business_tables"))
 
 
-def load_product_events(spark: SparkSession, folder: str) -> DataFrame:
+def load_product_events(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return landing.load_product_events(_t(spark, folder).product_events, run_folder(spark, "product_events"))
 
 
-def load_form_responses(spark: SparkSession, folder: str) -> DataFrame:
+def load_form_responses(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return landing.load_form_responses(_t(spark, folder).form_responses, run_folder(spark, "form_responses"))
 
 
-def load_campaign_series(spark: SparkSession, folder: str) -> DataFrame:
+def load_campaign_series(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return landing.load_campaign_series(_t(spark, folder).campaign_series, run_folder(spark, "campaign_daily"))
 
 
 # Streams --------------------------------------------------------------------
 
-def _event_stream(spark: SparkSession, folder: str, name: str, count=None) -> tuple[str, str]:
+def _event_stream(spark: SparkSession, folder: str, name: str, cfg: DashboardConfig,
+                  count=None) -> tuple[str, str]:
     base = run_folder(spark, name)
     events_table, daily_table = f"{base}/events", f"{base}/daily"
     counts = {daily_table: count} if count is not None else None
-    query = ingest.start_event_stream(spark, folder, "product_events*.parquet", DEFAULT, events_table,
+    query = ingest.start_event_stream(spark, folder, "product_events*.parquet", cfg, events_table,
                                       f"{base}/checkpoint", counts)
     query.awaitTermination()
     return events_table, daily_table
 
 
-def stream_ingest_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Land arriving events continuously; returns the landed table once all input is processed."""
-    events_table, _ = _event_stream(spark, folder, "stream_ingest_events")
+    events_table, _ = _event_stream(spark, folder, "stream_ingest_events", cfg)
     return spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(events_table).select(
         "event_id", "user_id", "event", "ts", "received_at", "properties", "day", "landing_source")
 
 
-def stream_daily_opens(spark: SparkSession, folder: str) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_daily_opens", ingest.daily_opens_count(DEFAULT))
+def stream_daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_opens", cfg, ingest.daily_opens_count(cfg))
     return ingest.latest_counts(spark, daily_table, "day date, opens long", ["day"]).select("day", "opens")
 
 
-def stream_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", ingest.daily_visitors_count(DEFAULT))
+def stream_daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", cfg, ingest.daily_visitors_count(cfg))
     return ingest.latest_counts(spark, daily_table, "day date, visitors long", ["day"]).select("day", "visitors")
 
 
-def stream_step_users(spark: SparkSession, folder: str) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_step_users", ingest.daily_step_users_count(DEFAULT))
+def stream_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_step_users", cfg, ingest.daily_step_users_count(cfg))
     return ingest.latest_counts(spark, daily_table, "step string, day date, users long", ["step", "day"]).select(
         "step", "day", "users")
 
 
-def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     base = run_folder(spark, "stream_eligibility_daily")
-    query = ingest.start_response_stream(spark, folder, "form_responses*.parquet", DEFAULT,
+    query = ingest.start_response_stream(spark, folder, "form_responses*.parquet", cfg,
                                          f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
     query.awaitTermination()
     return ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long", ["day"]).select(
@@ -369,6 +371,6 @@ def stream_eligibility_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # History --------------------------------------------------------------------
 
-def replay_refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+def replay_refresh_history(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """The funnel as each daily refresh since launch published it, each gated by the day before."""
-    return replay.replay_funnel(_t(spark, folder), DEFAULT)
+    return replay.replay_funnel(_t(spark, folder), cfg)
