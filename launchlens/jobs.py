@@ -192,6 +192,11 @@ def campaign_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEF
     return campaigns.campaign_totals(t.campaign_catalog, t.campaign_series, cfg)
 
 
+def campaign_daily_rates(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Daily delivery, open and click rates of every campaign."""
+    return campaigns.campaign_daily_rates(_t(spark, folder).campaign_series)
+
+
 # Published snapshot ---------------------------------------------------------
 
 def latest_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:

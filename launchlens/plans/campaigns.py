@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.functions.columns import array_total, date_lit
+from launchlens.functions.columns import array_total, date_lit, percent
 from launchlens.operators.ranking import latest_per_key
 
 TOTAL_METRICS = ("sent", "delivered", "opened", "clicked", "converted", "unsubscribed")
@@ -58,3 +58,25 @@ def campaign_daily(series: DataFrame) -> DataFrame:
     days = days.withColumn("day", F.date_sub(F.col("end_day"), F.col("n") - 1 - F.col("k")))
     newest = latest_per_key(days, ["campaign_id", "metric", "day"], list(PULL_ORDER), ["value"])
     return newest.filter(F.col("value").isNotNull()).select("campaign_id", "metric", "day", "value")
+
+
+def campaign_daily_rates(series: DataFrame) -> DataFrame:
+    """Per campaign and day: sent, delivered, opened, clicked and the three step rates.
+
+    Days come from `campaign_daily` (each day from the newest pull covering it).
+    A day's `sent` falls back to `attempted` when it is 0 or missing, as SMS
+    campaigns count attempts; a missing metric counts 0.  Rates are one-decimal
+    percentages with ties to even, a zero denominator counting as 1:
+    delivery = delivered / sent, open = opened / delivered, click = clicked / opened.
+    """
+    daily = campaign_daily(series).filter(
+        F.col("metric").isin("sent", "attempted", "delivered", "opened", "clicked"))
+    wide = daily.groupBy("campaign_id", "day").agg(
+        *[F.coalesce(F.sum(F.when(F.col("metric") == m, F.col("value"))), F.lit(0)).cast("long").alias(m)
+          for m in ("sent", "attempted", "delivered", "opened", "clicked")])
+    sent = F.when(F.col("sent") == 0, F.col("attempted")).otherwise(F.col("sent"))
+    return wide.select(
+        "campaign_id", "day", sent.alias("sent"), "delivered", "opened", "clicked",
+        percent("delivered", sent).alias("delivery_pct"),
+        percent("opened", "delivered").alias("open_pct"),
+        percent("clicked", "opened").alias("click_pct"))

@@ -69,3 +69,12 @@ def test_daily_rows_match_a_brute_force_upsert(spark):
                           fetched_hour=rng.randrange(24)))
     got = sorted(tuple(r) for r in campaigns.campaign_daily(table(spark, "campaign_series", pulls)).collect())
     assert got == _brute_force(pulls)
+
+
+def test_daily_rates_fall_back_to_attempts_and_guard_zero(spark):
+    series = [pull(1, 7, "2026-09-02", {"sent": [0, 4], "attempted": [8, 0], "delivered": [4, 4],
+                                       "opened": [0, 3], "clicked": [1, 1]})]
+    rows = {r.day: r for r in campaigns.campaign_daily_rates(table(spark, "campaign_series", series)).collect()}
+    first, second = rows[dt.date(2026, 9, 1)], rows[dt.date(2026, 9, 2)]
+    assert (first.sent, first.delivery_pct, first.open_pct, first.click_pct) == (8, 50.0, 0.0, 100.0)
+    assert (second.sent, second.delivery_pct, second.open_pct, second.click_pct) == (4, 100.0, 75.0, 33.3)
