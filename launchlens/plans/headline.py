@@ -98,6 +98,8 @@ class Sources:
             except Exception as err:
                 return name, None, f"{type(err).__name__}: {str(err).strip().splitlines()[0][:200]}"
 
+        if not names:
+            return cls(), []
         if parallel:
             with ThreadPoolExecutor(max_workers=len(names)) as pool:
                 results = list(pool.map(materialise, names))

@@ -34,3 +34,10 @@ def test_refresh_twice_then_with_a_failed_source(spark, sf0001, tmp_path):
     op_prev = second.written.filter("block = 'TREND' and metric = 'op'").select("day", "arm", "value")
     op_now = third.written.filter("block = 'TREND' and metric = 'op'").select("day", "arm", "value")
     assert sorted(op_prev.collect()) == sorted(op_now.collect())
+
+
+def test_no_sources_requested_is_an_empty_result(spark, sf0001):
+    from launchlens.plans.headline import Sources
+
+    sources, failures = Sources.isolated(Tables(spark, sf0001), CFG, only=())
+    assert failures == [] and sources.cohort is None and sources.trend is None
