@@ -74,3 +74,34 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
     handle(raw.limit(10), 1)
     assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
+
+
+def test_files_arriving_newest_first_give_the_same_result(spark, sf0001, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(landing)
+    events = pq.read_table(os.path.join(sf0001, "product_events.parquet")).sort_by([("ts", "descending")])
+    n = events.num_rows
+    for i, start in enumerate(range(0, n, n // 4 + 1)):
+        pq.write_table(events.slice(start, n // 4 + 1), os.path.join(landing, f"part-{i}.parquet"))
+    counts = {f"{base}/visitors": ingest.daily_visitors_count(CFG)}
+    _run(spark, landing, base, counts)
+    raw = spark.read.schema(PRODUCT_EVENTS).parquet(landing)
+    got = {r.day: r.visitors for r in ingest.latest_counts(spark, f"{base}/visitors", "day date, visitors long",
+                                                            ["day"]).collect()}
+    exact = {r.day: r.visitors for r in batch_events.daily_visitors(raw, CFG).collect() if r.visitors}
+    assert {d: v for d, v in got.items() if CFG.launch_day <= d <= CFG.as_of_day} == exact
+
+
+def test_response_stream_replay_matches_the_daily_counts(spark, sf0001, tmp_path):
+    from launchlens.plans import forms
+    from launchlens.sources.schemas import FORM_RESPONSES
+
+    base = str(tmp_path / "out")
+    raw = spark.read.schema(FORM_RESPONSES).parquet(os.path.join(sf0001, "form_responses.parquet"))
+    handle = ingest.response_batches(CFG, f"{base}/responses", f"{base}/daily")
+    handle(raw, 0)
+    handle(raw, 0)
+    handle(raw.limit(50), 1)
+    got = sorted(ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long",
+                                      ["day"]).select("day", "completed", "eligible").collect())
+    assert got == sorted(forms.eligibility_daily(raw, CFG).collect())
