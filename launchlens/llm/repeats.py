@@ -6,14 +6,15 @@ would move many times the corpus, so the search goes through anchors: of the
 short grams inside a window, the one with the least hash.  Equal windows have
 equal anchors at equal places, and neighbouring windows mostly share theirs.
 
-1. Each document gives its distinct anchors; sorted by anchor, they show which
-   occur in two documents or more.
-2. Only around those does a document give its stretches of text: all windows
-   with one anchor as a single row.
-3. Sorted by anchor and document, stretches are compared in groups that fit in
-   memory.  Equal stretches are looked at once.  What tells equal windows apart
-   from others is left to the caller's `earliest` (a suffix array, a suffix tree).
-4. The removed spans return to their documents.
+1. A stretch is all windows with one anchor.  Each document gives the hashes of
+   its anchors and stretches.  Sorted, they settle most cases: a stretch that an
+   earlier document has too is a repeat; a stretch alone with its anchor is none.
+2. What is left is the first copy of a stretch whose anchor also stands in other
+   surroundings.  Only for these does a document give the text.
+3. Sorted by anchor and document, these texts are compared in groups that fit in
+   memory.  What tells equal windows apart from others is left to the caller's
+   `earliest` (a suffix array, a suffix tree).
+4. The repeated spans return to their documents.
 
 A very frequent anchor is read as a stream; of its earlier stretches only the
 distinct ones are kept.
@@ -26,6 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from launchlens.llm import arrays
@@ -91,42 +93,58 @@ def stretches(units: Units, search: Search) -> Stretches:
     return Stretches(grams[place[cut]], row[cut], at[cut] - own[row[cut]], np.diff(np.append(cut, len(at))))
 
 
-def _anchors(docs: DataFrame, search: Search, text: str) -> DataFrame:
-    """Each document's distinct anchors."""
+def _bounds(units: Units, found: Stretches, search: Search) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text of each stretch begins and ends, in bytes."""
+    first = units.own[found.row] + found.first
+    return units.starts[first], units.ends[first + found.many + search.size - 2]
+
+
+def _contents(data: np.ndarray, units: Units, found: Stretches, search: Search) -> np.ndarray:
+    """A hash of each stretch's text; the lowest bit is left free."""
+    return arrays.span_hashes(arrays.prefix_sums(data), *_bounds(units, found, search)) & ~np.uint64(1)
+
+
+def _hashes(docs: DataFrame, search: Search, text: str) -> DataFrame:
+    """The hashes of each document's distinct stretches; 40 bits of an anchor are enough to bring equals together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, offsets, data in arrays.pieces(batch.column("text")):
-                found = stretches(search.split(data, offsets), search)
-                order = np.argsort(found.anchor, kind="stable")
-                anchor, row = found.anchor[order], found.row[order]
-                new = np.ones(len(anchor), bool)
-                new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)),
-                                                  pa.array(ids[first + row[new]].astype(np.int64))], ["anchor", "doc_id"])
+                units = search.split(data, offsets)
+                found = stretches(units, search)
+                content = _contents(data, units, found, search)
+                new = np.unique(content ^ arrays.mix(found.row.astype(np.uint64)), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((found.anchor[new] >> np.uint64(24)).view(np.int64)), pa.array(content[new].view(np.int64)),
+                     pa.array(ids[first + found.row[new]].astype(np.int64))], ["anchor", "content", "doc_id"])
 
     return (docs.where("doc_id is not null").select("doc_id", F.col(text).alias("text"))
-            .mapInArrow(run, "anchor bigint, doc_id bigint"))
+            .mapInArrow(run, "anchor bigint, content bigint, doc_id bigint"))
 
 
-def _in_two(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor has another row."""
-    held, doubled = None, None  # the last row so far if it is the only one of its anchor; else its anchor
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by anchor, content and document: repeats, and (with the lowest bit set) what needs a closer look."""
+    head, mixed = None, False  # the first row of the last content, and whether its anchor has other contents
     for batch in batches:
-        anchor, doc = (batch.column(k).to_numpy() for k in range(2))
-        if not len(anchor):
+        if not batch.num_rows:
             continue
-        if held is not None:
-            anchor, doc = np.append(held[0], anchor), np.append(held[1], doc)
-        same = anchor[1:] == anchor[:-1]
-        shared = np.zeros(len(anchor), bool)
-        shared[1:] = same
-        shared[:-1] |= same
-        if doubled is not None:
-            shared |= anchor == doubled
-        held, doubled = (None, anchor[-1]) if shared[-1] else ((anchor[-1:], doc[-1:]), None)
-        yield pa.RecordBatch.from_arrays([pa.array(anchor[shared]), pa.array(doc[shared])], ["anchor", "doc_id"])
+        rows = [batch.column(k).to_numpy() for k in range(3)]
+        if head is not None:
+            rows = [np.append(h, r) for h, r in zip(head, rows)]
+        anchor, content, doc = rows
+        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+        new = new_anchor | np.append(True, content[1:] != content[:-1])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        group = np.cumsum(new_anchor) - 1
+        several = np.bincount(group, new) > 1
+        told = head is not None and mixed
+        several[0] |= told
+        gone, look = doc > doc[first], new & several[group]
+        look[0] &= not told
+        head, mixed = [r[first[-1]:first[-1] + 1].copy() for r in rows], bool(several[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(doc[gone], doc[look])),
+                                          pa.array(np.append(content[gone], content[look] | 1))], ["doc_id", "content"])
 
 
 def _compare(search: Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -136,6 +154,9 @@ def _compare(search: Search) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         waiting, size = [], 0
         seen = 0  # rows at the front that are done and stay for comparison
         for batch in batches:
+            settled = batch.column("text").is_null()
+            yield batch.filter(settled).select(["doc_id", "first", "past"])
+            batch = batch.filter(pc.invert(settled))
             for k in range(0, batch.num_rows, 20_000):
                 waiting.append(batch.slice(k, 20_000))
                 size += waiting[-1].nbytes
@@ -198,6 +219,33 @@ def _spans(rows: pa.Table, seen: int, search: Search) -> tuple[pa.RecordBatch, n
          pa.array((place[end] + search.size).astype(np.int32))], ["doc_id", "first", "past"]), np.sort(distinct)
 
 
+PIECE = ["anchor", "doc_id", "first", "past", "text"]
+
+
+def _whole(ids: np.ndarray, found: Stretches, size: int) -> pa.RecordBatch:
+    """Stretches that are repeats as a whole, as spans without text; neighbours become one."""
+    past = found.first + found.many
+    new = np.ones(len(past), bool)
+    new[1:] = (found.row[1:] != found.row[:-1]) | (found.first[1:] != past[:-1])
+    begin = np.flatnonzero(new)
+    end = np.append(begin[1:], len(new))[:len(begin)] - 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.anchor[begin].view(np.int64)), pa.array(ids[found.row[begin]].astype(np.int64)),
+         pa.array(found.first[begin].astype(np.int32)), pa.array((past[end] + size - 1).astype(np.int32)),
+         pa.nulls(len(begin), pa.binary())], PIECE)
+
+
+def _texts(ids: np.ndarray, data: np.ndarray, units: Units, found: Stretches, search: Search) -> pa.RecordBatch:
+    """Stretches with their texts."""
+    begin, end = _bounds(units, found, search)
+    body = data[arrays.ranges(begin, end - begin)]
+    ends = np.append(0, np.cumsum(end - begin)).astype(np.int32)
+    text = pa.BinaryArray.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(body)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found.anchor.view(np.int64)), pa.array(ids[found.row].astype(np.int64)),
+         pa.array(found.first.astype(np.int32)), pa.nulls(len(begin), pa.int32()), text], PIECE)
+
+
 def repeated_spans(docs: DataFrame, search: Search, text: str = "text") -> DataFrame:
     """Every row of `docs` with `repeated`, a list of spans (first, past) in units; spans may overlap, in no order.
 
@@ -205,34 +253,28 @@ def repeated_spans(docs: DataFrame, search: Search, text: str = "text") -> DataF
     copies of one row and never repeat each other.  Rows with a null id are
     compared with nothing.
     """
-    anchors = _anchors(docs, search, text)
-    shared = (anchors.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_in_two, anchors.schema)
-              .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_set("anchor").alias("anchors")))
+    told = (_hashes(docs, search, text).repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
+            .mapInArrow(_settle, "doc_id bigint, content bigint")
+            .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list("content").alias("contents")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lists = batch.column("own_id"), batch.column("anchors")
-            known = ids.is_valid()
-            ids = ids.filter(known).to_numpy(zero_copy_only=False).astype(np.int64)
-            bounds, wanted = np.append(0, np.cumsum(lists.filter(known).value_lengths().to_numpy())), lists.filter(known).flatten().to_numpy().view(np.uint64)
-            for begin, offsets, data in arrays.pieces(batch.column(text).filter(known)):
+            batch = batch.filter(batch.column("own_id").is_valid())
+            ids, lists = batch.column("own_id").to_numpy(zero_copy_only=False), batch.column("contents")
+            bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            contents = lists.flatten().to_numpy().view(np.uint64)
+            for begin, offsets, data in arrays.pieces(batch.column(text)):
                 units = search.split(data, offsets)
                 found = stretches(units, search)
-                mine = wanted[bounds[begin]:bounds[begin + len(offsets) - 1]]
-                kept = np.isin(found.anchor, mine)  # of any document in the piece: a few too many do no harm
-                anchor, row, first, many = (x[kept] for x in found)
-                a = units.starts[units.own[row] + first]
-                b = units.ends[units.own[row] + first + many + search.size - 2]
-                text_ends = np.cumsum(b - a)
-                body = data[arrays.ranges(a, b - a)]
-                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(a), [None, pa.py_buffer(np.append(0, text_ends).astype(np.int64)), pa.py_buffer(body)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(ids[begin + row]), pa.array(first.astype(np.int32)),
-                     column.cast(pa.binary())], ["anchor", "doc_id", "first", "text"])
-
-    pieces = (docs.join(shared, F.col("doc_id") == F.col("own_id"), "left")
-              .mapInArrow(cut, "anchor bigint, doc_id bigint, first int, text binary"))
+                of_row = arrays.mix(np.arange(1, len(offsets), dtype=np.uint64)) & ~np.uint64(1)
+                told = contents[bounds[begin]:bounds[begin + len(offsets) - 1]] ^ np.repeat(of_row, np.diff(bounds[begin:begin + len(offsets)]))
+                mine = _contents(data, units, found, search) ^ of_row[found.row]
+                gone, look = np.isin(mine, told), np.isin(mine | np.uint64(1), told)
+                yield _whole(ids[begin:], Stretches(*(x[gone] for x in found)), search.size)
+                yield _texts(ids[begin:], data, units, Stretches(*(x[look] for x in found)), search)
+
+    pieces = (docs.join(told, F.col("doc_id") == F.col("own_id"), "left")
+              .mapInArrow(cut, "anchor bigint, doc_id bigint, first int, past int, text binary"))
     spans = (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
              .mapInArrow(_compare(search), "doc_id bigint, first int, past int")
              .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list(F.struct("first", "past")).alias("repeated")))
