@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from launchlens.llm import (contamination, quality_classifier, quality_rules, sentence_pieces, suffix_array,
+from launchlens.llm import (contamination, masked_model, quality_classifier, quality_rules, sentence_pieces, suffix_array,
                             suffix_tree, url_filter)
 from launchlens.llm.frames import few
 from launchlens.llm.similar_documents import similar_groups
@@ -98,3 +98,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the size of its shingle set and the least id among the documents similar to it."""
     return similar_groups(_read(spark, folder, "documents", "doc_id", "text"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its masked pseudo-likelihood under a model trained on all documents."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    return masked_model.score(docs, masked_model.train(docs)).select("doc_id", "likelihood.*")
