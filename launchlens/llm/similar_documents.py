@@ -4,8 +4,9 @@ Shingles are ordered by how many documents have them, rarest first.  Two similar
 sets must share a shingle near the front of that order (their prefixes), so only
 prefixes are indexed: a rare shingle by itself, and frequent ones in pairs, for
 which prefixes are one shingle longer.  In long documents, where pairs would be
-many, frequent shingles are indexed singly too.  Every candidate is checked
-against the whole sets.
+many, frequent shingles are indexed singly too.  A candidate pair first compares
+how many shingles both have in each of 256 hash ranges, which bounds what they can
+share; pairs that pass are checked against the whole sets.
 
 A group of copies is never expanded into all its pairs.  Documents with a common
 key are first checked against one of them; only those that are still in different
@@ -27,6 +28,7 @@ from launchlens.llm.frames import few, stored
 
 SHINGLE = 5
 COUNT_BITS = 18
+RANGES = 256
 PAIRED = 128  # documents with fewer shingles index frequent ones in pairs
 IDS_SENT = 4_000_000  # candidate ids that are broadcast; more of them are joined by a shuffle
 
@@ -128,6 +130,39 @@ def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "doc_id", "size", "lead", "lead_size"])
 
 
+def _sketches(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id, and how many shingles of each hash range its set has, as 16-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, offsets, data in arrays.pieces(batch.column("text")):
+                h, own = shingles(data, offsets)
+                slot = arrays.rows_of(own) * RANGES + (h % np.uint64(RANGES)).astype(np.int64)
+                many = np.bincount(slot, minlength=(len(own) - 1) * RANGES)
+                # Beyond 16 bits a range bounds nothing; `_near` lets such pairs through.
+                rows = np.minimum(many, 0xFFFF).astype(np.uint16).reshape(-1, RANGES)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(own) - 1),
+                                                  pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "sketch"])
+
+    return texts.join(few(ids, IDS_SENT), "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, sketch binary")
+
+
+def _near(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may share enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, RANGES) for k in (2, 3))
+            most = np.minimum(x, y).sum(1, dtype=np.int64)
+            sizes = x.sum(1, dtype=np.int64) + y.sum(1, dtype=np.int64)
+            full = (x == 0xFFFF).any(1) | (y == 0xFFFF).any(1)
+            yield batch.select([0, 1]).filter(pa.array((7 * most >= 3 * sizes) | full))
+
+    return (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a")
+            .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b")
+            .select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint"))
+
+
 def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """doc_id and the whole shingle set of the documents in `ids`."""
 
@@ -142,12 +177,16 @@ def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(few(ids, IDS_SENT), "doc_id", "left_semi").mapInArrow(run, "doc_id bigint, own array<bigint>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share at least 75 of 100 members of their union."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a")
+    near = stored(_near(pairs.distinct(), sketches), "near-pairs")
+    if near.isEmpty():
+        return near
+    sets = stored(_sets(texts, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "shingle-sets")
+    both = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("y")), "b"))
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return stored(both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -175,11 +214,11 @@ def similar_members(docs: DataFrame) -> DataFrame:
     members = stored((_index(known, shared).repartition("key").sortWithinPartitions("key", "doc_id")
                       .mapInArrow(_led, "key bigint, doc_id bigint, size int, lead bigint, lead_size int")), "shared-keys")
     ids = members.select("doc_id").union(members.select("lead")).distinct()
-    sets = stored(_sets(known, ids), "shingle-sets")
+    sketches = stored(_sketches(known, ids), "sketches")
 
     fits = lambda a, b: (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
     stars = members.where(fits("size", "lead_size") & (F.col("lead") != F.col("doc_id")))
-    links = stored(_similar(stars.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct(), sets), "links")
+    links = _similar(stars.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")), sketches, known)
     groups = components(links)
 
     # Keys whose documents are not yet all in one group: each group with each other one.
@@ -191,7 +230,7 @@ def similar_members(docs: DataFrame) -> DataFrame:
     a = open_.select("key", F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("place").alias("p"))
     b = open_.select("key", F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("place").alias("q"))
     rest = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & fits("m", "n"))
-    more = stored(_similar(rest.select("a", "b").distinct(), sets), "links")
+    more = _similar(rest.select("a", "b"), sketches, known)
     return groups if more.isEmpty() else components(links.union(more))
 
 
