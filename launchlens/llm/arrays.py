@@ -1,7 +1,7 @@
 """Whole-column text work in numpy, for use inside Arrow tasks.
 
 A batch of texts is handled as one array of UTF-8 bytes with row offsets, in
-pieces of about a megabyte, so a task's memory follows the longest text and not
+pieces of about half a megabyte, so a task's memory follows the longest text and not
 the batch.  Nulls count as empty texts.  Hashes are 64 bits wide.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 STEP = np.uint64(0x9E3779B97F4A7C15 - 2)  # odd, so it has an inverse modulo 2**64
 UNSTEP = np.uint64(pow(int(STEP), -1, 1 << 64))
 BYTE_CODES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64)

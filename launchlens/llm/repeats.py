@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, functions as F
 from launchlens.llm import arrays
 
 PLACE_BITS = np.uint64(31)
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 class Units(NamedTuple):

@@ -27,7 +27,7 @@ from launchlens.llm.components import components
 from launchlens.llm.frames import few, stored
 
 SHINGLE = 5
-COUNT_BITS = 18
+COUNT_BITS = 20
 RANGES = 256
 PAIRED = 128  # documents with fewer shingles index frequent ones in pairs
 IDS_SENT = 4_000_000  # candidate ids that are broadcast; more of them are joined by a shuffle
