@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
-    parser.add_argument("--show", type=int, default=50, help="rows to print")
+    parser.add_argument("--show", type=int, default=None, help="rows to print (default: all)")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--as-of", default=None, help="refresh instant, ISO-8601 (default: the dashboard's)")
     parser.add_argument("--launch", default=None, help="launch instant, ISO-8601 (default: the dashboard's)")
@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.show, truncate=False)
+        result = result.persist()
+        result.show(result.count() if args.show is None else args.show, truncate=False)
 
 
 if __name__ == "__main__":

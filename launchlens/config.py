@@ -60,7 +60,6 @@ class DashboardConfig:
     steps: tuple[tuple[str, str], ...] = ONBOARDING_STEPS
     lead_form_views: tuple[str, ...] = LEAD_FORM_VIEW_EVENTS
     site_visit_event: str = SITE_VISIT_EVENT
-    campaign_days: int = 45
     late_tolerance_days: int = 7
 
     def __post_init__(self) -> None:

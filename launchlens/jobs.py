@@ -9,6 +9,8 @@ Jobs that land tables write under the session's shared folder (see
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchlens.config import DashboardConfig
@@ -21,6 +23,7 @@ from launchlens.sources.schemas import BUSINESS_TABLES
 from launchlens.sources.tables import Tables
 from launchlens.streaming import ingest
 
+log = logging.getLogger(__name__)
 DEFAULT = DashboardConfig()
 
 
@@ -250,13 +253,16 @@ TREND_SOURCES = ("opens", "web", "quiz_daily", "trend")
 
 
 def _sources(t: Tables, cfg: DashboardConfig, only: tuple[str, ...] | None = None) -> Sources:
-    """Each source computed once, concurrently, with failures recorded rather than raised."""
-    return Sources.isolated(t, cfg, only)[0]
+    """Each source computed once, concurrently; one that cannot be read ends the job."""
+    found, failures = Sources.isolated(t, cfg, only)
+    if failures:
+        raise RuntimeError("; ".join(f"source {name} failed: {why}" for name, why in failures))
+    return found
 
 
 def sanity_gate(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    s = _sources(t, cfg, ("quiz", "funnel"))
+    s = Sources.isolated(t, cfg, ("quiz", "funnel"))[0]
     return refresh.sanity_gate(headline.headline_row(spark, s, cfg), t.dashboard_snapshot)
 
 
@@ -271,10 +277,19 @@ def refresh_owned(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAU
     return _owned(spark, t, _sources(t, cfg, BF_SOURCES + ("emails",)), cfg)
 
 
-def source_fallback(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    """The refreshed blocks when no metric source is reachable: every owned key carried."""
+def source_fallback(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT,
+                    failed: tuple[str, ...] = ("quiz", "quiz_daily", "doctor")) -> DataFrame:
+    """A refresh without the `failed` sources (by default the form service and the health database).
+
+    Their metrics, and those of any other source that cannot be read, keep the
+    last published values; the rest is fresh.
+    """
     t = _t(spark, folder)
-    return _owned(spark, t, Sources(), cfg, with_origin=True)
+    names = [n for n in (*BF_SOURCES, "emails", *TREND_SOURCES) if n not in failed]
+    s, failures = Sources.isolated(t, cfg, names)
+    for name, why in [*((n, "reported as failed") for n in failed), *failures]:
+        log.warning("source %s keeps its published values: %s", name, why)
+    return refresh.mixed_refresh(spark, headline.headline_row(spark, s, cfg), s, t.dashboard_snapshot, cfg)
 
 
 def merge_trend(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -336,7 +351,7 @@ def _event_stream(spark: SparkSession, folder: str, name: str, cfg: DashboardCon
     base = run_folder(spark, name)
     events_table, daily_table = f"{base}/events", f"{base}/daily"
     counts = {daily_table: count} if count is not None else None
-    query = ingest.start_event_stream(spark, folder, "product_events*.parquet", cfg, events_table,
+    query = ingest.start_event_stream(spark, f"{folder}/product_events.parquet*", "*.parquet", cfg, events_table,
                                       f"{base}/checkpoint", counts)
     query.awaitTermination()
     return events_table, daily_table
@@ -345,7 +360,7 @@ def _event_stream(spark: SparkSession, folder: str, name: str, cfg: DashboardCon
 def stream_ingest_events(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Land arriving events continuously; returns the landed table once all input is processed."""
     events_table, _ = _event_stream(spark, folder, "stream_ingest_events", cfg)
-    return spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(events_table).select(
+    return ingest.read_or_empty(spark, events_table, ingest.LANDED_EVENTS_SCHEMA).select(
         "event_id", "user_id", "event", "ts", "received_at", "properties", "day", "landing_source")
 
 
@@ -367,7 +382,7 @@ def stream_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = D
 
 def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     base = run_folder(spark, "stream_eligibility_daily")
-    query = ingest.start_response_stream(spark, folder, "form_responses*.parquet", cfg,
+    query = ingest.start_response_stream(spark, f"{folder}/form_responses.parquet*", "*.parquet", cfg,
                                          f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
     query.awaitTermination()
     return ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long", ["day"]).select(

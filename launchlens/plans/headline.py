@@ -96,7 +96,7 @@ class Sources:
             try:
                 return name, builders[name]().checkpoint(eager=True), None
             except Exception as err:
-                return name, None, f"{type(err).__name__}: {str(err).strip().splitlines()[0][:200]}"
+                return name, None, f"{type(err).__name__}: {str(err).strip()}"
 
         if not names:
             return cls(), []

@@ -169,20 +169,43 @@ def trend_updates(spark: SparkSession, s: Sources, cfg: DashboardConfig) -> Data
     return rows.join(F.broadcast(status.filter("has_rows")), "metric", "left_semi")
 
 
-def merge_trend(spark: SparkSession, s: Sources, snapshot: DataFrame, cfg: DashboardConfig) -> DataFrame:
+def merge_trend(spark: SparkSession, s: Sources, snapshot: DataFrame, cfg: DashboardConfig,
+                with_origin: bool = False) -> DataFrame:
     """The published two-arm trend with new days inserted and fresh arm-'n' values applied."""
-    old = published(snapshot, "TREND").select("day", "arm", "metric", "value")
+    old = published(snapshot, "TREND").select("day", "arm", "metric", "value", F.lit("carried").alias("origin"))
     days = date_spine(spark, cfg.launch_day, cfg.as_of_day)
     new_days = days.join(old.select("day").distinct(), "day", "left_anti")
     blank = new_days.select(
         "day", F.explode(F.array(*[F.lit(a) for a in ARMS])).alias("arm"),
     ).select("day", "arm", F.explode(F.array(*[F.lit(m) for m in TREND_ALL])).alias("metric"),
-             F.lit(0.0).alias("value"))
+             F.lit(0.0).alias("value"), F.lit("fresh").alias("origin"))
     base = old.unionByName(blank).withColumnRenamed("value", "old")
     fresh = trend_updates(spark, s, cfg).select("day", F.lit(NEW_ARM).alias("arm"), "metric",
                                                 F.col("value").alias("fresh"))
     merged = base.join(fresh, ["day", "arm", "metric"], "full")
-    return merged.select("day", "arm", "metric", F.coalesce("fresh", "old").alias("value"))
+    out = merged.select("day", "arm", "metric", F.coalesce("fresh", "old").alias("value"),
+                        F.when(F.col("fresh").isNotNull(), "fresh").otherwise(F.col("origin")).alias("origin"))
+    return out if with_origin else out.drop("origin")
+
+
+def mixed_refresh(spark: SparkSession, row: DataFrame, s: Sources, snapshot: DataFrame, cfg: DashboardConfig) -> DataFrame:
+    """All blocks and the trend when some of `s` failed, each value marked fresh or carried.
+
+    A value held by the sanity gate counts as carried.  The verdict cells of the
+    session block are always there: without a published value they are 0.
+    """
+    gated = sanity_gate(row, snapshot)
+    held = gated.filter(F.col("reason").isNotNull()).select(
+        F.lit("BF").alias("block"), F.col("stage").alias("metric"), F.lit(NEW_ARM).alias("arm"), F.lit(True).alias("held"))
+    blocks = refresh_owned(spark, row, gated, s, snapshot, with_origin=True)
+    cells = spark.createDataFrame([("SESS", m, NEW_ARM) for m in DOCTOR_CELLS], "block string, metric string, arm string")
+    missing = cells.join(blocks, ["block", "metric", "arm"], "left_anti").withColumns(
+        {"value": F.lit(0.0), "origin": F.lit("fresh")})
+    blocks = (blocks.unionByName(missing).join(F.broadcast(held), ["block", "metric", "arm"], "left")
+              .withColumn("origin", F.when(F.col("held"), "carried").otherwise(F.col("origin"))))
+    trend = merge_trend(spark, s, snapshot, cfg, with_origin=True).withColumn("block", F.lit("TREND"))
+    columns = ["block", "metric", "arm", "day", "value", "origin"]
+    return blocks.withColumn("day", F.lit(None).cast("date")).select(columns).unionByName(trend.select(columns))
 
 
 def reconcile_totals(trend_rows: DataFrame, owned: DataFrame, cfg: DashboardConfig,

@@ -163,18 +163,19 @@ def replay_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: float = 0
     """
     spark = t.spark
     n = refresh_count(cfg)
+    refreshes = F.sequence(F.lit(1), F.lit(n)) if n > 0 else F.expr("cast(array() as array<int>)")
     counted = ("lead_form_completed", "eligible", "account_created", "trial_started", "booked_consult",
                "meeting_done", "in_trial", "cancelled_in_trial", "first_prescription", "app_installed") + tuple(
         step for step, _ in cfg.steps)
     grid = spark.createDataFrame([(s,) for s in counted], "stage string").select(
-        "stage", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
+        "stage", F.explode(refreshes).alias("k"))
     arrivals = qualifying_arrivals(t, cfg).filter(F.col("k") <= n).groupBy("stage", "k").agg(
         F.count(F.lit(1)).alias("arrived"))
     running = Window.partitionBy("stage").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = (grid.join(arrivals, ["stage", "k"], "left")
               .select("stage", "k", F.sum(F.coalesce("arrived", F.lit(0))).over(running).cast("long").alias("new_value")))
     opened_grid = spark.createDataFrame([("lead_form_opened",)], "stage string").select(
-        "stage", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
+        "stage", F.explode(refreshes).alias("k"))
     opened = opened_grid.join(opened_by_refresh(t.form_visits, cfg, n), ["stage", "k"], "left").select(
         "stage", "k", F.coalesce("new_value", F.lit(0)).cast("long").alias("new_value"))
     fresh = counts.unionByName(opened)

@@ -17,7 +17,7 @@ def export_blocks(snapshot: DataFrame, folder: str) -> DataFrame:
     """Write each block of the newest version as one JSON document under `folder/block=<name>/`."""
     payloads = block_payloads(snapshot)
     payloads.repartition("block").write.mode("errorifexists").partitionBy("block").text(folder)
-    back = snapshot.sparkSession.read.text(folder)
+    back = snapshot.sparkSession.read.schema("value string, block string").text(folder)
     return back.select("block", F.col("value").alias("payload"))
 
 

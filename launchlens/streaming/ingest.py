@@ -41,7 +41,7 @@ LANDED_RESPONSES_SCHEMA = "token string, form_id string, qualified string, day d
 DailyCount = Callable[[DataFrame], DataFrame]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as err:
@@ -69,7 +69,7 @@ def _append_unseen(batch: DataFrame, table: str, keys: list[str], schema: str, d
     lands in few files even when one day is hot.
     """
     spark = batch.sparkSession
-    landed = _read_or_empty(spark, table, schema)
+    landed = read_or_empty(spark, table, schema)
     seen = landed.filter(F.col("day").isin(days)).select(*keys)
     unseen = batch.join(seen, keys, "left_anti")
     unseen.repartitionByRange(*keys).write.mode("append").partitionBy("day").parquet(table)
@@ -83,7 +83,7 @@ def _refresh_days(landed: DataFrame, days: list, count: DailyCount, table: str,
 
 def latest_counts(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """The current daily counts: per day, the rows written by the newest batch that touched it."""
-    log = spark.read.schema(f"{schema}, batch_id long").parquet(table)
+    log = read_or_empty(spark, table, f"{schema}, batch_id long")
     newest = log.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
     current = log.join(newest, ["day", "batch_id"], "left_semi").drop("batch_id")
     return current.dropDuplicates(keys)
