@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from launchlens.llm import arrays
-from launchlens.llm.frames import annotate
+from launchlens.llm.frames import annotate, stored
 
 BUCKET_BITS = 20
 SYMBOLS = np.zeros(256, bool)
@@ -78,14 +78,15 @@ def log_ratios(counts: DataFrame, prior: float = 10.0, sure: float = 5.0, least:
     weights are zero.
     """
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    rows = counts.toPandas()
-    raw, target = rows["raw"].to_numpy(float), rows["target"].to_numpy(float)
-    if not len(rows) or not target.sum():
+    counts = stored(counts, "ngram-counts")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    if not target:
         return weights
-    expected = raw * target.sum() / raw.sum()
-    known = np.abs(target - expected) > sure * np.sqrt(expected + 1)
-    ratios = np.log((target + prior) / (expected + prior))
-    weights[rows["bucket"].to_numpy()] = np.where(known & (np.abs(ratios) >= least), ratios, 0)
+    expected = F.col("raw") * (target / raw)
+    ratio = F.log((F.col("target") + prior) / (expected + prior))
+    known = (F.abs(F.col("target") - expected) > sure * F.sqrt(expected + 1)) & (F.abs(ratio) >= least)
+    rows = counts.where(known).select("bucket", ratio.alias("ratio")).toArrow()
+    weights[rows["bucket"].to_numpy()] = rows["ratio"].to_numpy()
     return weights
 
 

@@ -69,9 +69,9 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
         full = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(counts[full])], ["slot", "many"])
 
-    rows = texts.select("text").mapInArrow(run, "slot int, many bigint").groupBy("slot").agg(F.sum("many").alias("many")).toPandas()
+    rows = texts.select("text").mapInArrow(run, "slot int, many bigint").groupBy("slot").agg(F.sum("many").alias("many")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[rows["slot"].to_numpy(int)] = rows["many"].to_numpy(int)
+    counts[rows["slot"].to_numpy()] = rows["many"].to_numpy()
     return counts
 
 
