@@ -8,9 +8,10 @@ many, frequent shingles are indexed singly too.  A candidate pair first compares
 how many shingles both have in each of 256 hash ranges, which bounds what they can
 share; pairs that pass are checked against the whole sets.
 
-A group of copies is never expanded into all its pairs.  Documents with a common
-key are first checked against one of them; only those that are still in different
-groups afterwards are checked against each other.
+A group of copies is never expanded into all its pairs.  The least document of each
+key leads it.  A document is first checked against the leader of most of its keys,
+then against leaders that are still in other groups; only documents of a key that
+are in different groups even then are checked against each other.
 """
 
 from __future__ import annotations
@@ -179,7 +180,7 @@ def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets share at least 75 of 100 members of their union."""
-    near = stored(_near(pairs.distinct(), sketches), "near-pairs")
+    near = stored(_near(pairs.select("a", "b").distinct(), sketches), "near-pairs")
     if near.isEmpty():
         return near
     sets = stored(_sets(texts, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "shingle-sets")
@@ -189,6 +190,14 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFra
     return stored(both.where(100 * common >= 75 * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are not in one group yet."""
+    known = few(groups, IDS_SENT)
+    placed = (pairs.join(known.select(F.col("node").alias("a"), F.col("component").alias("p")), "a", "left")
+              .join(known.select(F.col("node").alias("b"), F.col("component").alias("q")), "b", "left"))
+    return placed.where(F.coalesce("p", "a") != F.coalesce("q", "b")).select("a", "b")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
 
@@ -217,9 +226,15 @@ def similar_members(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(known, ids), "sketches")
 
     fits = lambda a, b: (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
-    stars = members.where(fits("size", "lead_size") & (F.col("lead") != F.col("doc_id")))
-    links = _similar(stars.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")), sketches, known)
+    stars = stored(members.where(fits("size", "lead_size") & (F.col("lead") != F.col("doc_id")))
+                   .groupBy(F.col("lead").alias("a"), F.col("doc_id").alias("b")).agg(F.count(F.lit(1)).alias("shared")), "stars")
+    # Each document first meets only the one that leads most of its keys, which settles large groups of near copies.
+    links = _similar(stars.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")), sketches, known)
     groups = components(links)
+    more = _similar(_apart(stars, groups), sketches, known)
+    if not more.isEmpty():
+        links = links.union(more)
+        groups = components(links)
 
     # Keys whose documents are not yet all in one group: each group with each other one.
     everyone = members.select("key", "doc_id", "size").union(members.select("key", "lead", "lead_size").distinct())
