@@ -4,8 +4,9 @@ Shingles are ordered by how many documents have them, rarest first.  Two similar
 sets must share a shingle near the front of that order (their prefixes), so only
 prefixes are indexed: a rare shingle by itself, and frequent ones in pairs, for
 which prefixes are one shingle longer.  In long documents, where pairs would be
-many, frequent shingles are indexed singly too.  A candidate pair first compares
-how many shingles both have in each of 256 hash ranges, which bounds what they can
+many, frequent shingles are indexed singly too.  A key's place in that order bounds
+what two sets can share from there on, and a similar pair has a key, its first common
+one, that leaves enough; other keys make no candidates.  A pair then compares how many shingles both have in each of 256 hash ranges, which bounds what they can
 share; pairs that pass are checked against the whole sets.
 
 A group of copies is never expanded into all its pairs.  Documents with a common
@@ -75,8 +76,8 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def keys(h: np.ndarray, own: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray]:
-    """The index keys of each row, and the row of each key."""
+def keys(h: np.ndarray, own: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index keys of each row, the row of each key, and how many shingles it can share if the key is the first."""
     size, row = np.diff(own), arrays.rows_of(own)
     many = counts[(h >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
     order = np.lexsort([h, many, row])
@@ -84,15 +85,16 @@ def keys(h: np.ndarray, own: np.ndarray, counts: np.ndarray, frequent: float) ->
     place = np.arange(len(h)) - own[row]
     prefix = size - -(-3 * size // 4) + 1  # similar sets share a shingle here
     alone = (place < prefix[row]) & (~often | (size[row] * 4 >= PAIRED * 3))
-    out, rows = [h[alone]], [row[alone]]
+    out, rows, rest = [h[alone]], [row[alone]], [(size[row] - place)[alone]]
     paired = np.flatnonzero((place <= prefix[row]) & often & (size[row] < PAIRED))  # and two of them here
     for gap in range(1, PAIRED):
         a, b = paired[:-gap], paired[gap:]
         same = row[a] == row[b] if len(a) else np.zeros(0, bool)
         if not same.any():
             break
-        out.append(arrays.mix(h[a[same]] * arrays.STEP + h[b[same]])), rows.append(row[a[same]])
-    return np.concatenate(out), np.concatenate(rows)
+        a, b = a[same], b[same]
+        out.append(arrays.mix(h[a] * arrays.STEP + h[b])), rows.append(row[a]), rest.append(size[row[b]] - place[b] + 1)
+    return np.concatenate(out), np.concatenate(rows), np.concatenate(rest)
 
 
 def _index(texts: DataFrame, shared: Broadcast) -> DataFrame:
@@ -103,11 +105,12 @@ def _index(texts: DataFrame, shared: Broadcast) -> DataFrame:
             ids = batch.column("doc_id").to_numpy()
             for first, offsets, data in arrays.pieces(batch.column("text")):
                 h, own = shingles(data, offsets)
-                key, row = keys(h, own, counts, frequent)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids[first + row]),
-                                                  pa.array(np.diff(own)[row].astype(np.int32))], ["key", "doc_id", "size"])
+                key, row, rest = keys(h, own, counts, frequent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), pa.array(ids[first + row]), pa.array(np.diff(own)[row].astype(np.int32)),
+                     pa.array(rest.astype(np.int32))], ["key", "doc_id", "size", "rest"])
 
-    return texts.mapInArrow(run, "key bigint, doc_id bigint, size int")
+    return texts.mapInArrow(run, "key bigint, doc_id bigint, size int, rest int")
 
 
 def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,18 +119,20 @@ def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, doc, size = (batch.column(k).to_numpy() for k in range(3))
+        key, *own = (c.to_numpy() for c in batch.columns)
         heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         lengths = np.diff(np.append(heads, len(key)))
-        lead, lead_size = doc[heads].copy(), size[heads].copy()
+        lead = [c[heads] for c in own]
         later = np.ones(len(key), bool)
         later[heads] = False
         if last is not None and last[0] == key[0]:
-            lead[0], lead_size[0], later[0] = last[1], last[2], True
-        last = key[-1], lead[-1], lead_size[-1]
-        lead, lead_size = np.repeat(lead, lengths), np.repeat(lead_size, lengths)
-        yield pa.RecordBatch.from_arrays([pa.array(x[later]) for x in (key, doc, size, lead, lead_size)],
-                                         ["key", "doc_id", "size", "lead", "lead_size"])
+            later[0] = True
+            for c, value in zip(lead, last[1]):
+                c[0] = value
+        last = key[-1], [c[-1] for c in lead]
+        columns = [key, *own, *(np.repeat(c, lengths) for c in lead)]
+        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in columns],
+                                         ["key", "doc_id", "size", "rest", "lead", "lead_size", "lead_rest"])
 
 
 def _sketches(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -212,24 +217,28 @@ def similar_members(docs: DataFrame) -> DataFrame:
     known = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(known))
     members = stored((_index(known, shared).repartition("key").sortWithinPartitions("key", "doc_id")
-                      .mapInArrow(_led, "key bigint, doc_id bigint, size int, lead bigint, lead_size int")), "shared-keys")
+                      .mapInArrow(_led, "key bigint, doc_id bigint, size int, rest int, lead bigint, lead_size int, lead_rest int")),
+                     "shared-keys")
     ids = members.select("doc_id").union(members.select("lead")).distinct()
     sketches = stored(_sketches(known, ids), "sketches")
 
-    fits = lambda a, b: (4 * F.col(a) >= 3 * F.col(b)) & (4 * F.col(b) >= 3 * F.col(a))
-    stars = members.where(fits("size", "lead_size") & (F.col("lead") != F.col("doc_id")))
+    enough = lambda shared, m, n: 7 * shared >= 3 * (F.col(m) + F.col(n))  # 75 % of the union of sets of m and n
+    stars = members.where(enough(F.least("rest", "lead_rest"), "size", "lead_size") & (F.col("lead") != F.col("doc_id")))
     links = _similar(stars.select(F.col("lead").alias("a"), F.col("doc_id").alias("b")), sketches, known)
     groups = components(links)
 
     # Keys whose documents are not yet all in one group: each group with each other one.
-    everyone = members.select("key", "doc_id", "size").union(members.select("key", "lead", "lead_size").distinct())
+    everyone = members.select("key", "doc_id", "size", "rest").union(
+        members.select("key", "lead", "lead_size", "lead_rest").distinct())
     placed = everyone.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("place"))
-    split = placed.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
-    open_ = stored(placed.join(split.select("key"), "key", "left_semi"), "open-keys")
-    a = open_.select("key", F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("place").alias("p"))
-    b = open_.select("key", F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("place").alias("q"))
-    rest = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & fits("m", "n"))
+        "key", "doc_id", "size", "rest", F.coalesce("component", "doc_id").alias("place"))
+    split = placed.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high"),
+                                      F.min("size").alias("least")).where("low < high")
+    open_ = stored(placed.join(split, "key").where(enough(F.col("rest"), "size", "least"))
+                   .select("key", "doc_id", "size", "rest", "place"), "open-keys")
+    a = open_.select("key", F.col("doc_id").alias("a"), F.col("size").alias("m"), F.col("rest").alias("x"), F.col("place").alias("p"))
+    b = open_.select("key", F.col("doc_id").alias("b"), F.col("size").alias("n"), F.col("rest").alias("y"), F.col("place").alias("q"))
+    rest = a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("p") != F.col("q")) & enough(F.least("x", "y"), "m", "n"))
     more = _similar(rest.select("a", "b"), sketches, known)
     return groups if more.isEmpty() else components(links.union(more))
 
