@@ -84,7 +84,7 @@ def keys(h: np.ndarray, own: np.ndarray, counts: np.ndarray, frequent: float) ->
     h, often = h[order], many[order] > frequent
     place = np.arange(len(h)) - own[row]
     prefix = size - -(-3 * size // 4) + 1  # similar sets share a shingle here
-    alone = (place < prefix[row]) & (~often | (size[row] * 4 >= PAIRED * 3))
+    alone = (place < prefix[row]) & (~often | (size[row] * 4 >= PAIRED * 3) | (size[row] == 1))
     out, rows, rest = [h[alone]], [row[alone]], [(size[row] - place)[alone]]
     paired = np.flatnonzero((place <= prefix[row]) & often & (size[row] < PAIRED))  # and two of them here
     for gap in range(1, PAIRED):

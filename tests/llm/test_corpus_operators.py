@@ -61,9 +61,9 @@ def test_repeated_bytes_against_brute_force(docs):
     assert [got[i] for i in range(len(expected))] == [bytes(x) for x in expected]
 
 
-def test_similar_groups_against_brute_force(docs):
+def assert_similar_groups(docs, texts):
     sets = []
-    for _, t, _ in invented_texts():
+    for t in texts:
         w = WORD.findall(t or "")
         sets.append({tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()))
     group = list(range(len(sets)))
@@ -77,6 +77,24 @@ def test_similar_groups_against_brute_force(docs):
     assert any(g != i for i, g in enumerate(group))
 
 
+def test_similar_groups_against_brute_force(docs):
+    assert_similar_groups(docs, [t for _, t, _ in invented_texts()])
+
+
+def test_many_near_copies_at_the_edge_of_similarity(spark):
+    rng, texts = random.Random(7), []
+    for size, copies in ((150, 150), (60, 150), (9, 70)):
+        root = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        for _ in range(copies):  # some copies are similar to the first text, some only to other copies, some to none
+            own = list(root)
+            for k in rng.sample(range(size), rng.randrange(0, size // 20 + 2)):
+                own[k] = f"w{rng.randrange(10**6)}"
+            texts.append(" ".join(own))
+    texts += ["short text"] * 80 + ["one"] * 70
+    rng.shuffle(texts)
+    assert_similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 100 + k) for k in range(1, 40)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
