@@ -29,14 +29,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--as-of", default=None, help="refresh instant, ISO-8601 (default: the dashboard's)")
     parser.add_argument("--launch", default=None, help="launch instant, ISO-8601 (default: the dashboard's)")
+    parser.add_argument("--store", default=None, help="lasting folder of published versions (daily_refresh only)")
     args = parser.parse_args(argv)
+    if args.store and args.job != "daily_refresh":
+        parser.error("--store goes with daily_refresh")
     cfg = jobs.DEFAULT
     if args.as_of:
         cfg = cfg.at(args.as_of)
     if args.launch:
         cfg = replace(cfg, launch=args.launch)
     spark = local_session(cores=args.master[6:-1] if args.master else "*")
-    result = getattr(jobs, args.job)(spark, args.folder, cfg)
+    more = {"store": args.store} if args.store else {}
+    result = getattr(jobs, args.job)(spark, args.folder, cfg, **more)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, published, refresh, replay, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, published, refresh, replay, trend
 from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.session import run_folder
@@ -188,6 +189,21 @@ def eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = D
     return forms.eligibility_daily(_t(spark, folder).form_responses, cfg)
 
 
+# Marketing ------------------------------------------------------------------
+
+def channel_attribution(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Accounts and their stages per marketing source that last touched them before sign-up."""
+    t = _t(spark, folder)
+    members = funnel.funnel_members(t.users, t.subscriptions, t.meetings, t.prescriptions, None, cfg)
+    return marketing.channel_attribution(members, t.product_events, cfg)
+
+
+def baseline_comparison(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """The new flow's stages against the old flow's, with equal time since sign-up."""
+    t = _t(spark, folder)
+    return marketing.baseline_comparison(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
+
+
 # Campaigns ------------------------------------------------------------------
 
 def campaign_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -230,11 +246,18 @@ def _headline(spark: SparkSession, folder: str, only: tuple[str, ...], cfg: Dash
 
 
 def conversion_rates(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    return headline.conversion_rates(_headline(spark, folder, ("quiz", "funnel"), cfg)[1])
+    t = _t(spark, folder)
+    s = Sources.lazy(t, cfg, ("quiz",))
+    s.funnel = funnel.grouped_stage_counts(cohort_accounts(t.users, cfg), t.subscriptions, t.meetings, None,
+                                           t.device_tokens, cfg, stages=("trial", "booked", "installed"))
+    return headline.conversion_rates(headline.headline_row(spark, s, cfg))
 
 
 def step_completion(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    return headline.step_completion(_headline(spark, folder, ("quiz", "steps", "funnel"), cfg)[1])
+    t = _t(spark, folder)
+    s = Sources.lazy(t, cfg, ("quiz", "steps"))
+    s.funnel = cohort_accounts(t.users, cfg).agg(F.count(F.lit(1)).alias("accounts"))
+    return headline.step_completion(headline.headline_row(spark, s, cfg))
 
 
 def full_funnel(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -262,7 +285,9 @@ def _sources(t: Tables, cfg: DashboardConfig, only: tuple[str, ...] | None = Non
 
 def sanity_gate(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     t = _t(spark, folder)
-    s = Sources.isolated(t, cfg, ("quiz", "funnel"))[0]
+    s = Sources.lazy(t, cfg, ("quiz",))
+    s.funnel = funnel.grouped_stage_counts(cohort_accounts(t.users, cfg), t.subscriptions, t.meetings, None, None,
+                                           cfg, stages=("trial", "booked", "meeting_done"))
     return refresh.sanity_gate(headline.headline_row(spark, s, cfg), t.dashboard_snapshot)
 
 
@@ -314,9 +339,13 @@ def write_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFA
     return result.written
 
 
-def daily_refresh(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    """The daily job end to end; returns a one-row summary of what was published."""
-    return daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "daily_refresh")).summary
+def daily_refresh(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    """The daily job end to end; returns a one-row summary of what was published.
+
+    With `store`, a folder that lasts, each run continues from the version that the
+    last one published there; without it, from the `dashboard_snapshot` table.
+    """
+    return daily.run_refresh(spark, _t(spark, folder), cfg, store or run_folder(spark, "daily_refresh")).summary
 
 
 def export_blocks(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:

@@ -33,15 +33,17 @@ def _fact_rows(df: DataFrame, user_col: str, **flags) -> DataFrame:
     return df.select(*cols)
 
 
-def stage_flags_by_user(subscriptions: DataFrame, prescriptions: DataFrame,
-                        device_tokens: DataFrame) -> DataFrame:
-    """Per user id: trial, in_trial, cancelled, prescribed, installed."""
+def stage_flags_by_user(subscriptions: DataFrame, prescriptions: DataFrame | None,
+                        device_tokens: DataFrame | None) -> DataFrame:
+    """Per user id: trial, in_trial, cancelled, prescribed, installed (false for a table not given)."""
     trials = subscriptions.filter(F.col("trial_end_at").isNotNull())
     rows = _fact_rows(trials, "user_id", trial=F.lit(True),
                       in_trial=F.col("active"), cancelled=~F.col("active"))
-    rows = rows.unionByName(_fact_rows(
-        prescriptions.filter(F.col("issued_at").isNotNull()), "patient_id", prescribed=F.lit(True)))
-    rows = rows.unionByName(_fact_rows(device_tokens, "user_id", installed=F.lit(True)))
+    if prescriptions is not None:
+        rows = rows.unionByName(_fact_rows(
+            prescriptions.filter(F.col("issued_at").isNotNull()), "patient_id", prescribed=F.lit(True)))
+    if device_tokens is not None:
+        rows = rows.unionByName(_fact_rows(device_tokens, "user_id", installed=F.lit(True)))
     return rows.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         *[F.bool_or(s).alias(s) for s in ID_STAGES])
 
@@ -54,7 +56,7 @@ def stage_flags_by_email(meetings: DataFrame, cfg: DashboardConfig) -> DataFrame
 
 
 def funnel_members(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
-                   prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig,
+                   prescriptions: DataFrame, device_tokens: DataFrame | None, cfg: DashboardConfig,
                    by_flow: bool = False) -> DataFrame:
     """One row per flow account with a boolean per funnel stage."""
     accounts = cohort_accounts(users, cfg, by_flow)
@@ -67,14 +69,15 @@ def funnel_members(users: DataFrame, subscriptions: DataFrame, meetings: DataFra
 
 
 def grouped_stage_counts(accounts: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
-                         prescriptions: DataFrame, device_tokens: DataFrame, cfg: DashboardConfig,
+                         prescriptions: DataFrame | None, device_tokens: DataFrame | None, cfg: DashboardConfig,
                          by: Sequence[str] = (), stages: Sequence[str] = STAGES) -> DataFrame:
     """Stage counts per group without joining consult flags to individual accounts.
 
     Accounts meet their id-keyed flags one to one, are reduced to one row per
     (group, email), and only then meet the per-email consult flags, again one to
     one.  An email shared by a third of all accounts therefore never fans out a
-    join; it is one row by the time consults are attached.
+    join; it is one row by the time consults are attached.  Tables that none of
+    `stages` needs may be None.
     """
     by = list(by)
     by_user = stage_flags_by_user(subscriptions, prescriptions, device_tokens)

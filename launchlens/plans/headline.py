@@ -140,7 +140,7 @@ def headline_row(spark: SparkSession, s: Sources, cfg: DashboardConfig) -> DataF
         names = [step for step, _ in cfg.steps]
         parts.append(s.steps.groupBy().pivot("step", names).agg(F.first("users_summed")))
     if s.funnel is not None:
-        parts.append(s.funnel.select(*FUNNEL_COLUMNS))
+        parts.append(s.funnel.select(*[c for c in FUNNEL_COLUMNS if c in s.funnel.columns]))
     return side_by_side(parts, HEADLINE_COLUMNS)
 
 
