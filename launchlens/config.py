@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field, replace
+from zoneinfo import ZoneInfo
 
 UTC = dt.timezone.utc
 
@@ -49,6 +50,8 @@ class DashboardConfig:
     user_type:    account type of the people measured.
     test_domain:  email suffix of internal test accounts, compared lower-cased.
     form_id:      the lead form whose responses decide eligibility.
+    zone:         time zone whose calendar names the refresh day, on which all ranges end;
+                  events and sign-ups are always counted by UTC days.
     """
 
     launch: dt.datetime = field(default_factory=lambda: _utc("2026-07-20T00:00:00Z"))
@@ -61,6 +64,7 @@ class DashboardConfig:
     lead_form_views: tuple[str, ...] = LEAD_FORM_VIEW_EVENTS
     site_visit_event: str = SITE_VISIT_EVENT
     late_tolerance_days: int = 7
+    zone: str = "UTC"
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "launch", _utc(self.launch))
@@ -72,7 +76,13 @@ class DashboardConfig:
 
     @property
     def as_of_day(self) -> dt.date:
-        return self.as_of.date()
+        return self.as_of.astimezone(ZoneInfo(self.zone)).date()
+
+    @property
+    def stamp(self) -> str:
+        """The refresh instant as readers see it, like '1 Nov 2026 · 01:00 CET'."""
+        local = self.as_of.astimezone(ZoneInfo(self.zone))
+        return f"{local.day} {local:%b %Y · %H:%M %Z}"
 
     def at(self, as_of: dt.datetime | dt.date | str) -> "DashboardConfig":
         """The same refresh run at another instant."""

@@ -9,13 +9,15 @@ Jobs that land tables write under the session's shared folder (see
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, published, refresh, replay, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, people, published, refresh, replay, trend
 from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.session import run_folder
@@ -204,6 +206,20 @@ def baseline_comparison(spark: SparkSession, folder: str, cfg: DashboardConfig =
     return marketing.baseline_comparison(t.users, t.subscriptions, t.meetings, t.prescriptions, t.device_tokens, cfg)
 
 
+# People ---------------------------------------------------------------------
+
+def ordered_funnel(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Users who take the steps of the flow in order, from lead form to attended consult."""
+    t = _t(spark, folder)
+    return people.ordered_funnel(t.users, t.subscriptions, t.meetings, t.product_events, cfg)
+
+
+def linked_accounts(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Accounts of one person, found by shared emails and devices, with the person's free trials."""
+    t = _t(spark, folder)
+    return people.linked_accounts(t.users, t.subscriptions, t.device_tokens)
+
+
 # Campaigns ------------------------------------------------------------------
 
 def campaign_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -348,6 +364,13 @@ def daily_refresh(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAU
     return daily.run_refresh(spark, _t(spark, folder), cfg, store or run_folder(spark, "daily_refresh")).summary
 
 
+def publish_on_change(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    """Three refreshes on one store: at `as_of`, the same again, and late on that day, by Madrid's calendar."""
+    first = replace(cfg, zone="Europe/Madrid")
+    runs = [first, first, first.at(first.as_of + dt.timedelta(hours=23, minutes=30))]
+    return daily.publish_changes(spark, _t(spark, folder), runs, store or run_folder(spark, "publish_on_change"))
+
+
 def export_blocks(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Write one JSON document per block of the newest version; return them, read back."""
     target = run_folder(spark, "export_blocks")

@@ -2,8 +2,9 @@
 
 Sources are materialised one by one so that a broken source is recorded and
 skipped rather than failing the run; its keys keep their last published values.
-The new version is committed to a `SnapshotStore` that continues the given
-history, and the run reports whether anything but the stamp changed.
+`run_refresh` commits every run to a `SnapshotStore` that continues the given
+history, and reports whether anything but the stamp changed; `publish_changes`
+commits only runs that changed something.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from launchlens.config import DashboardConfig
 from launchlens.plans import headline, published, refresh
 from launchlens.plans.headline import Sources
 from launchlens.session import ensure_checkpoint_dir
-from launchlens.sources.snapshots import SnapshotStore
+from launchlens.sources.snapshots import SnapshotStore, newest_id, newest_version
 from launchlens.sources.tables import Tables
 
 
@@ -38,24 +39,9 @@ def run_refresh(spark: SparkSession, tables: Tables, cfg: DashboardConfig, store
     `history` is the published history the store continues (by default the
     input `dashboard_snapshot` table); earlier versions are never rewritten.
     """
-    ensure_checkpoint_dir(spark)
-    if history is None:
-        history = tables.dashboard_snapshot
-    store = SnapshotStore(spark, store_path, history)
-    if isolate:
-        sources, failures = Sources.isolated(tables, cfg)
-    else:
-        sources, failures = Sources.lazy(tables, cfg), []
-    snapshot = store.published()
-    row = headline.headline_row(spark, sources, cfg).checkpoint(eager=True)
-    gated = refresh.sanity_gate(row, snapshot).checkpoint(eager=True)
-    owned = refresh.refresh_owned(spark, row, gated, sources, snapshot)
-    merged = refresh.merge_trend(spark, sources, snapshot, cfg)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        owned, merged = pool.map(lambda df: df.checkpoint(eager=True), [owned, merged])
-    reconciled = refresh.reconcile_totals(merged, owned, cfg)
-    report = refresh.refresh_report(spark, failures, gated, reconciled).checkpoint(eager=True)
-    version = store.publish(refresh.snapshot_rows(owned, merged), cfg.as_of)
+    store = SnapshotStore(spark, store_path, tables.dashboard_snapshot if history is None else history)
+    rows, report, failures = _refreshed(spark, tables, cfg, store.published(), isolate)
+    version = store.publish(rows, cfg.as_of)
     written = store.version(version)
     changes = published.detect_changes(store.published())
     findings = report.agg(F.count(F.lit(1)).alias("findings"))
@@ -70,3 +56,40 @@ def run_refresh(spark: SparkSession, tables: Tables, cfg: DashboardConfig, store
                        "rows", "changed", "added", "removed", "findings",
                        F.lit(len(failures)).cast("long").alias("failed_sources")))
     return RefreshResult(version, written, report, changes, summary)
+
+
+def _refreshed(spark: SparkSession, tables: Tables, cfg: DashboardConfig, snapshot: DataFrame,
+               isolate: bool = True) -> tuple[DataFrame, DataFrame, list[tuple[str, str]]]:
+    """The rows of the version that follows `snapshot`, the findings, and the sources that failed."""
+    ensure_checkpoint_dir(spark)
+    if isolate:
+        sources, failures = Sources.isolated(tables, cfg)
+    else:
+        sources, failures = Sources.lazy(tables, cfg), []
+    row = headline.headline_row(spark, sources, cfg).checkpoint(eager=True)
+    gated = refresh.sanity_gate(row, snapshot).checkpoint(eager=True)
+    owned = refresh.refresh_owned(spark, row, gated, sources, snapshot)
+    merged = refresh.merge_trend(spark, sources, snapshot, cfg)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        owned, merged = pool.map(lambda df: df.checkpoint(eager=True), [owned, merged])
+    reconciled = refresh.reconcile_totals(merged, owned, cfg)
+    report = refresh.refresh_report(spark, failures, gated, reconciled).checkpoint(eager=True)
+    return refresh.snapshot_rows(owned, merged), report, failures
+
+
+def publish_changes(spark: SparkSession, tables: Tables, runs: list[DashboardConfig], store_path: str) -> DataFrame:
+    """Refresh once per entry of `runs`, each from the store's newest version; only changed data adds a version.
+
+    Returns a row per run: the refresh day and stamp in the dashboard's time zone,
+    the store's newest version afterwards, and the rows added and removed.
+    """
+    store = SnapshotStore(spark, store_path, tables.dashboard_snapshot)
+    out = []
+    for number, cfg in enumerate(runs, 1):
+        snapshot = store.published()
+        rows = _refreshed(spark, tables, cfg, snapshot)[0].checkpoint()
+        found = published.compare_versions(rows, newest_version(snapshot)).first()
+        version = store.publish(rows, cfg.as_of) if found.changed else newest_id(snapshot).first()[0]
+        out.append((number, cfg.as_of_day, version, found.changed, found.added, found.removed, cfg.stamp))
+    return spark.createDataFrame(out, "run int, refresh_day date, snapshot_id bigint, changed boolean, added bigint, "
+                                      "removed bigint, stamp string")

@@ -54,7 +54,12 @@ def _rows(version: DataFrame) -> DataFrame:
 
 def detect_changes(snapshot: DataFrame) -> DataFrame:
     """One row: rows added and removed between the two newest versions (multisets), and whether any."""
-    new, old = _rows(newest_version(snapshot)), _rows(previous_version(snapshot))
+    return compare_versions(newest_version(snapshot), previous_version(snapshot))
+
+
+def compare_versions(newer: DataFrame, older: DataFrame) -> DataFrame:
+    """One row: rows of `newer` that `older` lacks, the reverse, and whether there are any."""
+    new, old = _rows(newer), _rows(older)
     added = new.exceptAll(old).agg(F.count(F.lit(1)).alias("added"))
     removed = old.exceptAll(new).agg(F.count(F.lit(1)).alias("removed"))
     both = stack_and_sum([added, removed], [], ["added", "removed"])
