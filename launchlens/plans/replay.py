@@ -11,15 +11,13 @@ instant is before R_k, so one pass computes every entity's qualifying instant,
 turns it into the first refresh index that sees it, and a running sum over the
 refresh index (a window over at most N rows per stage) gives all N values at
 once.  The sanity gate is then a recurrence, each refresh gated against the
-previous refresh's output; it runs as a small per-stage fold in
-`applyInPandas`, one group per stage, each group holding N rows.
+previous refresh's output; it runs as a fold over each stage's N values.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ from launchlens.functions.columns import MICROS_PER_DAY, email_key, ts_lit
 from launchlens.plans.forms import counted_since, flatten_responses
 from launchlens.operators.segmentation import property_equals, select_events
 from launchlens.plans.population import cohort_accounts
+from launchlens.plans.refresh import gate
 
 GATED = ("lead_form_opened", "lead_form_completed", "eligible", "account_created",
          "trial_started", "booked_consult", "meeting_done")
@@ -130,25 +129,23 @@ def opened_by_refresh(form_visits: DataFrame, cfg: DashboardConfig, n: int) -> D
         F.lit("lead_form_opened").alias("stage"), "k", "new_value")
 
 
-def _gate_fold(floor: float, max_drop: float, gated: tuple[str, ...] = GATED):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("k").reset_index(drop=True)
-        guard = pdf["stage"].iloc[0] in gated if len(pdf) else False
-        prev, olds, values, reasons = None, [], [], []
-        for new in pdf["new_value"]:
-            new = None if pd.isna(new) else int(new)
-            value, reason = new, None
-            if guard and prev is not None and new is not None:
-                if new < floor <= prev:
-                    value, reason = prev, "floor"
-                elif prev > 0 and new < prev * (1 - max_drop):
-                    value, reason = prev, "drop"
-            olds.append(prev)
-            values.append(None if value is None else float(value))
-            reasons.append(reason)
-            prev = values[-1]
-        return pdf.assign(old_value=olds, value=values, reason=reasons)
-    return fold
+def gate_in_turn(fresh: DataFrame, floor: float = 1, max_drop: float = 0.5, gated: tuple[str, ...] = GATED) -> DataFrame:
+    """(stage, k, new_value) with old_value, value and reason: each refresh gated against the output of the one before.
+
+    Stages outside `gated` pass through.  A stage has one row per refresh.
+    """
+    turns = fresh.groupBy("stage").agg(F.array_sort(F.collect_list(F.struct("k", "new_value"))).alias("turns"))
+
+    def publish(done: Column, turn: Column) -> Column:
+        new, old = turn["new_value"], F.try_element_at(done, F.lit(-1))["value"]
+        value, reason = gate(new, old, floor, max_drop)
+        guarded = F.col("stage").isin(*gated)
+        return F.concat(done, F.array(F.struct(
+            turn["k"].alias("k"), new.alias("new_value"), old.alias("old_value"),
+            F.when(guarded, value).otherwise(new.cast("double")).alias("value"), F.when(guarded, reason).alias("reason"))))
+
+    none = F.expr("cast(array() as array<struct<k:int,new_value:bigint,old_value:double,value:double,reason:string>>)")
+    return turns.select("stage", F.inline(F.aggregate("turns", none, publish)))
 
 
 def replay_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: float = 0.5) -> DataFrame:
@@ -179,9 +176,7 @@ def replay_funnel(t, cfg: DashboardConfig, floor: float = 1, max_drop: float = 0
     opened = opened_grid.join(opened_by_refresh(t.form_visits, cfg, n), ["stage", "k"], "left").select(
         "stage", "k", F.coalesce("new_value", F.lit(0)).cast("long").alias("new_value"))
     fresh = counts.unionByName(opened)
-    folded = fresh.groupBy("stage").applyInPandas(
-        _gate_fold(floor, max_drop),
-        "stage string, k int, new_value long, old_value double, value double, reason string")
+    folded = gate_in_turn(fresh, floor, max_drop)
 
     def pick(stage: str, col: str) -> Column:
         return F.max(F.when(F.col("stage") == stage, F.col(col)))

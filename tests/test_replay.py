@@ -3,21 +3,20 @@ and the gate chains day to day."""
 
 from __future__ import annotations
 
-import pandas as pd
-
 from launchlens import jobs
-from launchlens.plans.replay import _gate_fold
+from launchlens.plans.replay import gate_in_turn
 
 
-def test_gate_fold_chains_held_values():
-    fold = _gate_fold(1, 0.5)
-    pdf = pd.DataFrame({"stage": ["account_created"] * 5, "k": [1, 2, 3, 4, 5], "new_value": [10, 0, 4, 6, 12]})
-    out = fold(pdf)
-    passed = fold(pdf.assign(stage="in_trial"))
-    assert passed["value"].tolist() == [10.0, 0.0, 4.0, 6.0, 12.0] and passed["reason"].isna().all()
-    assert out["value"].tolist() == [10.0, 10.0, 10.0, 6.0, 12.0]
-    assert out["reason"].tolist() == [None, "floor", "drop", None, None]
-    assert out["old_value"].tolist()[1:] == [10.0, 10.0, 10.0, 6.0]
+def test_gate_chains_held_values(spark):
+    counts = [10, 0, 4, 6, 12]
+    fresh = spark.createDataFrame([(stage, k, n) for stage in ("account_created", "in_trial") for k, n in enumerate(counts, 1)][::-1],
+                                  "stage string, k int, new_value bigint")
+    rows = gate_in_turn(fresh).orderBy("k").collect()
+    out, passed = ([r for r in rows if r.stage == s] for s in ("account_created", "in_trial"))
+    assert [r.value for r in passed] == counts and not any(r.reason for r in passed)
+    assert [r.value for r in out] == [10, 10, 10, 6, 12]
+    assert [r.reason for r in out] == [None, "floor", "drop", None, None]
+    assert [r.old_value for r in out] == [None, 10, 10, 10, 6]
 
 
 def test_last_refresh_matches_the_current_funnel(spark, sf001):
