@@ -29,10 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--as-of", default=None, help="refresh instant, ISO-8601 (default: the dashboard's)")
     parser.add_argument("--launch", default=None, help="launch instant, ISO-8601 (default: the dashboard's)")
-    parser.add_argument("--store", default=None, help="lasting folder of published versions (daily_refresh only)")
+    parser.add_argument("--store", default=None, help="lasting folder from which refreshes and streams continue")
     args = parser.parse_args(argv)
-    if args.store and args.job != "daily_refresh":
-        parser.error("--store goes with daily_refresh")
+    if args.store and "store" not in inspect.signature(getattr(jobs, args.job)).parameters:
+        parser.error(f"{args.job} continues nothing, so it takes no --store")
     cfg = jobs.DEFAULT
     if args.as_of:
         cfg = cfg.at(args.as_of)

@@ -345,13 +345,13 @@ def reconcile_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DE
     return refresh.reconcile_totals(merged, _owned(spark, t, s, cfg), cfg)
 
 
-def refresh_report(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    return daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "refresh_report")).report
+def refresh_report(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    return daily.run_refresh(spark, _t(spark, folder), cfg, store or run_folder(spark, "refresh_report")).report
 
 
-def write_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+def write_snapshot(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
     """Publish a new version beside the given history and return its rows, read back."""
-    result = daily.run_refresh(spark, _t(spark, folder), cfg, run_folder(spark, "write_snapshot"))
+    result = daily.run_refresh(spark, _t(spark, folder), cfg, store or run_folder(spark, "write_snapshot"))
     return result.written
 
 
@@ -397,10 +397,11 @@ def load_campaign_series(spark: SparkSession, folder: str, cfg: DashboardConfig
 
 
 # Streams --------------------------------------------------------------------
+# `store` is a folder that lasts: a job started again on it goes on with files that arrived since.
 
 def _event_stream(spark: SparkSession, folder: str, name: str, cfg: DashboardConfig,
-                  count=None) -> tuple[str, str]:
-    base = run_folder(spark, name)
+                  store: str | None, count=None) -> tuple[str, str]:
+    base = store or run_folder(spark, name)
     events_table, daily_table = f"{base}/events", f"{base}/daily"
     counts = {daily_table: count} if count is not None else None
     query = ingest.start_event_stream(spark, f"{folder}/product_events.parquet*", "*.parquet", cfg, events_table,
@@ -409,31 +410,31 @@ def _event_stream(spark: SparkSession, folder: str, name: str, cfg: DashboardCon
     return events_table, daily_table
 
 
-def stream_ingest_events(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
     """Land arriving events continuously; returns the landed table once all input is processed."""
-    events_table, _ = _event_stream(spark, folder, "stream_ingest_events", cfg)
+    events_table, _ = _event_stream(spark, folder, "stream_ingest_events", cfg, store)
     return ingest.read_or_empty(spark, events_table, ingest.LANDED_EVENTS_SCHEMA).select(
         "event_id", "user_id", "event", "ts", "received_at", "properties", "day", "landing_source")
 
 
-def stream_daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_daily_opens", cfg, ingest.daily_opens_count(cfg))
+def stream_daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_opens", cfg, store, ingest.daily_opens_count(cfg))
     return ingest.latest_counts(spark, daily_table, "day date, opens long", ["day"]).select("day", "opens")
 
 
-def stream_daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", cfg, ingest.daily_visitors_count(cfg))
+def stream_daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", cfg, store, ingest.daily_visitors_count(cfg))
     return ingest.latest_counts(spark, daily_table, "day date, visitors long", ["day"]).select("day", "visitors")
 
 
-def stream_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    _, daily_table = _event_stream(spark, folder, "stream_step_users", cfg, ingest.daily_step_users_count(cfg))
+def stream_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    _, daily_table = _event_stream(spark, folder, "stream_step_users", cfg, store, ingest.daily_step_users_count(cfg))
     return ingest.latest_counts(spark, daily_table, "step string, day date, users long", ["step", "day"]).select(
         "step", "day", "users")
 
 
-def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    base = run_folder(spark, "stream_eligibility_daily")
+def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    base = store or run_folder(spark, "stream_eligibility_daily")
     query = ingest.start_response_stream(spark, f"{folder}/form_responses.parquet*", "*.parquet", cfg,
                                          f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
     query.awaitTermination()

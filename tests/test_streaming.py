@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from launchlens import jobs
 from launchlens.config import DashboardConfig
 from launchlens.plans import events as batch_events
 from launchlens.sources.landing import clean_events
 from launchlens.sources.schemas import PRODUCT_EVENTS
 from launchlens.streaming import ingest
+from tests.build import at, table
 
 CFG = DashboardConfig()
 
@@ -105,3 +107,18 @@ def test_response_stream_replay_matches_the_daily_counts(spark, sf0001, tmp_path
     got = sorted(ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long",
                                       ["day"]).select("day", "completed", "eligible").collect())
     assert got == sorted(forms.eligibility_daily(raw, CFG).collect())
+
+
+def test_a_job_started_again_goes_on_with_new_files(spark, tmp_path):
+    def arrive(first, many):  # events made up for the test
+        rows = [{"event_id": i, "user_id": i, "event": CFG.lead_form_views[0], "ts": at("2026-08-01"), "received_at": at("2026-08-01"),
+                 "properties": {"landing_source": CFG.flow}} for i in range(first, first + many)]
+        table(spark, "product_events", rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "product_events.parquet"))
+
+    def run():
+        return [r.opens for r in jobs.stream_daily_opens(spark, str(tmp_path / "in"), store=str(tmp_path / "store")).collect()]
+
+    arrive(1, 3)
+    assert run() == [3] and run() == [3]
+    arrive(3, 3)
+    assert run() == [5]
