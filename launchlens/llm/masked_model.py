@@ -2,34 +2,40 @@
 
 Each token in turn is hidden and predicted from the two tokens before and after
 it; the sum of the logarithms of these probabilities is the text's masked
-pseudo-likelihood.  Frequent tokens have numbers of their own, the rest share
-numbers by hash.  A token is predicted in two steps, first its group and then its
-place in the group, so a prediction costs little.
+pseudo-likelihood.
+
+Every token seen `OFTEN` times has a number of its own, so their count follows the
+corpus.  Rarer ones share numbers by hash: the network predicts the shared number,
+and the token's share of all that was counted under it gives the rest.  Numbers are
+the leaves of a Huffman tree, and a prediction is a walk of yes-or-no steps, so it
+costs little for frequent tokens and hardly more with many numbers.
 
 Training covers all texts: tasks start from the same weights, go over their part
 of the corpus with one position in `masked` hidden, and the averages of what they
-learn, weighted by tokens, start the next round.  Frequencies come from all texts
+learn, weighted by use, start the next round.  Frequencies come from all texts
 too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from launchlens.llm import arrays
-from launchlens.llm.frames import annotate
+from launchlens.llm.frames import annotate, stored
 
-GROUP = 32
-NUMBERS = GROUP * GROUP  # token numbers; one more stands for "outside the text"
-SHARED = 256  # of these, numbers that rare tokens share
+OFTEN = 50  # a token seen so many times has a number of its own
+LEAST = 768  # so many of the most frequent tokens have one in any case
+SHARED = 256  # numbers that rare tokens share
 WIDTH = 32
 SIDES = (-2, -1, 1, 2)
 BATCH = 4096
+BLOCK = 4096  # rows of weights that tasks hand over together
+LEARNT = "part int, block int, places binary, uses binary, change binary"
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,8 +43,8 @@ def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return arrays.span_hashes(arrays.prefix_sums(arrays.LOWER[data]), starts, ends), own
 
 
-def frequent_tokens(texts: DataFrame) -> np.ndarray:
-    """The hashes of the most frequent tokens of all texts, ascending."""
+def token_counts(texts: DataFrame) -> DataFrame:
+    """How often each token stands in all texts, by its hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,39 +52,99 @@ def frequent_tokens(texts: DataFrame) -> np.ndarray:
             token, many = np.unique(np.concatenate(parts or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(many)], ["token", "many"])
 
-    rows = (texts.mapInArrow(run, "token bigint, many bigint").groupBy("token").agg(F.sum("many").alias("many"))
-            .orderBy(F.desc("many"), "token").limit(NUMBERS - SHARED).select("token").collect())
-    return np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
+    return texts.mapInArrow(run, "token bigint, many bigint").groupBy("token").agg(F.sum("many").alias("many"))
+
+
+def shared_number(token: np.ndarray) -> np.ndarray:
+    return (token % np.uint64(SHARED)).astype(np.int64)
+
+
+def places_in(table: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token stands in an ascending table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(token), np.int64), np.zeros(len(token), bool)
+    place = np.minimum(np.searchsorted(table, token), len(table) - 1)
+    return place, table[place] == token
 
 
 @dataclass
-class Model:
-    known: np.ndarray  # hashes of the tokens with own numbers
-    weights: list[np.ndarray]  # by side and number; to groups; by group, to places; and the biases of both
+class Tree:
+    """A Huffman tree: leaves come first, then inner nodes, of which the last is the root."""
+
+    above: np.ndarray  # the inner node above each node, counted from the first inner one
+    second: np.ndarray  # whether a node is the second below it
+    depth: np.ndarray  # of each leaf
+    odds: np.ndarray  # by inner node, the logarithm of the second branch's count over the first's
 
     @classmethod
-    def new(cls, known: np.ndarray) -> "Model":
-        draw = np.random.default_rng(7)
-        sizes = [(len(SIDES), NUMBERS + 1, WIDTH), (WIDTH, GROUP), (GROUP, WIDTH, GROUP), (GROUP,), (GROUP, GROUP)]
-        return cls(known, [draw.normal(0, s, size).astype(np.float32) for s, size in zip((0.1, 0.1, 0.1, 0, 0), sizes)])
+    def over(cls, counts: np.ndarray) -> "Tree":
+        n, order = len(counts), np.argsort(counts, kind="stable")
+        weight, nodes = (counts[order] + 1).tolist(), order.tolist()
+        above, second, odds = np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, bool), np.zeros(n - 1, np.float32)
+        leaf, inner = 0, n
+        for k in range(n - 1):  # leaves and inner nodes both come in ascending order of weight
+            pair = []
+            for turn in (False, True):
+                if leaf < n and (inner >= len(weight) or weight[leaf] <= weight[inner]):
+                    at, leaf = leaf, leaf + 1
+                else:
+                    at, inner = inner, inner + 1
+                above[nodes[at]], second[nodes[at]] = k, turn
+                pair.append(weight[at])
+            weight.append(sum(pair)), nodes.append(n + k)
+            odds[k] = np.log(pair[1] / pair[0])
+        depth = np.zeros(2 * n - 1, np.uint8)
+        for k in range(n - 3, -1, -1):
+            depth[n + k] = depth[n + above[n + k]] + 1
+        return cls(above, second, depth[n + above[:n]] + np.uint8(1), odds)
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([w.ravel() for w in self.weights])
 
-    def filled(self, values: np.ndarray) -> "Model":
-        cuts = np.cumsum([w.size for w in self.weights])[:-1]
-        return Model(self.known, [v.reshape(w.shape).astype(np.float32) for v, w in zip(np.split(values, cuts), self.weights)])
+@dataclass
+class Model:
+    known: np.ndarray  # hashes of the tokens with own numbers, ascending
+    rare: np.ndarray  # hashes of the others that were seen twice or more, ascending
+    seen: np.ndarray  # how often each of `rare` was seen; a token in neither table counts as seen once
+    totals: np.ndarray  # how often all tokens of each shared number were seen
+    tree: Tree
+    weights: list[np.ndarray]  # by number; by side and place, to places; by inner node, with a bias at the end
+
+    @classmethod
+    def new(cls, texts: DataFrame) -> "Model":
+        counts = stored(token_counts(texts), "token-counts")
+        rows = counts.where("many > 1").toArrow()
+        token, many = rows["token"].to_numpy().view(np.uint64), rows["many"].to_numpy()
+        order = np.lexsort((token, -many))
+        often = max(int((many >= OFTEN).sum()), min(LEAST, len(many)))
+        own, others = (at[np.argsort(token[at])] for at in np.split(order, [often]))
+        totals = np.zeros(SHARED, np.int64)
+        for number, total in counts.groupBy(F.col("token").bitwiseAND(SHARED - 1)).agg(F.sum("many")).collect():
+            totals[number] = total
+        np.subtract.at(totals, shared_number(token[own]), many[own])
+        tree = Tree.over(np.concatenate([totals, many[own]]))
+        draw, numbers = np.random.default_rng(7), SHARED + len(own)
+        weights = [draw.normal(0, s, size).astype(np.float32) for s, size in (
+            (0.1, (numbers + 1, WIDTH)), (WIDTH**-0.5, (len(SIDES) * WIDTH, WIDTH)), (0, (numbers - 1, WIDTH + 1)))]
+        weights[2][:, WIDTH] = tree.odds
+        return cls(token[own], token[others], many[others].astype(np.int32), totals, tree, weights)
 
     def numbers(self, token: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return (token % np.uint64(SHARED)).astype(np.int64)
-        place = np.minimum(np.searchsorted(self.known, token), len(self.known) - 1)
-        return np.where(self.known[place] == token, place + SHARED, (token % np.uint64(SHARED)).astype(np.int64))
+        place, own = places_in(self.known, token)
+        return np.where(own, place + SHARED, shared_number(token))
+
+    def shares(self, token: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """The logarithm of each token's share of its number; zero for tokens with own numbers."""
+        out = np.zeros(len(token), np.float32)
+        at = np.flatnonzero(number < SHARED)
+        place, found = places_in(self.rare, token[at])
+        seen = np.ones(len(at))
+        seen[found] = self.seen[place[found]]
+        out[at] = np.log(seen / np.maximum(self.totals[number[at]], 1))
+        return out
 
     def contexts(self, number: np.ndarray, own: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The numbers around each position, by side."""
+        """The numbers around each position, by side; one more number stands for "outside the text"."""
         row = np.searchsorted(own, at, "right") - 1
-        out = np.full((len(SIDES), len(at)), NUMBERS)
+        out = np.full((len(SIDES), len(at)), len(self.weights[0]) - 1)
         for k, side in enumerate(SIDES):
             inside = (at + side >= own[row]) & (at + side < own[row + 1])
             out[k, inside] = number[at[inside] + side]
@@ -86,37 +152,39 @@ class Model:
 
     def predict(self, context: np.ndarray, target: np.ndarray, learn: "Steps | None" = None) -> np.ndarray:
         """The log-probability of each target; with `learn`, also a step that raises them."""
-        sides, to_group, to_place, group_bias, place_bias = self.weights
-        hidden = np.tanh(sum(sides[k][context[k]] for k in range(len(SIDES))))
-        group, place = target // GROUP, target % GROUP
-        first, chance = _log_softmax(hidden @ to_group + group_bias, group)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(GROUP + 1))
-        second = np.empty(len(target), np.float32)
-        back = None
-        if learn:
-            chance[np.arange(len(target)), group] -= 1
-            back = chance @ to_group.T
-            learn.step(1, hidden.T @ chance), learn.step(3, chance.sum(0))
-            slopes, shifts = np.zeros_like(to_place), np.zeros_like(place_bias)
-        for g in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[g]:cuts[g + 1]]
-            mine = hidden[rows]
-            second[rows], own = _log_softmax(mine @ to_place[g] + place_bias[g], place[rows])
+        words, sides, nodes = self.weights
+        depth = self.tree.depth[target]
+        order = np.argsort(255 - depth, kind="stable")  # the longest walks first, so those under way are the first rows
+        context, node = context[:, order], target[order]
+        around = words.take(context.T, 0).reshape(len(target), -1)
+        hidden = np.ones((len(target), WIDTH + 1), np.float32)  # the last place meets the bias
+        np.tanh(around @ sides, out=hidden[:, :WIDTH])
+        walking = len(target) - np.cumsum(np.bincount(depth))[:-1]
+        back = np.zeros_like(hidden)
+        total, passed, errors = np.zeros(len(target), np.float32), [], []
+        for many in walking:
+            second, node = self.tree.second.take(node[:many]), self.tree.above.take(node[:many])
+            own = nodes.take(node, 0)
+            lean = np.einsum("ij,ij->i", hidden[:many], own)
+            sign = 1 - 2 * second.astype(np.float32)
+            lean *= sign
+            wrong = np.exp(np.minimum(lean, 80))  # the odds of the other branch
+            total[:many] -= np.log1p(wrong)
             if learn:
-                own[np.arange(len(rows)), place[rows]] -= 1
-                back[rows] += own @ to_place[g].T
-                slopes[g], shifts[g] = mine.T @ own, own.sum(0)
+                error = sign * wrong / (1 + wrong)
+                back[:many] += error[:, None] * own
+                passed.append(node), errors.append(error)
+            node = node + len(self.tree.depth)
         if learn:
-            learn.step(2, slopes), learn.step(4, shifts)
-            back *= 1 - hidden**2
-            slope = np.zeros_like(sides)
-            for k in range(len(SIDES)):
-                order = np.argsort(context[k], kind="stable")
-                heads = np.flatnonzero(np.diff(context[k][order], prepend=-1))
-                slope[k][context[k][order][heads]] = np.add.reduceat(back[order], heads)
-            learn.step(0, slope)
-        return first + second
+            row = np.concatenate([np.arange(many) for many in walking])
+            learn.step(2, np.concatenate(passed), hidden, row, np.concatenate(errors))
+            slope = back[:, :WIDTH] * (1 - hidden[:, :WIDTH]**2)
+            change = (slope @ sides.T).reshape(-1, WIDTH)
+            learn.step(1, np.arange(len(sides)), around.T @ slope)
+            learn.step(0, context.T.ravel(), change)
+        out = np.empty_like(total)
+        out[order] = total
+        return out
 
 
 class Steps:
@@ -125,32 +193,69 @@ class Steps:
     def __init__(self, model: Model, rate: float = 0.05) -> None:
         self.weights, self.rate = model.weights, rate
         self.seen = [np.full(w.shape, 1.0, np.float32) for w in model.weights]
-
-    def step(self, k: int, slope: np.ndarray) -> None:
-        self.seen[k] += slope**2
-        self.weights[k] -= self.rate * slope / np.sqrt(self.seen[k])
-
-
-def _log_softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log-probability of each row's target, and all probabilities."""
-    x -= x.max(1, keepdims=True)
-    at = x[np.arange(len(x)), target]
-    np.exp(x, out=x)
-    total = x.sum(1, keepdims=True)
-    x /= total
-    return at - np.log(total[:, 0]), x
+        self.uses = [np.zeros(len(w), np.int32) for w in model.weights]
+
+    def step(self, k: int, place: np.ndarray, slope: np.ndarray, row: np.ndarray | None = None,
+             times: np.ndarray | None = None) -> None:
+        """Add up the slopes of equal places, and step; with `row` and `times`, slopes are those rows times that much."""
+        order = np.argsort(place)
+        place = place[order]
+        heads = np.flatnonzero(np.diff(place, prepend=-1))
+        across = np.ascontiguousarray(slope.T)  # sums along rows are several times faster
+        across = across.take(order, 1) if row is None else across.take(row[order], 1) * times[order]
+        slope, place = np.ascontiguousarray(np.add.reduceat(across, heads, axis=1).T), place[heads]
+        self.uses[k][place] += np.diff(heads, append=len(order))
+        seen = self.seen[k][place] + slope**2
+        self.seen[k][place] = seen
+        self.weights[k][place] -= self.rate * slope / np.sqrt(seen)
+
+    def learnt(self, start: Model) -> pa.RecordBatch:
+        """What changed since `start`, in blocks of neighbouring rows; rows that were never used are left out."""
+        rows = []
+        for k, uses in enumerate(self.uses):
+            used = np.flatnonzero(uses)
+            for at in np.split(used, np.flatnonzero(np.diff(used // BLOCK)) + 1) if len(used) else []:
+                change = (self.weights[k][at] - start.weights[k][at]).astype(np.float16)
+                rows.append((k, int(at[0]) // BLOCK, at.astype(np.int32).tobytes(), uses[at].tobytes(), change.tobytes()))
+        types = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
+                                          ["part", "block", "places", "uses", "change"])
+
+
+def unpacked(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Part, places, uses and changes of each row of `LEARNT`."""
+    for part, places, uses, change in zip(*(rows[c] for c in ("part", "places", "uses", "change"))):
+        at = np.frombuffer(places.as_py(), np.int32)
+        yield part.as_py(), at, np.frombuffer(uses.as_py(), np.int32), np.frombuffer(change.as_py(), np.float16).reshape(len(at), -1)
+
+
+def averaged(rows: pa.Table) -> pa.Table:
+    """One row for the same block from several tasks, with their mean changes, weighted by use."""
+    total = uses = None
+    for _, at, own, change in unpacked(rows):
+        if total is None:
+            total, uses = np.zeros((BLOCK, change.shape[1])), np.zeros(BLOCK, np.int64)
+        total[at % BLOCK] += change * own[:, None].astype(float)
+        uses[at % BLOCK] += own
+    used = np.flatnonzero(uses)
+    block = rows["block"][0].as_py()
+    mean = (total[used] / uses[used, None]).astype(np.float16)
+    return pa.table({"part": rows["part"][:1], "block": rows["block"][:1],
+                     "places": pa.array([(used + block * BLOCK).astype(np.int32).tobytes()], pa.binary()),
+                     "uses": pa.array([np.minimum(uses[used], 2**31 - 1).astype(np.int32).tobytes()], pa.binary()),
+                     "change": pa.array([mean.tobytes()], pa.binary())})
 
 
 def train(docs: DataFrame, rounds: int = 2, masked: int = 8, text: str = "text") -> Model:
     """A model of all texts; null and empty ones teach nothing."""
     texts = docs.select(text)
-    model = Model.new(frequent_tokens(texts))
+    model = Model.new(texts)
     for k in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], turn: int = k, start=shared) -> Iterator[pa.RecordBatch]:
-            own_model = start.value.filled(start.value.flat())
-            learn, seen = Steps(own_model), 0
+            own_model = replace(start.value, weights=[w.copy() for w in start.value.weights])
+            learn = Steps(own_model)
             for batch in batches:
                 for _, offsets, data in arrays.pieces(batch.column(0)):
                     token, own = token_hashes(data, offsets)
@@ -160,16 +265,12 @@ def train(docs: DataFrame, rounds: int = 2, masked: int = 8, text: str = "text")
                     for a in range(0, len(hidden), BATCH):
                         at = hidden[a:a + BATCH]
                         own_model.predict(own_model.contexts(number, own, at), number[at], learn)
-                    seen += len(hidden)
-            if seen:
-                values = own_model.flat().astype(float) * seen
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values),
-                                                  pa.array(np.full(len(values), seen))], ["place", "value", "seen"])
-
-        learnt = (texts.mapInArrow(run, "place int, value double, seen bigint").groupBy("place")
-                  .agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas())
-        if len(learnt):
-            model = model.filled(learnt.sort_values("place")["value"].to_numpy())
+            yield learn.learnt(start.value)
+
+        learnt = texts.mapInArrow(run, LEARNT).groupBy("part", "block").applyInArrow(averaged, LEARNT).toArrow()
+        model = replace(model, weights=[w.copy() for w in model.weights])
+        for part, at, _, change in unpacked(learnt):
+            model.weights[part][at] += change
     return model
 
 
@@ -188,7 +289,8 @@ def score(docs: DataFrame, model: Model, text: str = "text", into: str = "likeli
             found = [np.zeros(1)]
             for a in range(0, len(number), BATCH):
                 at = np.arange(a, min(a + BATCH, len(number)))
-                found.append(shared.value.predict(shared.value.contexts(number, own, at), number[at]))
+                found.append(shared.value.predict(shared.value.contexts(number, own, at), number[at])
+                             + shared.value.shares(token[at], number[at]))
             sums = np.cumsum(np.concatenate(found), dtype=float)
             many.append(np.diff(own)), totals.append(sums[own[1:]] - sums[own[:-1]])
         many, totals = np.concatenate(many), np.concatenate(totals)

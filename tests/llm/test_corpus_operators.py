@@ -171,6 +171,22 @@ def test_likelihood_prefers_texts_in_order(spark):
     assert (rows[2].likelihood.n_tokens, rows[2].likelihood.total, rows[2].likelihood["mean"]) == (0, 0.0, None)
 
 
+def test_own_numbers_follow_the_corpus_and_rare_tokens_keep_their_share(spark):
+    texts = [(" ".join(f"w{k}" for k in range(s, s + 100)),) for s in range(0, 3000, 100)] * masked_model.OFTEN
+    shared = [w for w in (f"rare{k}" for k in range(20_000)) if int(token_of(w)) % masked_model.SHARED == 0][:2]
+    texts += [(f"w1 {shared[0]} w2",)] * 20 + [(f"w1 {shared[1]} w2",)]
+    model = masked_model.train(spark.createDataFrame(texts, "text string").repartition(3))
+    assert len(model.known) == 3000 and len(np.unique(model.numbers(model.known))) == 3000
+    asked = spark.createDataFrame([(f"w1 {w} w2",) for w in shared], "text string").coalesce(1)
+    often, once = (r.likelihood.total for r in masked_model.score(asked, model).collect())
+    assert often - once == pytest.approx(np.log(20), abs=1e-3)
+
+
+def token_of(word: str) -> np.uint64:
+    data = np.frombuffer(word.encode(), np.uint8)
+    return masked_model.token_hashes(data, np.array([0, len(data)]))[0][0]
+
+
 def test_urls_and_their_aliases(spark):
     pages = [(1, "https://www.bad.example/x/1", None), (2, "http://other.test/a", '<link rel="canonical" href="https://bad.example/x/1">'),
              (3, "https://fine.test/", ""), (4, None, None), (5, "no scheme", None), (6, "HTTPS://M.Good.example/p?q#f", None)]
