@@ -139,6 +139,21 @@ def test_plain_counts(docs):
         assert got[i].kept == (len(w) >= 10 and 100 * len(again) <= 20 * len(w))
 
 
+def test_rare_foul_words_count_in_a_small_corpus(spark):
+    """Made up for the test: 120 texts of common words, of which 20 hold two foul words."""
+    draw = random.Random(11)
+    rows = []
+    for i in range(120):
+        words = [f"word{draw.randint(0, 40)}" for _ in range(60)]
+        if i < 20:
+            words[30:32] = ["vileword", "foulword"]
+        rows.append((i, " ".join(words), i >= 50))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, good boolean")
+    weights = quality_rules.log_ratios(quality_rules.ngram_counts(docs, "good"))
+    kept = {r.doc_id for r in quality_rules.judge(docs, weights).where("quality.kept").collect()}
+    assert kept == set(range(20, 120))
+
+
 def graded(spark, start: int):
     """Made up for the test: fine texts, texts with a foul word, and texts of junk."""
     draw = random.Random(start)
