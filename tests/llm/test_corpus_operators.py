@@ -221,6 +221,20 @@ def test_licences_are_found_and_inherited(spark):
     assert got["c/z.py"] == got[None] == (None, None)
 
 
+def test_full_licence_texts_headers_and_reserved_rights(spark):
+    """The holders named here are made up for the test."""
+    text = lambda name: (licences.TEXTS / f"{name}.txt").read_text("utf-8")
+    header = "".join(f"# {line}\n" for line in text("GPL-3.0.header").splitlines())
+    files = [("m/LICENSE", text("MIT").replace("(c)", "(c) 2021 Ann Example")), ("m/x.py", "code"),
+             ("b/COPYING", "Copyright 2020 Bo Example\nAll rights reserved.\n" + text("BSD-3-Clause")), ("g/LICENSE.txt", text("GPL-3.0")),
+             ("h/y.py", f"# y.py\n{header}\nimport os\nprint(os.name)"), ("m/z.py", "code\nAll rights reserved.\nmore code"),
+             ("o/n.py", "# Says nothing of the kind\ncode")] + [(f"d/{k}.py", f"line {k} of code") for k in range(50)]
+    got = {r.path: r.licence for r in licences.file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: got[p] for p, _ in files[:7]} == {
+        "m/LICENSE": "MIT", "m/x.py": "MIT", "b/COPYING": "BSD-3-Clause", "g/LICENSE.txt": "GPL-3.0", "h/y.py": "GPL-3.0",
+        "m/z.py": licences.RESERVED, "o/n.py": None}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert suffix_tree.remove_repeats(none).isEmpty() and suffix_array.remove_copies(none).isEmpty()
