@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
@@ -35,6 +35,11 @@ def annotate(docs: DataFrame, into: str, fields: str, work: Callable[[pa.RecordB
     return kept.mapInArrow(run, schema)
 
 
+def split_words(text: Column) -> Column:
+    """What stands between white space (blanks, tabs, line breaks), in order."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
+
 def few(df: DataFrame, most: int) -> DataFrame:
     """`df`, marked for broadcast if it has at most `most` rows; a larger one is joined by a shuffle."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df

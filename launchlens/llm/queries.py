@@ -1,19 +1,22 @@
 """The corpus operators applied to whole tables, with production parameters.
 
 Each function takes a session and the folder of input tables (`documents`,
-`pages`, `benchmark`, `labels`) and returns one row per input row.
+`pages`, `benchmark`, `labels`, `embeddings`) and returns one row per input row,
+but for `filter_interactions`, which returns counts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from launchlens.llm import (contamination, masked_model, quality_classifier, quality_rules, sentence_pieces, suffix_array,
-                            suffix_tree, url_filter)
+from launchlens.llm import (contamination, filter_audit, masked_model, mixing, quality_classifier, quality_rules, sentence_pieces,
+                            suffix_array, suffix_tree, url_filter)
 from launchlens.llm.frames import few
 from launchlens.llm.similar_documents import similar_groups
+from launchlens.llm.vector_codes import compress, hex_code
 
 # Labelled rows that are broadcast (some 50 MB); more of them are joined by a shuffle.
 LABELS_SENT = 2_000_000
@@ -104,3 +107,27 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its masked pseudo-likelihood under a model trained on all documents."""
     docs = _read(spark, folder, "documents", "doc_id", "text")
     return masked_model.score(docs, masked_model.train(docs)).select("doc_id", "likelihood.*")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its code in four parts, its error and its label's, and a digest of the codebooks."""
+    coded, books = compress(_read(spark, folder, "embeddings", "vec_id", "embedding", "label"))
+    by_label = few(coded.groupBy(F.col("label").alias("of")).agg(F.sum("code.error").alias("label_error")), LABELS_SENT)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", hex_code(F.col("code.entries")).alias("code"), F.col("code.error").alias("error"), "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five filters and step, what the step removes, and its filter's share over all orders."""
+    counts = filter_audit.documents_by_failure(_read(spark, folder, "documents", "doc_id", "text", "lang"),
+                                               _read(spark, folder, "labels", "doc_id", "quality", "toxic"))
+    return filter_audit.audit(counts)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words a mix of one and a half times all words takes of it; sources weigh 3, 1, 2 in turn."""
+    mixed = mixing.mix(_read(spark, folder, "documents", "doc_id", "text", "source"), lambda names: [(3, 1, 2)[k % 3] for k in range(len(names))])
+    taken = F.col("copies") * F.col("size") + F.col("rest")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
