@@ -3,6 +3,7 @@
     python -m launchlens <job> <folder of input tables> [--as-of ISO] [--launch ISO] [--out PATH] [--show N]
 
 Without --out the result is printed; with it the result is written as Parquet.
+`contract_check` ends with an error code if the newest snapshot breaks the contract.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = result.persist()
         result.show(result.count() if args.show is None else args.show, truncate=False)
+    if args.job == "contract_check" and not result.where("not ok").isEmpty():
+        raise SystemExit("the newest snapshot lacks keys or repeats them")
 
 
 if __name__ == "__main__":

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, people, published, refresh, replay, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, people, published, refresh, replay, segments, trend
 from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
-from launchlens.session import run_folder
+from launchlens.session import ensure_checkpoint_dir, run_folder
 from launchlens.sources import landing, snapshots
 from launchlens.sources.schemas import BUSINESS_TABLES
 from launchlens.sources.tables import Tables
@@ -371,6 +371,13 @@ def publish_on_change(spark: SparkSession, folder: str, cfg: DashboardConfig = D
     return daily.publish_changes(spark, _t(spark, folder), runs, store or run_folder(spark, "publish_on_change"))
 
 
+def refresh_flows(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    """Refresh every landing source at once, each guarded by its own history in `store`."""
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, folder)
+    return segments.refresh_flows(t, cfg, segments.flow_store(t, store or run_folder(spark, "refresh_flows")))
+
+
 def export_blocks(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     """Write one JSON document per block of the newest version; return them, read back."""
     target = run_folder(spark, "export_blocks")

@@ -133,7 +133,12 @@ def verdict(status: Column) -> Column:
 def doctor_verdicts(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                     health_profiles: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """Cohort members who attended a consult, with the doctor's verdict from the health database."""
-    reached = trial_cohort_members(users, subscriptions, meetings, cfg).filter(F.col("seen"))
+    return member_verdicts(trial_cohort_members(users, subscriptions, meetings, cfg), health_profiles)
+
+
+def member_verdicts(members: DataFrame, health_profiles: DataFrame) -> DataFrame:
+    """The doctor's verdict on those of the cohort's members who attended a consult."""
+    reached = members.filter(F.col("seen"))
     profiles = live_profiles(health_profiles)
     return reached.join(profiles, "user_id", "left").select(
         "user_id", "active", "qualification_status",
@@ -143,13 +148,17 @@ def doctor_verdicts(users: DataFrame, subscriptions: DataFrame, meetings: DataFr
 def outcome_split(users: DataFrame, subscriptions: DataFrame, meetings: DataFrame,
                   health_profiles: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """Verdicts of reached members, split by subscription state; no row when nobody is reached."""
-    v = doctor_verdicts(users, subscriptions, meetings, health_profiles, cfg)
+    return verdict_counts(doctor_verdicts(users, subscriptions, meetings, health_profiles, cfg))
+
+
+def verdict_counts(verdicts: DataFrame) -> DataFrame:
+    """One row: members by verdict and subscription state; no row without members."""
     active, inactive = F.col("active"), ~F.col("active")
     cells = []
     for prefix, state in (("sub", active), ("unsub", inactive)):
         for name in ("qual", "disq", "none"):
             cells.append(_count(state & (F.col("verdict") == name)).alias(f"{prefix}_{name}"))
-    out = v.agg(
+    out = verdicts.agg(
         F.count(F.lit(1)).alias("reached"),
         _count(F.col("active").isNotNull() & (F.col("verdict") == "qual")).alias("qualified"),
         _count(F.col("active").isNotNull() & (F.col("verdict") == "disq")).alias("disqualified"),

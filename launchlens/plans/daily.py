@@ -9,6 +9,7 @@ commits only runs that changed something.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from launchlens.session import ensure_checkpoint_dir
 from launchlens.sources.snapshots import SnapshotStore, newest_id, newest_version
 from launchlens.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RefreshResult:
@@ -80,6 +83,7 @@ def _refreshed(spark: SparkSession, tables: Tables, cfg: DashboardConfig, snapsh
 def publish_changes(spark: SparkSession, tables: Tables, runs: list[DashboardConfig], store_path: str) -> DataFrame:
     """Refresh once per entry of `runs`, each from the store's newest version; only changed data adds a version.
 
+    Failed sources, held values and totals that disagree are logged as warnings.
     Returns a row per run: the refresh day and stamp in the dashboard's time zone,
     the store's newest version afterwards, and the rows added and removed.
     """
@@ -87,7 +91,10 @@ def publish_changes(spark: SparkSession, tables: Tables, runs: list[DashboardCon
     out = []
     for number, cfg in enumerate(runs, 1):
         snapshot = store.published()
-        rows = _refreshed(spark, tables, cfg, snapshot)[0].checkpoint()
+        rows, report, _ = _refreshed(spark, tables, cfg, snapshot)
+        rows = rows.checkpoint()
+        for finding in report.collect():
+            log.warning("run %d: %s %s: %s", number, finding.kind, finding.subject, finding.detail)
         found = published.compare_versions(rows, newest_version(snapshot)).first()
         version = store.publish(rows, cfg.as_of) if found.changed else newest_id(snapshot).first()[0]
         out.append((number, cfg.as_of_day, version, found.changed, found.added, found.removed, cfg.stamp))

@@ -25,6 +25,25 @@ def _spine(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
     return date_spine(events.sparkSession, cfg.launch_day, cfg.as_of_day)
 
 
+def daily_activity(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
+    """All that a refresh needs of the event log, read once: (series, day, id), each id once per series and day.
+
+    Series 'opens' has the ids of lead-form page views, 'visitors' those of the
+    site's users, and each onboarding step those of its users.
+    """
+    names = {e: s for s, e in cfg.steps} | dict.fromkeys(cfg.lead_form_views, "opens") | {cfg.site_visit_event: "visitors"}
+    series = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("event")]
+    rows = select_events(events, list(names), cfg.launch_day, cfg.as_of_day, (F.col("event") == cfg.site_visit_event) | flow_only(cfg))
+    ids = F.when(series == "opens", F.col("event_id")).otherwise(F.col("user_id"))
+    return rows.select(series.alias("series"), "day", ids.alias("id")).filter("id is not null").distinct()
+
+
+def daily_count(activity: DataFrame, series: str, cfg: DashboardConfig) -> DataFrame:
+    """Ids per day of one series of `daily_activity`, quiet days included, in a column named like the series."""
+    daily = activity.filter(F.col("series") == series).groupBy("day").agg(F.count(F.lit(1)).alias(series))
+    return gap_fill(_spine(activity, cfg), daily, ["day"], [series])
+
+
 def daily_opens(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
     """Lead-form page views of the flow per day, both spellings of the event added."""
     opens = select_events(events, cfg.lead_form_views, cfg.launch_day, cfg.as_of_day, flow_only(cfg))
@@ -80,10 +99,15 @@ def step_users(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
     names = [e for _, e in cfg.steps]
     rows = select_events(events, names, cfg.launch_day, cfg.as_of_day,
                          flow_only(cfg) & F.col("user_id").isNotNull())
-    user_days = rows.select(_step_name(cfg).alias("step"), "day", "user_id").distinct()
-    per_step = user_days.groupBy("step").agg(
-        F.count(F.lit(1)).alias("users_summed"), F.count_distinct("user_id").alias("users_distinct"))
-    return stack_and_sum([per_step, _all_steps(events, cfg)], ["step"], ["users_summed", "users_distinct"])
+    return step_counts(rows.select(_step_name(cfg).alias("series"), "day", F.col("user_id").alias("id")).distinct(), cfg)
+
+
+def step_counts(activity: DataFrame, cfg: DashboardConfig) -> DataFrame:
+    """`step_users` from rows of `daily_activity`."""
+    steps = activity.filter(F.col("series").isin([s for s, _ in cfg.steps]))
+    per_step = steps.groupBy(F.col("series").alias("step")).agg(
+        F.count(F.lit(1)).alias("users_summed"), F.count_distinct("id").alias("users_distinct"))
+    return stack_and_sum([per_step, _all_steps(activity, cfg)], ["step"], ["users_summed", "users_distinct"])
 
 
 def approx_step_users(events: DataFrame, cfg: DashboardConfig, rsd: float = 0.01) -> DataFrame:

@@ -11,7 +11,7 @@ rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,37 +78,51 @@ class Sources:
         return cls(**{name: builders[name]() for name in names})
 
     @classmethod
-    def isolated(cls, t: Tables, cfg: DashboardConfig, only: Sequence[str] | None = None,
-                 parallel: bool = True) -> tuple["Sources", list[tuple[str, str]]]:
+    def isolated(cls, t: Tables, cfg: DashboardConfig, only: Sequence[str] | None = None) -> tuple["Sources", list[tuple[str, str]]]:
         """Build and materialise each source on its own; a failing one is recorded, not raised.
 
         Each small result is checkpointed to the cluster's checkpoint folder, so
         read errors surface here (not later, lazily) and the rest of the refresh
         reads the stored result instead of recomputing its lineage.  The sources
         are independent Spark jobs, submitted concurrently from a thread pool so
-        their small stages share the cluster instead of queueing.
+        their small stages share the cluster instead of queueing.  What several
+        need, the event log and the trial cohort, is read once for all of them.
         """
         ensure_checkpoint_dir(t.spark)
-        builders = cls.builders(t, cfg)
-        names = list(builders) if only is None else list(only)
-
-        def materialise(name: str) -> tuple[str, DataFrame | None, str | None]:
-            try:
-                return name, builders[name]().checkpoint(eager=True), None
-            except Exception as err:
-                return name, None, f"{type(err).__name__}: {str(err).strip()}"
-
+        names = list(cls.__dataclass_fields__) if only is None else list(only)
         if not names:
             return cls(), []
-        if parallel:
-            with ThreadPoolExecutor(max_workers=len(names)) as pool:
-                results = list(pool.map(materialise, names))
-        else:
-            results = [materialise(n) for n in names]
-        found = {name: df for name, df, _ in results}
+        with ThreadPoolExecutor(max_workers=len(names) + 2) as pool:
+            shared: dict[str, Future] = {}
+            if {"steps", "opens", "web"} & set(names):
+                shared["activity"] = pool.submit(lambda: events.daily_activity(t.product_events, cfg).checkpoint())
+            if {"cohort", "doctor"} <= set(names):
+                shared["members"] = pool.submit(
+                    lambda: cohort.trial_cohort_members(t.users, t.subscriptions, t.meetings, cfg).checkpoint())
+            builders = cls.builders(t, cfg) | cls._shared_builders(t, cfg, shared)
+
+            def materialise(name: str) -> tuple[str, DataFrame | None, str | None]:
+                try:
+                    return name, builders[name]().checkpoint(eager=True), None
+                except Exception as err:
+                    return name, None, f"{type(err).__name__}: {str(err).strip()}"
+
+            results = list(pool.map(materialise, names))
         failures = [(name, why) for name, _, why in results if why is not None]
-        return cls(**found), failures
+        return cls(**{name: df for name, df, _ in results}), failures
 
+    @staticmethod
+    def _shared_builders(t: Tables, cfg: DashboardConfig, shared: dict[str, Future]) -> dict:
+        """Builders of the sources that start from a table in `shared`."""
+        out = {}
+        if activity := shared.get("activity"):
+            out |= {"steps": lambda: events.step_counts(activity.result(), cfg),
+                    "opens": lambda: events.daily_count(activity.result(), "opens", cfg),
+                    "web": lambda: events.daily_count(activity.result(), "visitors", cfg)}
+        if members := shared.get("members"):
+            out |= {"cohort": lambda: cohort.lifecycle_counts(members.result()),
+                    "doctor": lambda: cohort.verdict_counts(cohort.member_verdicts(members.result(), t.health_profiles))}
+        return out
 
 
 def side_by_side(frames: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:

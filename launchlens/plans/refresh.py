@@ -101,7 +101,8 @@ def owned_values(spark: SparkSession, row: DataFrame, gated: DataFrame, s: Sourc
             v = c("g_lead_form_completed") - c("g_eligible")
         items.append(("BF", stage, v))
     for step, started, finished in STEP_PAIRS:
-        items += [("STEPX", f"{step}_started", c(started)), ("STEPX", f"{step}_finished", c(finished))]
+        both = c(started).isNotNull() & c(finished).isNotNull()  # the sides of a pair may come from two sources
+        items += [("STEPX", f"{step}_started", F.when(both, c(started))), ("STEPX", f"{step}_finished", F.when(both, c(finished)))]
     for rate, numerator, denominator in RATE_PARTS:
         items.append(("VERDICT", rate, percent(numerator, denominator)))
     items += [("QUIZ", m, c(m)) for m in QUIZ_PUBLISHED]
@@ -130,22 +131,25 @@ def refresh_owned(spark: SparkSession, row: DataFrame, gated: DataFrame, s: Sour
     return joined.select(*cols)
 
 
-def _feed(df: DataFrame | None, metric: str, column: str) -> tuple[DataFrame, DataFrame] | None:
+def _feed(df: DataFrame | None, metric: str, column: str, zeros_are_rows: bool = True) -> tuple[DataFrame, DataFrame] | None:
     if df is None:
         return None
     rows = df.select("day", F.lit(metric).alias("metric"), F.col(column).cast("double").alias("value"))
-    status = df.agg((F.count(F.lit(1)) > 0).alias("has_rows")).select(F.lit(metric).alias("metric"), "has_rows")
+    found = F.count(F.lit(1)) if zeros_are_rows else F.count_if(F.col(column) > 0)
+    status = df.agg((found > 0).alias("has_rows")).select(F.lit(metric).alias("metric"), "has_rows")
     return rows, status
 
 
 def trend_updates(spark: SparkSession, s: Sources, cfg: DashboardConfig) -> DataFrame:
     """Fresh (day, metric, value) of arm 'n' for every day from launch to the refresh date.
 
-    A feed without rows updates nothing; the eligible feed counts as without rows
-    when no day has an eligible response.
+    A feed without rows updates nothing.  The event feeds have a row for every quiet
+    day too, so they count as without rows when all days are zero: an event export
+    that arrives empty must not wipe the published history.  So does the eligible
+    feed when no day has an eligible response.
     """
     days = date_spine(spark, cfg.launch_day, cfg.as_of_day)
-    feeds = [_feed(s.opens, "op", "opens"), _feed(s.web, "web", "visitors")]
+    feeds = [_feed(s.opens, "op", "opens", False), _feed(s.web, "web", "visitors", False)]
     if s.quiz_daily is not None:
         daily = days.join(s.quiz_daily, "day", "left").select(
             "day", F.coalesce("completed", F.lit(0)).alias("completed"),

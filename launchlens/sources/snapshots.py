@@ -5,28 +5,31 @@ set only in the TREND block.  A larger snapshot_id is newer.
 
 `SnapshotStore` publishes new versions beside earlier ones and never deletes.
 Each publish attempt writes its rows to a folder of its own,
-`versions/snapshot_id=<id>/attempt=<uuid>/`; only after that write succeeds is
-(id, attempt) appended to `commits/`.  Readers see committed attempts only, so
-a version is visible when complete, and a rerun after a stop publishes the same
-id from a new attempt while the stopped one stays invisible.
+`versions/attempt=<uuid>/`.  Only then does it claim an id, by moving a small
+record of the attempt to `commits/snapshot_id=<id>/`, which succeeds for one
+attempt only; one that comes too late takes the next id.  Readers see committed
+attempts only, so a version is visible when complete, an attempt that was stopped
+stays invisible, and any number of jobs can publish at the same time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from launchlens.session import ensure_checkpoint_dir
+from launchlens.sources.files import move_if_free
 from launchlens.sources.schemas import DASHBOARD_SNAPSHOT
 
 KEY = ("block", "metric", "arm", "day")
 VALUE_COLUMNS = [f.name for f in DASHBOARD_SNAPSHOT.fields]
-COMMIT_SCHEMA = "snapshot_id long, attempt string, refreshed_at timestamp"
-VERSION_SCHEMA = ("refreshed_at timestamp, block string, metric string, arm string, day date, value double, "
-                  "snapshot_id long, attempt string")
+KEY_TYPES = "block string, metric string, arm string, day date"
+COMMIT_SCHEMA = "attempt string, snapshot_id long"
 
 
 def newest_id(snapshot: DataFrame) -> DataFrame:
@@ -70,65 +73,56 @@ def published(snapshot: DataFrame, block: str | None = None, arm: str | None = N
 
 
 class SnapshotStore:
-    """Versions published by this package, optionally continuing an existing history."""
+    """Versions published by this package, optionally continuing an existing history.
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
+    A version is a table of values by key.  The keys are the dashboard's, or those
+    that `keys` lists with their types.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None, keys: str = KEY_TYPES) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.history = history
+        self.schema = StructType.fromDDL(f"snapshot_id long, refreshed_at timestamp, {keys}, value double")
 
-    @property
-    def _versions(self) -> str:
-        return f"{self.path}/versions"
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/commits"
-
-    def _commits_log(self) -> DataFrame | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
 
     def published(self) -> DataFrame:
         """Every committed version, after the history this store continues."""
-        frames = [] if self.history is None else [self.history.select(*VALUE_COLUMNS)]
-        commits = self._commits_log()
+        frames = [] if self.history is None else [self.history.select(*self.schema.names)]
+        commits = self._commits()
         if commits is not None:
-            rows = self.spark.read.schema(VERSION_SCHEMA).parquet(self._versions)
-            frames.append(rows.join(commits.select("snapshot_id", "attempt"), ["snapshot_id", "attempt"],
-                                    "left_semi").select(*VALUE_COLUMNS))
-        if not frames:
-            return self.spark.createDataFrame([], DASHBOARD_SNAPSHOT)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+            written = StructType([*self.schema.fields[1:], StructField("attempt", StringType())])
+            rows = self.spark.read.schema(written).parquet(f"{self.path}/versions")
+            frames.append(rows.join(commits, "attempt").select(*self.schema.names))
+        return reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], self.schema)
 
     def next_id(self) -> int:
         """One more than the largest published id (1 for an empty history)."""
-        row = newest_id(self.published()).first()
-        return 1 if row is None or row[0] is None else int(row[0]) + 1
+        known = [df for df in (self.history, self._commits()) if df is not None]
+        return 1 + max((newest_id(df).first()[0] or 0 for df in known), default=0)
 
     def publish(self, rows: DataFrame, refreshed_at: dt.datetime) -> int:
-        """Write `rows` (block, metric, arm, day, value) as a new version and commit it.
+        """Write `rows` (the keys and value) as a new version, commit it, and return its id.
 
-        The rows are checkpointed first: they are usually derived from the
-        published history, and the write must not race with reads of it.
+        Publishers may run at the same time.  Each gets an id of its own, in the
+        order of their commits.
         """
-        ensure_checkpoint_dir(self.spark)
-        version = self.next_id()
         attempt = uuid.uuid4().hex
-        stamped = rows.select(
-            F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"),
-            *KEY, F.col("value").cast("double").alias("value")).checkpoint(eager=True)
-        target = f"{self._versions}/snapshot_id={version}/attempt={attempt}"
-        stamped.write.mode("errorifexists").parquet(target)
-        commit = self.spark.createDataFrame([(version, attempt, refreshed_at)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commits)
+        keys = self.schema.names[2:-1]
+        rows.select(F.lit(refreshed_at).cast("timestamp").alias("refreshed_at"), *keys, F.col("value").cast("double").alias("value")
+                    ).write.parquet(f"{self.path}/versions/attempt={attempt}")
+        record = f"{self.path}/pending/_{attempt}"
+        self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(record)
+        version = self.next_id()
+        while not move_if_free(self.spark, record, f"{self.path}/commits/snapshot_id={version}"):
+            version += 1
         return version
 
     def version(self, snapshot_id: int) -> DataFrame:

@@ -23,7 +23,7 @@ def test_matches_reference_sql(spark, request, sample, name):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["trial_cohort", "funnel_counts", "daily_trend", "step_users",
+@pytest.mark.parametrize("name", ["funnel_counts", "step_users",
                                   "eligibility_report", "campaign_totals", "snapshot_changes"])
 def test_matches_reference_sql_at_larger_scale(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)

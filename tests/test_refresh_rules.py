@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import published, refresh
+from launchlens.plans import headline, published, refresh
 from launchlens.plans.headline import Sources
+from launchlens.sources.files import move_if_free
 from launchlens.sources.snapshots import SnapshotStore, latest_snapshot
+from launchlens.sources.tables import Tables
 from tests.build import at, table
 
 CFG = DashboardConfig()
@@ -115,7 +118,64 @@ def test_uncommitted_version_is_invisible_and_rewritten(spark, tmp_path):
     assert store.publish(rows, at("2026-11-01")) == 1
     partial = rows.select(F.lit(at("2026-11-02")).alias("refreshed_at"), "block", "metric", "arm", "day",
                           F.lit(99.0).alias("value"))
-    partial.write.parquet(str(tmp_path / "store" / "versions" / "snapshot_id=2" / "attempt=stopped"))
+    partial.write.parquet(str(tmp_path / "store" / "versions" / "attempt=stopped"))
     assert [r.snapshot_id for r in store.published().select("snapshot_id").distinct().collect()] == [1]
     assert store.publish(rows.withColumn("value", F.lit(5.0)), at("2026-11-02")) == 2
     assert sorted((r.snapshot_id, r.value) for r in store.published().collect()) == [(1, 2.0), (2, 5.0)]
+
+
+def test_publishers_at_the_same_time_get_a_version_each(spark, tmp_path):
+    history = table(spark, "dashboard_snapshot", snap([(3, "BF", "x", "n", None, 1.0)]))
+    path = str(tmp_path / "store")
+
+    def publish(number: int) -> int:
+        rows = spark.range(number).select(F.lit("BF").alias("block"), F.col("id").cast("string").alias("metric"),
+                                          F.lit("n").alias("arm"), F.lit(None).cast("date").alias("day"), F.lit(number).alias("value"))
+        return SnapshotStore(spark, path, history).publish(rows, at("2026-11-01"))
+
+    with ThreadPoolExecutor(max_workers=12) as pool:
+        ids = dict(zip(range(1, 13), pool.map(publish, range(1, 13))))
+    assert sorted(ids.values()) == list(range(4, 16))
+    found = SnapshotStore(spark, path, history).published().groupBy("snapshot_id").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    got = {r.snapshot_id: (r.n, r.total) for r in found.collect()}
+    assert got == {3: (1, 1.0)} | {ids[k]: (k, float(k * k)) for k in ids}
+
+
+def test_only_one_folder_can_be_moved_to_a_place(spark, tmp_path):
+    for name in ("_a", "_b"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "record").write_text(name)
+    assert move_if_free(spark, str(tmp_path / "_a"), str(tmp_path / "ids" / "1"))
+    assert not move_if_free(spark, str(tmp_path / "_b"), str(tmp_path / "ids" / "1"))
+    assert (tmp_path / "ids" / "1" / "record").read_text() == "_a" and (tmp_path / "_b" / "record").read_text() == "_b"
+
+
+def test_an_empty_event_export_changes_no_published_day(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    events = table(spark, "product_events", [])
+    found = {}
+    for name, t in (("before", None), ("after", tables.replace(product_events=events))):
+        sources = Sources() if t is None else Sources.isolated(t, CFG, ("opens", "web"))[0]
+        rows = refresh.merge_trend(spark, sources, tables.dashboard_snapshot, CFG).where("metric in ('op', 'web')")
+        found[name] = sorted(map(tuple, rows.collect()))
+    assert found["after"] == found["before"] and any(value for *_, value in found["after"])
+
+
+@pytest.mark.parametrize("missing", ["steps", "funnel"])
+def test_a_pair_of_steps_needs_both_its_sources(spark, sf0001, missing):
+    tables = Tables(spark, sf0001)
+    sources, _ = Sources.isolated(tables, CFG, [n for n in ("steps", "funnel") if n != missing])
+    rows = refresh.mixed_refresh(spark, headline.headline_row(spark, sources, CFG), sources, tables.dashboard_snapshot, CFG)
+    origin = {r.metric: r.origin for r in rows.where("block = 'STEPX' and arm = 'n'").collect()}
+    assert {origin["registration_started"], origin["registration_finished"]} == {"carried"}
+    assert origin["otp_started"] == ("carried" if missing == "steps" else "fresh")
+
+
+def test_sources_that_share_a_read_equal_those_built_alone(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    names = ("cohort", "doctor", "steps", "opens", "web")
+    shared, failures = Sources.isolated(tables, CFG, names)
+    alone = Sources.lazy(tables, CFG, names)
+    assert failures == []
+    for name in names:
+        assert sorted(getattr(shared, name).collect()) == sorted(getattr(alone, name).collect()), name

@@ -16,6 +16,7 @@ from launchlens.sources.schemas import SCHEMAS
 from launchlens.sql import reference_sql
 from tests.build import at, table
 from tests.compare import duckdb_rows, spark_rows
+from tests.plain import PlainTables
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +61,24 @@ def skewed(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", ["trial_cohort", "trial_cohort_by_flow", "funnel_counts", "funnel_by_flow",
-                                  "funnel_members", "daily_trend", "daily_visitors", "daily_opens",
-                                  "step_users", "meeting_flags_by_email"])
+@pytest.mark.parametrize("name", ["funnel_counts", "funnel_by_flow", "funnel_members", "daily_visitors",
+                                  "daily_opens", "step_users", "meeting_flags_by_email"])
 def test_hot_keys_keep_results_exact(spark, skewed, name):
     df = getattr(jobs, name)(spark, skewed)
     dates = {f.name for f in df.schema.fields if f.dataType.typeName() == "date"}
     _, expected = duckdb_rows(skewed, reference_sql(name), list(df.columns), dates)
     assert spark_rows(df) == expected
+
+
+@pytest.mark.parametrize("sample", ["skewed", "sf001", "odd"])
+def test_cohort_and_trend_against_plain_python(spark, request, sample):
+    folder = request.getfixturevalue(sample)
+    plain = PlainTables(spark, folder, jobs.DEFAULT)
+    cohort = jobs.trial_cohort(spark, folder).first().asDict()
+    expected = plain.trial_cohort(plain.accounts(jobs.DEFAULT.flow))
+    assert cohort == {name: expected[name] for name in cohort}
+    for row in jobs.trial_cohort_by_flow(spark, folder).collect():
+        mine = plain.trial_cohort([u for u in plain.accounts() if u.landing_source == row.landing_source])
+        assert row.asDict() == {"landing_source": row.landing_source} | {c: mine[c] for c in row.asDict() if c != "landing_source"}
+    trend = {r.day: {m: r[m] for m in ("ac", "tr", "bk", "md", "rx")} for r in jobs.daily_trend(spark, folder).collect()}
+    assert trend == plain.daily_trend()
