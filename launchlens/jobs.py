@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, marketing, people, published, refresh, replay, segments, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, incremental, marketing, people, published, refresh, replay, rolling, segments, trend
+from launchlens.operators.calendar import UNITS
+from launchlens.operators.segmentation import usage_by_period
 from launchlens.plans.headline import Sources
 from launchlens.plans.population import cohort_accounts, meeting_flags, meeting_status as _meeting_status
 from launchlens.session import ensure_checkpoint_dir, run_folder
@@ -131,6 +133,20 @@ def daily_trend_by_flow(spark: SparkSession, folder: str, cfg: DashboardConfig =
     return trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, cfg, by_flow=True)
 
 
+def incremental_trend(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT.at("2026-11-01T06:00:00Z"),
+                      store: str | None = None) -> DataFrame:
+    """Bring the daily figures up to date from rows landed since the last refresh; returns the restated days.
+
+    Without a `store` to go on from, the refresh of the day before runs first.
+    """
+    ensure_checkpoint_dir(spark)
+    t = _t(spark, folder)
+    figures = incremental.trend_store(t, store or run_folder(spark, "incremental_trend"))
+    if store is None:
+        incremental.refresh_trend(t, cfg.at(cfg.as_of - dt.timedelta(days=1)), figures)
+    return incremental.refresh_trend(t, cfg, figures)
+
+
 # Product events -------------------------------------------------------------
 
 def daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -159,6 +175,18 @@ def event_segmentation(spark: SparkSession, folder: str, cfg: DashboardConfig =
                                      ("landing_source", cfg.flow))
 
 
+def event_usage(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Events and distinct users of every tracked event per hour, day, week and month."""
+    return usage_by_period(_t(spark, folder).product_events, UNITS, cfg.launch_day, cfg.as_of_day)
+
+
+def rolling_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
+    """Distinct users of the last 7 and 28 days, estimated from daily summaries that are kept in `store`."""
+    store = store or run_folder(spark, "rolling_users")
+    rolling.add_day_sketches(_t(spark, folder).product_events, cfg, cfg.launch_day - dt.timedelta(days=27), store)
+    return rolling.rolling_users(rolling.day_sketches(spark, store), cfg)
+
+
 def opens_by_platform(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
     return events.opens_by_platform(_t(spark, folder).product_events, cfg)
 
