@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, incremental, marketing, people, published, refresh, replay, rolling, segments, trend
+from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, incremental, marketing, people, published, refresh, replay_blocks, rolling, segments, trend
 from launchlens.operators.calendar import UNITS
 from launchlens.operators.segmentation import usage_by_period
 from launchlens.plans.headline import Sources
@@ -480,5 +480,6 @@ def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardCon
 # History --------------------------------------------------------------------
 
 def replay_refresh_history(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
-    """The funnel as each daily refresh since launch published it, each gated by the day before."""
-    return replay.replay_funnel(_t(spark, folder), cfg)
+    """Every block as each daily refresh since launch published it, its funnel gated by the day before."""
+    ensure_checkpoint_dir(spark)
+    return replay_blocks.replay_history(_t(spark, folder), cfg)

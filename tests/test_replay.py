@@ -4,7 +4,8 @@ and the gate chains day to day."""
 from __future__ import annotations
 
 from launchlens import jobs
-from launchlens.plans.replay import gate_in_turn
+from launchlens.plans.replay import gate_in_turn, replay_funnel
+from launchlens.sources.tables import Tables
 
 
 def test_gate_chains_held_values(spark):
@@ -20,7 +21,7 @@ def test_gate_chains_held_values(spark):
 
 
 def test_last_refresh_matches_the_current_funnel(spark, sf001):
-    replay = jobs.replay_refresh_history(spark, sf001)
+    replay = replay_funnel(Tables(spark, sf001), jobs.DEFAULT)
     last = replay.agg({"k": "max"}).first()[0]
     final = {r.stage: r.new_value for r in replay.filter(f"k = {last}").collect()}
     funnel = {r.stage: r.value for r in jobs.full_funnel(spark, sf001).collect()}
