@@ -28,6 +28,9 @@ LEAD_FORM_VIEW_EVENTS = ("Lead form page view", "lead form page view")
 # The marketing-site page view; it carries no landing_source property.
 SITE_VISIT_EVENT = "Landing view"
 
+# Sent by the app each time it is opened.
+APP_OPENED_EVENT = "App opened"
+
 
 def _utc(value: dt.datetime | dt.date | str) -> dt.datetime:
     """An aware UTC datetime from a datetime, a date (its midnight) or ISO text."""

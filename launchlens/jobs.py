@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
-from launchlens.plans import campaigns, cohort, daily, events, forms, funnel, headline, incremental, marketing, people, published, refresh, replay_blocks, rolling, segments, trend
+from launchlens.plans import accounts, audit, campaigns, cohort, daily, events, forecast, forms, funnel, headline, incremental, marketing, people, published, refresh, replay_blocks, rolling, segments, trend
 from launchlens.operators.calendar import UNITS
 from launchlens.operators.segmentation import usage_by_period
 from launchlens.plans.headline import Sources
@@ -248,6 +249,16 @@ def linked_accounts(spark: SparkSession, folder: str, cfg: DashboardConfig = DEF
     return people.linked_accounts(t.users, t.subscriptions, t.device_tokens)
 
 
+def journey_audiences(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Who is due which message of the patient journey now."""
+    return accounts.journey_audiences(_t(spark, folder), cfg)
+
+
+def weekly_retention(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Accounts that still use the app in each week after sign-up, per sign-up week."""
+    return accounts.weekly_retention(_t(spark, folder), cfg)
+
+
 # Campaigns ------------------------------------------------------------------
 
 def campaign_totals(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
@@ -412,6 +423,25 @@ def export_blocks(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAU
     return landing.export_blocks(_t(spark, folder).dashboard_snapshot, target)
 
 
+def trend_forecast(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """The daily trend of the next four weeks, and the same method tested on the last four."""
+    t = _t(spark, folder)
+    days = [events.daily_visitors(t.product_events, cfg).select(F.lit("web").alias("metric"), "day", F.col("visitors").alias("value")),
+            events.daily_opens(t.product_events, cfg).select(F.lit("op"), "day", "opens"),
+            forms.eligibility_daily(t.form_responses, cfg).select(F.lit("ld"), "day", "completed"),
+            segments.long_rows(trend.daily_trend(t.users, t.subscriptions, t.meetings, t.prescriptions, cfg), ["day"],
+                               [("ac", "ac"), ("md", "md")]).select("metric", "day", "value")]
+    ensure_checkpoint_dir(spark)
+    series = reduce(DataFrame.union, days).checkpoint()
+    found = forecast.forecast(series, [cfg.as_of_day - dt.timedelta(days=forecast.AHEAD), cfg.as_of_day], cfg.launch_day)
+    return forecast.with_actuals(found, series, cfg.as_of_day)
+
+
+def audit_sources(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
+    """Source rows that the refresh's exact rules pass over, counted per table and rule and written for repair."""
+    return audit.audit_sources(_t(spark, folder), cfg, run_folder(spark, "audit_sources"))
+
+
 # Landing --------------------------------------------------------------------
 
 def load_business_tables(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT) -> DataFrame:
