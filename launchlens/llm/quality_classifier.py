@@ -74,14 +74,15 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit(rated: DataFrame, most_rows: int = 10_000, rounds: int = 200, sure: float = 4.5, rate: float = 0.1,
+def fit(rated: DataFrame, most_rows: int = 10_000, rounds: int = 200, sure: float = 3.0, rate: float = 0.1,
         decay: float = 1e-4) -> Grades:
     """Fit to rows of doc_id, text and grade (0, 1, ...), by gradient steps over all chosen rows.
 
-    Rows without a grade are left out.  A feature gets a weight if the share of
-    some grade or better among its rows is off by at least `sure` standard
-    deviations; the many rare words would add up to noise in long texts.  Without
-    any rated row, every document gets probability one half.
+    Rows without a grade are left out.  Every feature counts, but the less, the less
+    its rows tell: with the share of some grade or better among them off by z
+    standard deviations, it weighs in by (z^2 / (z^2 + sure^2))^2.  So the many rare
+    words do not add up to noise in long texts, and a few rated rows are of use
+    already.  Without any rated row, every document gets probability one half.
     """
     rated = rated.where("doc_id is not null and grade is not null and grade >= 0")
     chosen = rated.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).distinct()
@@ -97,14 +98,14 @@ def fit(rated: DataFrame, most_rows: int = 10_000, rounds: int = 200, sure: floa
     levels = max(1, int(grades.max()))
     above = grades[:, None] >= np.arange(1, levels + 1)
     row, count = arrays.rows_of(own), np.bincount(slots, minlength=1 << FEATURE_BITS)
-    telling = np.zeros(1 << FEATURE_BITS, bool)
+    off = np.zeros(1 << FEATURE_BITS)
     for k in range(levels):
         p = above[:, k].mean()
-        off = np.bincount(slots, above[row, k] - p, minlength=1 << FEATURE_BITS)
-        telling |= np.abs(off) > sure * np.sqrt((count + 1) * max(p * (1 - p), 1e-4))
-    used = np.flatnonzero(telling)
-    kept = telling[slots]
-    which, row = np.searchsorted(used, slots[kept]), row[kept]
+        sums = np.bincount(slots, above[row, k] - p, minlength=1 << FEATURE_BITS)
+        off = np.maximum(off, sums ** 2 / ((count + 1) * max(p * (1 - p), 1e-4)))
+    used = np.flatnonzero(count)
+    telling = (off[used] / (off[used] + sure ** 2)) ** 2
+    which = np.searchsorted(used, slots)
 
     share = np.clip(above.mean(0), 1e-3, 1 - 1e-3)
     thresholds = np.sort(np.log((1 - share) / share))
@@ -112,14 +113,14 @@ def fit(rated: DataFrame, most_rows: int = 10_000, rounds: int = 200, sure: floa
     moments = [np.zeros(len(used)), np.zeros(len(used)), np.zeros(levels), np.zeros(levels)]
     balance = 0.5 / np.maximum(np.bincount(grades, minlength=levels + 1) / len(grades), 1e-3)[grades] / (levels + 1) * 2
     for k in range(1, rounds + 1):
-        number = np.bincount(row, weights[which], minlength=len(grades))
+        number = np.bincount(row, (weights * telling)[which], minlength=len(grades))
         # The likelihood of a grade is the difference of two neighbouring tails.
         tails = np.column_stack([np.ones(len(grades)), logistic(number[:, None] - thresholds), np.zeros(len(grades))])
         slopes = tails * (1 - tails)
         at = np.arange(len(grades))
         chance = np.maximum(tails[at, grades] - tails[at, grades + 1], 1e-9)
         low, high = balance * slopes[at, grades] / chance, balance * slopes[at, grades + 1] / chance
-        step = np.bincount(which, (low - high)[row], minlength=len(used)) / len(grades) - decay * weights
+        step = telling * np.bincount(which, (low - high)[row], minlength=len(used)) / len(grades) - decay * weights
         cut = np.array([(high[grades + 1 == j].sum() - low[grades == j].sum()) / len(grades) for j in range(1, levels + 1)])
         for value, slope, m, v in ((weights, step, moments[0], moments[1]), (thresholds, cut, moments[2], moments[3])):
             m += 0.1 * (slope - m)
@@ -127,7 +128,7 @@ def fit(rated: DataFrame, most_rows: int = 10_000, rounds: int = 200, sure: floa
             value += rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-6)
         thresholds = np.maximum.accumulate(thresholds + 1e-3 * np.arange(levels))
     out = np.zeros(1 << FEATURE_BITS, np.float32)
-    out[used] = weights
+    out[used] = weights * telling
     return Grades(out, thresholds)
 
 
