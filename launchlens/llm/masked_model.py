@@ -10,10 +10,10 @@ and the token's share of all that was counted under it gives the rest.  Numbers
 the leaves of a Huffman tree, and a prediction is a walk of yes-or-no steps, so it
 costs little for frequent tokens and hardly more with many numbers.
 
-Training covers all texts: tasks start from the same weights, go over their part
-of the corpus with one position in `masked` hidden, and the averages of what they
-learn, weighted by use, start the next round.  Frequencies come from all texts
-too.
+Training covers all texts: tasks start from the same weights and go over their part
+of the corpus, and the averages of what they learn, weighted by use, start the next
+round.  Over the rounds every position is hidden and predicted once.  Frequencies
+come from all texts too.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ WIDTH = 32
 SIDES = (-2, -1, 1, 2)
 BATCH = 4096
 BLOCK = 4096  # rows of weights that tasks hand over together
+TOGETHER = 8  # partitions of texts that one task learns from
 LEARNT = "part int, block int, places binary, uses binary, change binary"
 
 
@@ -246,10 +247,16 @@ def averaged(rows: pa.Table) -> pa.Table:
                      "change": pa.array([mean.tobytes()], pa.binary())})
 
 
-def train(docs: DataFrame, rounds: int = 2, masked: int = 8, text: str = "text") -> Model:
-    """A model of all texts; null and empty ones teach nothing."""
+def train(docs: DataFrame, rounds: int = 2, text: str = "text") -> Model:
+    """A model of all texts; null and empty ones teach nothing.
+
+    Each task hands over all weights that it changed, so a task takes `TOGETHER`
+    partitions of the texts, as long as every core has one.
+    """
     texts = docs.select(text)
     model = Model.new(texts)
+    cores, partitions = docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
+    parts = texts.coalesce(max(1, cores, partitions // TOGETHER))
     for k in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -260,14 +267,13 @@ def train(docs: DataFrame, rounds: int = 2, masked: int = 8, text: str = "text")
                 for _, offsets, data in arrays.pieces(batch.column(0)):
                     token, own = token_hashes(data, offsets)
                     number = own_model.numbers(token)
-                    hidden = np.flatnonzero(arrays.mix(np.arange(len(number), dtype=np.uint64) * np.uint64(rounds) + np.uint64(turn))
-                                            % np.uint64(masked) == 0)
+                    hidden = np.flatnonzero(arrays.mix(np.arange(len(number), dtype=np.uint64)) % np.uint64(rounds) == turn)
                     for a in range(0, len(hidden), BATCH):
                         at = hidden[a:a + BATCH]
                         own_model.predict(own_model.contexts(number, own, at), number[at], learn)
             yield learn.learnt(start.value)
 
-        learnt = texts.mapInArrow(run, LEARNT).groupBy("part", "block").applyInArrow(averaged, LEARNT).toArrow()
+        learnt = parts.mapInArrow(run, LEARNT).groupBy("part", "block").applyInArrow(averaged, LEARNT).toArrow()
         model = replace(model, weights=[w.copy() for w in model.weights])
         for part, at, _, change in unpacked(learnt):
             model.weights[part][at] += change

@@ -179,7 +179,7 @@ def test_grades_on_held_out_texts(spark):
 def test_likelihood_prefers_texts_in_order(spark):
     draw = random.Random(5)
     texts = [" ".join(f"a{k % 10}" for k in range(s, s + 200)) for s in range(300)]
-    model = masked_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), masked=2)
+    model = masked_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     mixed = " ".join(draw.sample(texts[0].split(), 200))
     rows = masked_model.score(spark.createDataFrame([(texts[0],), (mixed,), (None,)], "text string").coalesce(1), model).collect()
     assert rows[0].likelihood["mean"] > rows[1].likelihood["mean"] + 0.5
