@@ -484,17 +484,17 @@ def stream_ingest_events(spark: SparkSession, folder: str, cfg: DashboardConfig
 
 def stream_daily_opens(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_daily_opens", cfg, store, ingest.daily_opens_count(cfg))
-    return ingest.latest_counts(spark, daily_table, "day date, opens long", ["day"]).select("day", "opens")
+    return ingest.daily_totals(spark, daily_table, "day date, opens long", ["day"]).select("day", "opens")
 
 
 def stream_daily_visitors(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_daily_visitors", cfg, store, ingest.daily_visitors_count(cfg))
-    return ingest.latest_counts(spark, daily_table, "day date, visitors long", ["day"]).select("day", "visitors")
+    return ingest.daily_totals(spark, daily_table, "day date, visitors long", ["day"]).select("day", "visitors")
 
 
 def stream_step_users(spark: SparkSession, folder: str, cfg: DashboardConfig = DEFAULT, store: str | None = None) -> DataFrame:
     _, daily_table = _event_stream(spark, folder, "stream_step_users", cfg, store, ingest.daily_step_users_count(cfg))
-    return ingest.latest_counts(spark, daily_table, "step string, day date, users long", ["step", "day"]).select(
+    return ingest.daily_totals(spark, daily_table, "step string, day date, users long", ["step", "day"]).select(
         "step", "day", "users")
 
 
@@ -503,7 +503,7 @@ def stream_eligibility_daily(spark: SparkSession, folder: str, cfg: DashboardCon
     query = ingest.start_response_stream(spark, f"{folder}/form_responses.parquet*", "*.parquet", cfg,
                                          f"{base}/responses", f"{base}/daily", f"{base}/checkpoint")
     query.awaitTermination()
-    return ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long", ["day"]).select(
+    return ingest.daily_totals(spark, f"{base}/daily", "day date, completed long, eligible long", ["day"]).select(
         "day", "completed", "eligible")
 
 

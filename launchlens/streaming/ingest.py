@@ -6,17 +6,22 @@ nothing that already landed:
 
 1. Rows arriving more than the lateness tolerance after their event time are
    left out (a per-row rule, so the result does not depend on arrival order).
-2. The batch is de-duplicated, then anti-joined with the landed table on the
-   days it touches; only unseen ids are appended, partitioned by day.  The
-   landed table is the de-duplication state, so no id set is held in memory.
-3. Daily counts are recomputed from the landed table for the touched days only
-   and appended with the batch id; `latest_counts` reads, per day, the rows of
-   the newest batch that touched it.  Late rows therefore update earlier days,
-   a replayed batch appends the same values again, and nothing is ever deleted.
+2. The batch is de-duplicated, then joined with the ids landed on the days it
+   touches; only unseen rows go on and are appended, by day, with the batch id.
+   The landed table is the de-duplication state, so no id set is held in memory.
+3. Daily counts are kept as differences: each batch adds what its own new rows
+   change, and `daily_totals` adds the differences up.  Users are counted once a
+   day, so a table of the users seen per day tells which of them are new.  Late
+   rows therefore update earlier days, and no batch counts a day again.
+
+A batch that is run again, after a stop at any point, finds the state of the
+batches before it, as all tables carry batch ids.  It lands what is missing and
+writes the same differences once more, which count once.  Batch ids come from the
+query's checkpoint, so tables and checkpoint belong together.
 
 The touched days of a batch are collected to the driver: they are bounded by the
 calendar (about a week per live batch under the lateness rule), and a static
-filter on them prunes the landed table's partitions.
+filter on them prunes the tables' partitions.
 
 Progress is tracked in the query's checkpoint folder.
 """
@@ -24,6 +29,7 @@ Progress is tracked in the query's checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +41,21 @@ from launchlens.sources.schemas import FORM_RESPONSES, PRODUCT_EVENTS
 
 LANDED_EVENTS_SCHEMA = (
     "event_id long, user_id long, event string, ts timestamp, received_at timestamp, "
-    "properties map<string,string>, landing_source string, day date")
-LANDED_RESPONSES_SCHEMA = "token string, form_id string, qualified string, day date"
+    "properties map<string,string>, landing_source string, batch_id long, day date")
+LANDED_RESPONSES_SCHEMA = "token string, form_id string, qualified string, batch_id long, day date"
 
-DailyCount = Callable[[DataFrame], DataFrame]
+
+class DailyCount(NamedTuple):
+    """What a stream counts per day.
+
+    `count` gives the counts of rows that were never seen before.  With `once`, it
+    first gives the rows' distinct members (columns `schema`, one of them `day`),
+    and `count` gets those that no earlier batch had.
+    """
+
+    count: Callable[[DataFrame], DataFrame]
+    once: Callable[[DataFrame], DataFrame] | None = None
+    schema: str = "user_id long, day date"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -61,54 +78,70 @@ def _batch_days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select("day").distinct().collect()]
 
 
-def _append_unseen(batch: DataFrame, table: str, keys: list[str], schema: str, days: list) -> None:
-    """Append the rows of `batch` whose keys are not yet in `table`.
+def _new_rows(batch: DataFrame, table: str, keys: list[str], schema: str, days: list, batch_id: int) -> DataFrame:
+    """The rows of `batch` that no earlier batch landed; `landed` tells which of them this one did, before a stop.
 
-    Only the partitions of the batch's days are read back (a static partition
-    filter), and the appended rows are laid out by range on (day, id) so each day
-    lands in few files even when one day is hot.
+    Of the table, only the keys on the batch's days are read (a static partition filter).
     """
-    spark = batch.sparkSession
-    landed = read_or_empty(spark, table, schema)
-    seen = landed.filter(F.col("day").isin(days)).select(*keys)
-    unseen = batch.join(seen, keys, "left_anti")
-    unseen.repartitionByRange(*keys).write.mode("append").partitionBy("day").parquet(table)
+    known = read_or_empty(batch.sparkSession, table, schema).filter(F.col("day").isin(days))
+    known = known.select(*keys, F.lit(True).alias("landed"), F.coalesce("batch_id", F.lit(-1)).alias("batch_id"))
+    return batch.join(known, keys, "left").filter(F.col("landed").isNull() | (F.col("batch_id") == batch_id)).drop("batch_id")
+
 
+def _append(rows: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
+    """Append rows by range on (day, id), so each day lands in few files even when one day is hot."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartitionByRange(*keys)
+     .write.mode("append").partitionBy("day").parquet(table))
 
-def _refresh_days(landed: DataFrame, days: list, count: DailyCount, table: str, batch_id: int) -> None:
-    touched = landed.filter(F.col("day").isin(days))
-    (count(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .repartition("day").write.mode("append").parquet(table))
+
+def _add_changes(new: DataFrame, days: list, counted: DailyCount, table: str, batch_id: int) -> None:
+    """Append what the new rows of a batch change in the daily counts."""
+    stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    if counted.once is None:
+        counted.count(new).select("*", stamp).coalesce(1).write.mode("append").parquet(f"{table}/changes")
+        return
+    members = counted.once(new).distinct()
+    seen = read_or_empty(new.sparkSession, f"{table}/members", f"{counted.schema}, batch_id long")
+    seen = seen.filter(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    first = members.join(seen, members.columns, "left_anti").persist()
+    counted.count(first).select("*", stamp).coalesce(1).write.mode("append").parquet(f"{table}/changes")
+    _append(first, f"{table}/members", ["day", "user_id"], batch_id)
+    first.unpersist()
+
+
+def _land(batch: DataFrame, table: str, keys: list[str], schema: str, batch_id: int, counts: dict[str, DailyCount]) -> None:
+    """Count the new rows of a batch, then land them.
+
+    Landing comes last: Spark drops what it holds of a table's readers when the table grows.
+    """
+    days = _batch_days(batch)
+    if not days:
+        return
+    new = _new_rows(batch, table, keys, schema, days, batch_id).persist()
+    for daily_table, counted in counts.items():
+        _add_changes(new, days, counted, daily_table, batch_id)
+    _append(new.filter("landed is null").drop("landed"), table, keys, batch_id)
+    new.unpersist()
 
 
-def latest_counts(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
-    """The current daily counts: per day, the rows written by the newest batch that touched it."""
-    log = read_or_empty(spark, table, f"{schema}, batch_id long")
-    newest = log.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    current = log.join(newest, ["day", "batch_id"], "left_semi").drop("batch_id")
-    return current.dropDuplicates(keys)
+def daily_totals(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """The current daily counts: the sums of all batches' changes, each batch counted once."""
+    changes = read_or_empty(spark, f"{table}/changes", f"{schema}, batch_id long").dropDuplicates([*keys, "batch_id"])
+    counts = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    return changes.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in counts))
 
 
 def event_batches(cfg: DashboardConfig, events_table: str,
                   counts: dict[str, DailyCount] | None = None) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch handler: land unseen on-time events, then refresh the daily counts."""
-    counts = counts or {}
+    """The foreachBatch handler: land unseen on-time events, then add to the daily counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.filter(on_time(cfg)).select(
             "event_id", "user_id", "event", "ts", "received_at", "properties",
             F.col("properties")["landing_source"].alias("landing_source"),
             utc_date("ts").alias("day")).dropDuplicates(["event_id"]).persist()
         try:
-            days = _batch_days(rows)
-            if not days:
-                return
-            _append_unseen(rows, events_table, ["day", "event_id"], LANDED_EVENTS_SCHEMA, days)
-            if counts:
-                landed = spark.read.schema(LANDED_EVENTS_SCHEMA).parquet(events_table)
-                for table, count in counts.items():
-                    _refresh_days(landed, days, count, table, batch_id)
+            _land(rows, events_table, ["day", "event_id"], LANDED_EVENTS_SCHEMA, batch_id, counts or {})
         finally:
             rows.unpersist()
 
@@ -116,56 +149,45 @@ def event_batches(cfg: DashboardConfig, events_table: str,
 
 
 def response_batches(cfg: DashboardConfig, responses_table: str, daily_table: str) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch handler for form responses: land unseen counted tokens, refresh daily counts."""
+    """The foreachBatch handler for form responses: land unseen counted tokens, then add to the daily counts."""
     from launchlens.functions.columns import ts_lit
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         flat = flatten_responses(batch.filter(F.col("form_id") == cfg.form_id))
         counted = flat.filter(F.col("submitted_at") >= ts_lit(cfg.launch)).select(
             "token", "form_id", "qualified", "day").persist()
         try:
-            days = _batch_days(counted)
-            if not days:
-                return
-            _append_unseen(counted, responses_table, ["day", "token"], LANDED_RESPONSES_SCHEMA, days)
-            landed = spark.read.schema(LANDED_RESPONSES_SCHEMA).parquet(responses_table)
-            _refresh_days(landed, days, daily_responses, daily_table, batch_id)
+            _land(counted, responses_table, ["day", "token"], LANDED_RESPONSES_SCHEMA, batch_id,
+                  {daily_table: DailyCount(daily_responses)})
         finally:
             counted.unpersist()
 
     return handle
 
 
-def daily_responses(landed: DataFrame) -> DataFrame:
-    return landed.filter(F.col("day").isNotNull()).groupBy("day").agg(
+def daily_responses(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("day").isNotNull()).groupBy("day").agg(
         F.count(F.lit(1)).alias("completed"), F.count_if(F.col("qualified") == "yes").alias("eligible"))
 
 
 def daily_opens_count(cfg: DashboardConfig) -> DailyCount:
-    def count(landed: DataFrame) -> DataFrame:
-        opens = landed.filter(F.col("event").isin(list(cfg.lead_form_views)) & (F.col("landing_source") == cfg.flow))
-        return opens.groupBy("day").agg(F.count(F.lit(1)).alias("opens"))
-    return count
+    opened = F.col("event").isin(list(cfg.lead_form_views)) & (F.col("landing_source") == cfg.flow)
+    return DailyCount(lambda rows: rows.filter(opened).groupBy("day").agg(F.count(F.lit(1)).alias("opens")))
 
 
 def daily_visitors_count(cfg: DashboardConfig) -> DailyCount:
-    def count(landed: DataFrame) -> DataFrame:
-        visits = landed.filter((F.col("event") == cfg.site_visit_event) & F.col("user_id").isNotNull())
-        return visits.groupBy("day").agg(F.count_distinct("user_id").alias("visitors"))
-    return count
+    visited = (F.col("event") == cfg.site_visit_event) & F.col("user_id").isNotNull()
+    return DailyCount(lambda users: users.groupBy("day").agg(F.count(F.lit(1)).alias("visitors")),
+                      lambda rows: rows.filter(visited).select("user_id", "day"))
 
 
 def daily_step_users_count(cfg: DashboardConfig) -> DailyCount:
-    def count(landed: DataFrame) -> DataFrame:
-        pairs = []
-        for step, event in cfg.steps:
-            pairs += [F.lit(event), F.lit(step)]
-        rows = landed.filter(F.col("event").isin([e for _, e in cfg.steps])
-                             & (F.col("landing_source") == cfg.flow) & F.col("user_id").isNotNull())
-        return rows.groupBy(F.create_map(*pairs)[F.col("event")].alias("step"), "day").agg(
-            F.count_distinct("user_id").alias("users"))
-    return count
+    step = F.create_map(*[F.lit(x) for name, event in cfg.steps for x in (event, name)])[F.col("event")]
+    taken = (F.col("event").isin([e for _, e in cfg.steps])
+             & (F.col("landing_source") == cfg.flow) & F.col("user_id").isNotNull())
+    return DailyCount(lambda users: users.groupBy("step", "day").agg(F.count(F.lit(1)).alias("users")),
+                      lambda rows: rows.filter(taken).select(step.alias("step"), "user_id", "day"),
+                      "step string, user_id long, day date")
 
 
 def start_event_stream(spark: SparkSession, source_dir: str, file_glob: str, cfg: DashboardConfig,

@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from launchlens import jobs
@@ -58,7 +59,7 @@ def test_restart_gives_the_batch_result(spark, sf0001, tmp_path):
     assert sorted(landed.select(*cols).collect()) == sorted(expected.select(*cols).collect())
     assert landed.filter(F.col("event_id") == 987654321).count() == 0
 
-    opens = {r.day: r.opens for r in ingest.latest_counts(spark, f"{base}/opens", "day date, opens long", ["day"]).collect()}
+    opens = {r.day: r.opens for r in ingest.daily_totals(spark, f"{base}/opens", "day date, opens long", ["day"]).collect()}
     exact = {r.day: r.opens for r in batch_events.daily_opens(raw, CFG).collect() if r.opens}
     assert {d: v for d, v in opens.items() if CFG.launch_day <= d <= CFG.as_of_day} == exact
 
@@ -69,13 +70,37 @@ def test_replayed_batch_changes_nothing(spark, sf0001, tmp_path):
     handle = ingest.event_batches(CFG, f"{base}/events", {f"{base}/steps": ingest.daily_step_users_count(CFG)})
     handle(raw, 0)
     schema = "step string, day date, users long"
-    first = sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect())
+    first = sorted(ingest.daily_totals(spark, f"{base}/steps", schema, ["step", "day"]).collect())
     handle(raw, 0)
     landed = spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(f"{base}/events")
     assert landed.count() == landed.select("event_id").distinct().count() == raw.select("event_id").distinct().count()
-    assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
+    assert sorted(ingest.daily_totals(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
     handle(raw.limit(10), 1)
-    assert sorted(ingest.latest_counts(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
+    assert sorted(ingest.daily_totals(spark, f"{base}/steps", schema, ["step", "day"]).collect()) == first
+
+
+def test_a_batch_stopped_at_any_point_counts_once(spark, sf0001, tmp_path):
+    base, schema = str(tmp_path / "out"), "day date, visitors long"
+    raw = spark.read.schema(PRODUCT_EVENTS).parquet(os.path.join(sf0001, "product_events.parquet")).cache()
+    early, late = raw.filter("event_id % 3 != 0"), raw.filter("event_id % 3 != 1")
+    visitors = ingest.daily_visitors_count(CFG)
+
+    def stop(rows):
+        raise RuntimeError("stopped")
+
+    whole = ingest.event_batches(CFG, f"{base}/events", {f"{base}/visitors": visitors})
+    broken = ingest.event_batches(CFG, f"{base}/events", {f"{base}/visitors": visitors, f"{base}/other": ingest.DailyCount(stop)})
+    landing_only = ingest.event_batches(CFG, f"{base}/events")
+    whole(early, 0)
+    with pytest.raises(RuntimeError):
+        broken(late, 1)  # counted, not landed
+    landing_only(late.limit(400), 1)  # landed in part
+    whole(late, 1)
+    got = {r.day: r.visitors for r in ingest.daily_totals(spark, f"{base}/visitors", schema, ["day"]).collect()}
+    exact = {r.day: r.visitors for r in batch_events.daily_visitors(raw, CFG).collect() if r.visitors}
+    assert {d: v for d, v in got.items() if CFG.launch_day <= d <= CFG.as_of_day} == exact
+    landed = spark.read.schema(ingest.LANDED_EVENTS_SCHEMA).parquet(f"{base}/events")
+    assert landed.count() == raw.select("event_id").distinct().count()
 
 
 def test_files_arriving_newest_first_give_the_same_result(spark, sf0001, tmp_path):
@@ -88,7 +113,7 @@ def test_files_arriving_newest_first_give_the_same_result(spark, sf0001, tmp_pat
     counts = {f"{base}/visitors": ingest.daily_visitors_count(CFG)}
     _run(spark, landing, base, counts)
     raw = spark.read.schema(PRODUCT_EVENTS).parquet(landing)
-    got = {r.day: r.visitors for r in ingest.latest_counts(spark, f"{base}/visitors", "day date, visitors long",
+    got = {r.day: r.visitors for r in ingest.daily_totals(spark, f"{base}/visitors", "day date, visitors long",
                                                             ["day"]).collect()}
     exact = {r.day: r.visitors for r in batch_events.daily_visitors(raw, CFG).collect() if r.visitors}
     assert {d: v for d, v in got.items() if CFG.launch_day <= d <= CFG.as_of_day} == exact
@@ -104,7 +129,7 @@ def test_response_stream_replay_matches_the_daily_counts(spark, sf0001, tmp_path
     handle(raw, 0)
     handle(raw, 0)
     handle(raw.limit(50), 1)
-    got = sorted(ingest.latest_counts(spark, f"{base}/daily", "day date, completed long, eligible long",
+    got = sorted(ingest.daily_totals(spark, f"{base}/daily", "day date, completed long, eligible long",
                                       ["day"]).select("day", "completed", "eligible").collect())
     assert got == sorted(forms.eligibility_daily(raw, CFG).collect())
 
