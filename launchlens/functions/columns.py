@@ -115,3 +115,8 @@ def array_total(values: ColumnOrName) -> Column:
     """Sum of a long array, skipping null elements; a null array gives 0."""
     arr = F.filter(_col(values), lambda x: x.isNotNull())
     return F.coalesce(F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x), F.lit(0).cast("long"))
+
+
+def estimated_distinct(column: str | Column, precision: int = 14) -> Column:
+    """Aggregate: distinct values from a sketch of 2^precision registers; at 14, at most 16 KB and a standard error under 1 %."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(precision)))

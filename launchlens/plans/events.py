@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchlens.config import DashboardConfig
+from launchlens.functions.columns import estimated_distinct
 from launchlens.operators.calendar import date_spine, gap_fill
 from launchlens.operators.combine import stack_and_sum
 from launchlens.operators.segmentation import event_segmentation as _segmentation
@@ -51,15 +52,13 @@ def daily_opens(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
     return gap_fill(_spine(events, cfg), daily, ["day"], ["opens"])
 
 
-def daily_visitors(events: DataFrame, cfg: DashboardConfig, approximate: bool = False,
-                   rsd: float = 0.01) -> DataFrame:
+def daily_visitors(events: DataFrame, cfg: DashboardConfig, approximate: bool = False) -> DataFrame:
     """Distinct site visitors per day, all traffic (the site event has no flow).
 
-    With `approximate`, a HyperLogLog++ sketch per day replaces the exact
-    distinct count, with relative standard deviation `rsd`.
+    With `approximate`, a small sketch per day replaces the exact distinct count.
     """
     visits = select_events(events, cfg.site_visit_event, cfg.launch_day, cfg.as_of_day)
-    count = F.approx_count_distinct("user_id", rsd) if approximate else F.count_distinct("user_id")
+    count = estimated_distinct("user_id") if approximate else F.count_distinct("user_id")
     daily = visits.groupBy("day").agg(count.alias("visitors"))
     return gap_fill(_spine(events, cfg), daily, ["day"], ["visitors"])
 
@@ -110,12 +109,11 @@ def step_counts(activity: DataFrame, cfg: DashboardConfig) -> DataFrame:
     return stack_and_sum([per_step, _all_steps(activity, cfg)], ["step"], ["users_summed", "users_distinct"])
 
 
-def approx_step_users(events: DataFrame, cfg: DashboardConfig, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per onboarding step over the range, estimated with a HyperLogLog++ sketch."""
+def approx_step_users(events: DataFrame, cfg: DashboardConfig) -> DataFrame:
+    """Distinct users per onboarding step over the range, estimated with one sketch per step."""
     names = [e for _, e in cfg.steps]
     rows = select_events(events, names, cfg.launch_day, cfg.as_of_day, flow_only(cfg))
-    per_step = rows.groupBy(_step_name(cfg).alias("step")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+    per_step = rows.groupBy(_step_name(cfg).alias("step")).agg(estimated_distinct("user_id").alias("users"))
     return stack_and_sum([per_step, _all_steps(events, cfg)], ["step"], ["users"])
 
 
