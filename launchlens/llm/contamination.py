@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from launchlens.llm import arrays
-from launchlens.llm.frames import annotate
+from launchlens.llm.frames import annotate, unused
 
 TABLE_BITS = 20
 STRETCH = 128  # search positions that one walker covers
@@ -150,7 +150,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, bloc
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k) if blocks > 1 else items
         shared = session.sparkContext.broadcast(patterns([tuple(r) for r in rows.collect()], window))
-        part = into if k == 0 else f"{into}_next"
+        part = into if k == 0 else unused(docs, f"{into}_next")
         docs = annotate(docs, part, FOUND, lambda batch, own=shared: search(batch.column(text), own.value))
         if k:
             docs = docs.withColumn(into, F.struct(

@@ -35,6 +35,14 @@ def annotate(docs: DataFrame, into: str, fields: str, work: Callable[[pa.RecordB
     return kept.mapInArrow(run, schema)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def split_words(text: Column) -> Column:
     """What stands between white space (blanks, tabs, line breaks), in order."""
     return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")

@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from launchlens.llm import arrays
+from launchlens.llm.frames import unused
 
 PLACE_BITS = np.uint64(31)
 GROUP_BYTES = 1 << 20
@@ -49,7 +50,8 @@ class Search(NamedTuple):
     """`size` units make a window and `gram` units an anchor; `split` cuts a text into units.
 
     `earliest` gets the units, the starts of windows, and the document of each,
-    and returns the least document with an equal window.
+    and returns a smaller document with an equal window, or the window's own if
+    there is none.
     """
 
     size: int
@@ -246,8 +248,8 @@ def _texts(ids: np.ndarray, data: np.ndarray, units: Units, found: Stretches, se
          pa.array(found.first.astype(np.int32)), pa.nulls(len(begin), pa.int32()), text], PIECE)
 
 
-def repeated_spans(docs: DataFrame, search: Search, text: str = "text") -> DataFrame:
-    """Every row of `docs` with `repeated`, a list of spans (first, past) in units; spans may overlap, in no order.
+def repeated_spans(docs: DataFrame, search: Search, text: str, into: str) -> DataFrame:
+    """Every row of `docs` with a new column `into`, a list of spans (first, past) in units; spans may overlap, in no order.
 
     doc_id tells texts apart and orders them; rows with equal ids are taken for
     copies of one row and never repeat each other.  Rows with a null id are
@@ -263,7 +265,7 @@ def repeated_spans(docs: DataFrame, search: Search, text: str = "text") -> DataF
             ids, lists = batch.column("own_id").to_numpy(zero_copy_only=False), batch.column("contents")
             bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
             contents = lists.flatten().to_numpy().view(np.uint64)
-            for begin, offsets, data in arrays.pieces(batch.column(text)):
+            for begin, offsets, data in arrays.pieces(batch.column("text")):
                 units = search.split(data, offsets)
                 found = stretches(units, search)
                 of_row = arrays.mix(np.arange(1, len(offsets), dtype=np.uint64)) & ~np.uint64(1)
@@ -273,12 +275,13 @@ def repeated_spans(docs: DataFrame, search: Search, text: str = "text") -> DataF
                 yield _whole(ids[begin:], Stretches(*(x[gone] for x in found)), search.size)
                 yield _texts(ids[begin:], data, units, Stretches(*(x[look] for x in found)), search)
 
-    pieces = (docs.join(told, F.col("doc_id") == F.col("own_id"), "left")
+    pieces = (docs.select("doc_id", F.col(text).alias("text")).join(told, F.col("doc_id") == F.col("own_id"), "left")
               .mapInArrow(cut, "anchor bigint, doc_id bigint, first int, past int, text binary"))
     spans = (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
              .mapInArrow(_compare(search), "doc_id bigint, first int, past int")
-             .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list(F.struct("first", "past")).alias("repeated")))
-    return docs.join(spans, F.col("doc_id") == F.col("own_id"), "left").drop("own_id")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias(into)))
+    owner = unused(docs, "span_owner")
+    return docs.join(spans.withColumnRenamed("doc_id", owner), F.col("doc_id") == F.col(owner), "left").drop(owner)
 
 
 def removed_units(spans: pa.Array, own: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from launchlens.llm import arrays, repeats
-from launchlens.llm.frames import annotate
+from launchlens.llm.frames import annotate, unused
 
 GRAM_WORDS = 5
 
@@ -54,13 +54,14 @@ def remove_repeats(docs: DataFrame, size: int = 13, text: str = "text", into: st
     short texts lose nothing (null counts as empty); of equal texts the one with
     the least doc_id stays.  Rows with equal ids are taken for copies of one row.
     """
-    found = repeats.repeated_spans(docs, repeats.Search(size, GRAM_WORDS, words_of, deep_nodes(size)), text)
+    spans = unused(docs, "repeated")
+    found = repeats.repeated_spans(docs, repeats.Search(size, GRAM_WORDS, words_of, deep_nodes(size)), text, spans)
 
     def work(batch: pa.RecordBatch) -> list:
         parts = []
         for first, offsets, data in arrays.pieces(batch.column(text)):
             starts, ends, own = arrays.tokens(data, offsets, arrays.BY_SPACE)
-            gone = repeats.removed_units(batch.column("repeated").slice(first, len(offsets) - 1), own)
+            gone = repeats.removed_units(batch.column(spans).slice(first, len(offsets) - 1), own)
             removed = arrays.per_row(gone, own)
             # Each kept word with one space before it; the first space of a text is cut off.
             starts, sizes = starts[~gone], (ends - starts)[~gone]
@@ -74,4 +75,4 @@ def remove_repeats(docs: DataFrame, size: int = 13, text: str = "text", into: st
             return [[], [], []]
         return [np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), [x for p in parts for x in p[2]]]
 
-    return annotate(found, into, "n_words bigint, n_removed bigint, text string", work).drop("repeated")
+    return annotate(found, into, "n_words bigint, n_removed bigint, text string", work).drop(spans)

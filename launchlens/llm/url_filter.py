@@ -23,6 +23,9 @@ CANONICAL_TAG = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?(
 REFRESH_TAG = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=([^"'\s>]+)"""
 
 
+HAS_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:"
+
+
 class Rule(NamedTuple):
     """`verdict` (allow or block) for a host, its subdomains, and paths that start with `path`."""
 
@@ -50,6 +53,22 @@ def fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return out
 
 
+def linked_address(link: Column, host: Column, path: Column) -> Column:
+    """Host and path that a link leads to from a page with `host` and `path`; empty for an empty link or one to no page.
+
+    Relative links start from the page's folder, or with a slash from its host.
+    """
+    own = F.regexp_extract(link, "^[^?#]*", 0)
+    folder = F.concat(F.regexp_extract(path, "(?s)^(.*)/", 1), F.lit("/"))
+    full = F.when(own == "", path).when(F.startswith(own, F.lit("/")), own).otherwise(F.concat(folder, own))
+    steps = F.aggregate(F.split(full, "/"), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))))
+    return (F.when(link == "", "").when(link.rlike(HAS_SCHEME), F.concat(host_of(link), path_of(link)))
+            .when(F.startswith(link, F.lit("//")), F.concat(host_of(F.concat(F.lit("http:"), link)), path_of(F.concat(F.lit("http:"), link))))
+            .otherwise(F.concat(host, F.when(full.contains("/."), F.concat_ws("/", steps)).otherwise(full))))
+
+
 def settled(host: Column, path: Column) -> Column:
     """Where a site sends an address by convention: the bare host, no trailing slash, index page or `.html`."""
     return F.concat(F.regexp_replace(host, r"^(www|m|amp)\.", ""), F.regexp_replace(path, r"(/index)?(\.html?|/)?$", ""))
@@ -68,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
                         F.array(*(F.regexp_extract("html", tag, 1) for tag in (CANONICAL_TAG, REFRESH_TAG))).alias("sent"))
     seen = seen.withColumns({"address": F.when(F.col("host") != "", F.concat("host", "path")),
                              "own": fitting_rule(rules, F.col("host"), F.col("path"))})
-    sent = F.filter(F.transform("sent", lambda x: F.concat(host_of(x), path_of(x))), lambda x: x != "")
+    sent = F.filter(F.transform("sent", lambda x: linked_address(x, F.col("host"), F.col("path"))), lambda x: x != "")
     links = seen.select(F.col("address").alias("a"), F.explode(F.concat(
         F.array(settled(F.col("host"), F.col("path"))), F.coalesce(sent, F.array()))).alias("b"))
     groups = components(links)

@@ -61,6 +61,47 @@ def test_repeated_bytes_against_brute_force(docs):
     assert [got[i] for i in range(len(expected))] == [bytes(x) for x in expected]
 
 
+def test_longest_previous_factors():
+    draw = random.Random(2)
+    data = np.array([draw.choice(b"ab") for _ in range(900)], np.uint8)
+    data[360:540] = data[90:270]
+    at = np.array([i for i in range(900) if i % 90 <= 90 - 24])  # ten documents of 90 bytes
+    docs = np.array([3, 1, 4, 1, 5, 0, 2, 2, 5, 3])[at // 90]
+    for size in (20, 9, 8):
+        body = [data[i:i + size].tobytes() for i in at]
+        order, shared = suffix_array.suffix_order(data, at, size)
+        assert [body[i] for i in order] == sorted(body)
+        assert all(body[a][:n] == body[b][:n] and body[a][:n + 1] != body[b][:n + 1] or n == size
+                   for a, b, n in zip(order, order[1:], shared[1:]))
+        found = suffix_array.previous_factors(size)(data, at, docs)
+        least = {}
+        for b, doc in zip(body, docs):
+            least[b] = min(doc, least.get(b, doc))
+        assert [f < doc for f, doc in zip(found, docs)] == [least[b] < doc for b, doc in zip(body, docs)]
+        assert any(found < docs)
+
+
+def test_extra_columns_and_very_long_texts(spark):
+    """Texts of over half a megabyte, made up for the test; the names of extra columns are those used inside."""
+    draw = random.Random(9)
+    long = " ".join(f"w{draw.randrange(10**6)}" for _ in range(90_000))
+    rows = [(1, long, 7, "a"), (2, "start " + long[:300_000] + " end", 8, None), (2, None, 8, None), (None, long, 9, "c")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, own_id int, repeated string").selectExpr(
+        "*", "1 as contents", "2 as span_owner", "3 as found_next")
+    words = suffix_tree.remove_repeats(docs)
+    assert words.columns == [*docs.columns, "deduplicated"]
+    n = len(long[:300_000].split())
+    got = sorted((r.own_id, r.repeated or "", r.deduplicated.n_removed, r.deduplicated.n_words) for r in words.collect())
+    whole = long[300_000] == " " or long[299_999] == " "
+    assert got == [(7, "a", 0, 90_000), (8, "", 0, 0), (8, "", n - (not whole), n + 2), (9, "c", 0, 90_000)]
+    spans = {(r.own_id, r.deduplicated.n_bytes): (r.deduplicated.n_removed, r.deduplicated.n_spans) for r in suffix_array.remove_copies(docs).collect()}
+    assert spans[8, 300_010] in ((300_000, 1), (300_001, 1)) and spans[7, len(long)] == (0, 0)
+    bench = spark.createDataFrame([(k, f"w{k} x{k}") for k in range(30)] + [(99, "start")], "item_id int, text string")
+    found = contamination.find_benchmark(docs, bench, block_words=20)
+    assert found.columns == [*docs.columns, "found"]
+    assert sorted(r.found["items"] for r in found.collect()) == [[], [], [], [99]]
+
+
 def assert_similar_groups(docs, texts):
     sets = []
     for t in texts:
@@ -212,6 +253,20 @@ def test_urls_and_their_aliases(spark):
                    6: ("m.good.example", "/p", "good.example/p", "allow")}
 
 
+def test_relative_links_lead_to_aliases(spark):
+    links = {1: "/x/1", 2: "../x/./1", 3: "//bad.example/x/1?q", 4: "1#part", 5: "mailto:a@bad.example", 6: "?page=2", 7: "/go?to=http://bad.example/x/1"}
+    pages = [(k, f"http://fine.example/x/{k}0", f"<link rel=canonical href='{link}'>") for k, link in links.items()]
+    asked = spark.createDataFrame(pages, "page_id int, url string, html string").selectExpr("*", r"regexp_extract(html, '=\'(.*)\'', 1) link")
+    got = {r.page_id: r.to for r in asked.select("page_id", url_filter.linked_address(
+        asked.link, url_filter.host_of(asked.url), url_filter.path_of(asked.url)).alias("to")).collect()}
+    assert got == {1: "fine.example/x/1", 2: "fine.example/x/1", 3: "bad.example/x/1", 4: "fine.example/x/1", 5: "",
+                   6: "fine.example/x/60", 7: "fine.example/go"}
+    rules = [url_filter.Rule("block", "bad.example", "/")]
+    pages.append((8, "http://bad.example/x/1", None))
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string"), rules).collect()}
+    assert {k for k, v in verdicts.items() if v == "block"} == {3, 8}
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", licences.NOTICES["MIT"]), ("a/b/x.py", "code\nmore code"), ("a/y.py", licences.NOTICES["GPL-3.0"]),
              ("c/z.py", "code"), (None, "code"), ("a/b/c/n.py", None)] + [(f"d/{k}.py", f"line {k} of code") for k in range(50)]
@@ -239,6 +294,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert suffix_tree.remove_repeats(none).isEmpty() and suffix_array.remove_copies(none).isEmpty()
     assert similar_groups(none).isEmpty()
+    assert sentence_pieces.encode(none, queries.piece_vocabulary()).isEmpty()
+    assert contamination.find_benchmark(none, none.selectExpr("doc_id as item_id", "text")).isEmpty()
+    assert licences.file_licences(none.selectExpr("text as path", "text")).isEmpty()
+    assert url_filter.judge_urls(none.selectExpr("doc_id as page_id", "text as url", "text as html"), []).isEmpty()
     assert quality_classifier.rate(none, quality_classifier.fit(none.selectExpr("*", "1 as grade"))).isEmpty()
     assert masked_model.score(none, masked_model.train(none)).isEmpty()
     assert quality_rules.log_ratios(quality_rules.ngram_counts(none.selectExpr("*", "true as good"), "good")).sum() == 0
