@@ -255,33 +255,34 @@ def repeated_spans(docs: DataFrame, search: Search, text: str, into: str) -> Dat
     copies of one row and never repeat each other.  Rows with a null id are
     compared with nothing.
     """
+    owner, contents = unused(docs, "span_owner"), unused(docs, "span_contents")
     told = (_hashes(docs, search, text).repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id")
             .mapInArrow(_settle, "doc_id bigint, content bigint")
-            .groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list("content").alias("contents")))
+            .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list("content").alias(contents)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(batch.column("own_id").is_valid())
-            ids, lists = batch.column("own_id").to_numpy(zero_copy_only=False), batch.column("contents")
+            batch = batch.filter(batch.column(owner).is_valid())
+            ids, lists = batch.column(owner).to_numpy(zero_copy_only=False), batch.column(contents)
             bounds = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
-            contents = lists.flatten().to_numpy().view(np.uint64)
-            for begin, offsets, data in arrays.pieces(batch.column("text")):
+            hashes = lists.flatten().to_numpy().view(np.uint64)
+            for begin, offsets, data in arrays.pieces(batch.column(text)):
                 units = search.split(data, offsets)
                 found = stretches(units, search)
                 of_row = arrays.mix(np.arange(1, len(offsets), dtype=np.uint64)) & ~np.uint64(1)
-                told = contents[bounds[begin]:bounds[begin + len(offsets) - 1]] ^ np.repeat(of_row, np.diff(bounds[begin:begin + len(offsets)]))
+                told = hashes[bounds[begin]:bounds[begin + len(offsets) - 1]] ^ np.repeat(of_row, np.diff(bounds[begin:begin + len(offsets)]))
                 mine = _contents(data, units, found, search) ^ of_row[found.row]
                 gone, look = np.isin(mine, told), np.isin(mine | np.uint64(1), told)
                 yield _whole(ids[begin:], Stretches(*(x[gone] for x in found)), search.size)
                 yield _texts(ids[begin:], data, units, Stretches(*(x[look] for x in found)), search)
 
-    pieces = (docs.select("doc_id", F.col(text).alias("text")).join(told, F.col("doc_id") == F.col("own_id"), "left")
+    # All columns go along, so that the last join can use the same shuffle of the documents.
+    pieces = (docs.join(told, F.col("doc_id") == F.col(owner), "left")
               .mapInArrow(cut, "anchor bigint, doc_id bigint, first int, past int, text binary"))
     spans = (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
              .mapInArrow(_compare(search), "doc_id bigint, first int, past int")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias(into)))
-    owner = unused(docs, "span_owner")
-    return docs.join(spans.withColumnRenamed("doc_id", owner), F.col("doc_id") == F.col(owner), "left").drop(owner)
+             .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list(F.struct("first", "past")).alias(into)))
+    return docs.join(spans, F.col("doc_id") == F.col(owner), "left").drop(owner)
 
 
 def removed_units(spans: pa.Array, own: np.ndarray) -> np.ndarray:
