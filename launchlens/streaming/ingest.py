@@ -43,6 +43,7 @@ LANDED_EVENTS_SCHEMA = (
     "event_id long, user_id long, event string, ts timestamp, received_at timestamp, "
     "properties map<string,string>, landing_source string, batch_id long, day date")
 LANDED_RESPONSES_SCHEMA = "token string, form_id string, qualified string, batch_id long, day date"
+TASK_ROWS = 200_000  # about so many rows of a batch are sorted in one task, however many arrive at once
 
 
 class DailyCount(NamedTuple):
@@ -72,6 +73,23 @@ def on_time(cfg: DashboardConfig) -> Column:
     return F.col("received_at") <= F.col("ts") + F.expr(f"INTERVAL {int(cfg.late_tolerance_days)} DAYS")
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Among how many tasks to deal `rows`."""
+    return 1 + rows.count() // TASK_ROWS
+
+
+def distinct_events(cfg: DashboardConfig, batch: DataFrame) -> DataFrame:
+    """The on-time events of a batch, each once.
+
+    Rows are dealt out by id first: whole rows are sorted to find copies, and the
+    part of a large file that one task reads would be too much to sort.
+    """
+    return batch.filter(on_time(cfg)).select(
+        "event_id", "user_id", "event", "ts", "received_at", "properties",
+        F.col("properties")["landing_source"].alias("landing_source"),
+        utc_date("ts").alias("day")).repartition(tasks_for(batch), "event_id").dropDuplicates(["event_id"])
+
+
 def _batch_days(batch: DataFrame) -> list:
     """The distinct days of a batch.  Bounded by the calendar, not by the data: with the
     lateness rule a live batch touches about a week of days."""
@@ -136,10 +154,7 @@ def event_batches(cfg: DashboardConfig, events_table: str,
     """The foreachBatch handler: land unseen on-time events, then add to the daily counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(on_time(cfg)).select(
-            "event_id", "user_id", "event", "ts", "received_at", "properties",
-            F.col("properties")["landing_source"].alias("landing_source"),
-            utc_date("ts").alias("day")).dropDuplicates(["event_id"]).persist()
+        rows = distinct_events(cfg, batch).persist()
         try:
             _land(rows, events_table, ["day", "event_id"], LANDED_EVENTS_SCHEMA, batch_id, counts or {})
         finally:

@@ -147,3 +147,13 @@ def test_a_job_started_again_goes_on_with_new_files(spark, tmp_path):
     assert run() == [3] and run() == [3]
     arrive(3, 3)
     assert run() == [5]
+
+
+def test_a_file_is_not_sorted_before_its_rows_are_dealt_out(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 500)
+    raw = spark.read.schema(PRODUCT_EVENTS).parquet(os.path.join(sf0001, "product_events.parquet"))
+    once = ingest.distinct_events(CFG, raw)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Sort ")
+    sizes = [r.n for r in once.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert sum(sizes) == raw.filter(ingest.on_time(CFG)).select("event_id").distinct().count() and max(sizes) < 1000
