@@ -107,8 +107,11 @@ def _new_rows(batch: DataFrame, table: str, keys: list[str], schema: str, days:
 
 
 def _append(rows: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
-    """Append rows by range on (day, id), so each day lands in few files even when one day is hot."""
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartitionByRange(*keys)
+    """Append rows by range on (day, id), so each day lands in few files even when one day is hot.
+
+    Each task sorts its rows by day to write them, so their number is kept even too.
+    """
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).repartitionByRange(tasks_for(rows), *keys)
      .write.mode("append").partitionBy("day").parquet(table))
 
 

@@ -157,3 +157,11 @@ def test_a_file_is_not_sorted_before_its_rows_are_dealt_out(spark, sf0001, monke
     assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Sort ")
     sizes = [r.n for r in once.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert sum(sizes) == raw.filter(ingest.on_time(CFG)).select("event_id").distinct().count() and max(sizes) < 1000
+
+
+def test_a_large_batch_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id AS user_id", "date'2026-08-01' AS day")
+    ingest._append(rows, str(tmp_path / "members"), ["day", "user_id"], 0)
+    written = spark.read.parquet(str(tmp_path / "members")).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 2000 and max(r["count"] for r in written) < 300
