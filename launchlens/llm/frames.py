@@ -11,13 +11,23 @@ from pyspark.sql.types import StructField, StructType
 
 from launchlens.session import run_folder
 
+SLICE_BYTES = 4 << 20
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, about `SLICE_BYTES` at a time."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
 
 def annotate(docs: DataFrame, into: str, fields: str, work: Callable[[pa.RecordBatch], list]) -> DataFrame:
-    """Every row of `docs` with one more struct column, computed a batch at a time.
+    """Every row of `docs` with one more struct column, computed a few megabytes at a time.
 
-    `work` gets a record batch and returns one array per field of `fields` (a
-    DDL list).  All other columns pass through unchanged; an existing column
-    called `into` is replaced.
+    Spark hands over thousands of rows at once, and results for all of them could
+    take several times their size.  `work` gets a record batch and returns one
+    array per field of `fields` (a DDL list).  All other columns pass through
+    unchanged; an existing column called `into` is replaced.
     """
     kept = docs.drop(into)
     struct = StructType.fromDDL(fields)
@@ -26,7 +36,7 @@ def annotate(docs: DataFrame, into: str, fields: str, work: Callable[[pa.RecordB
     names = struct.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(work(batch), types, strict=True)]
             # By position, as two columns may share a name.
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(found, names)],

@@ -12,6 +12,7 @@ import pytest
 
 from launchlens.llm import (contamination, licences, masked_model, quality_classifier, quality_rules, queries,
                             sentence_pieces, suffix_array, suffix_tree, url_filter)
+from launchlens.llm.frames import annotate
 from launchlens.llm.similar_documents import similar_groups
 from launchlens.operators.components import components
 
@@ -301,3 +302,9 @@ def test_empty_tables(spark):
     assert quality_classifier.rate(none, quality_classifier.fit(none.selectExpr("*", "1 as grade"))).isEmpty()
     assert masked_model.score(none, masked_model.train(none)).isEmpty()
     assert quality_rules.log_ratios(quality_rules.ngram_counts(none.selectExpr("*", "true as good"), "good")).sum() == 0
+
+
+def test_long_texts_are_worked_on_a_few_at_a_time(spark):
+    docs = spark.range(6, numPartitions=1).selectExpr("id AS doc_id", "repeat('a', 3000000) AS text")
+    rows = annotate(docs, "seen", "rows int", lambda batch: [[batch.num_rows] * batch.num_rows]).select("doc_id", "seen.rows").collect()
+    assert [r.doc_id for r in rows] == list(range(6)) and max(r.rows for r in rows) <= 2
