@@ -43,7 +43,8 @@ LANDED_EVENTS_SCHEMA = (
     "event_id long, user_id long, event string, ts timestamp, received_at timestamp, "
     "properties map<string,string>, landing_source string, batch_id long, day date")
 LANDED_RESPONSES_SCHEMA = "token string, form_id string, qualified string, batch_id long, day date"
-TASK_ROWS = 200_000  # about so many rows of a batch are sorted in one task, however many arrive at once
+TASK_ROWS = 200_000  # about so many rows of a batch are sorted in one task
+MOST_TASKS = 200  # rows dealt among more tasks than this are first gathered in memory and sorted (Spark's default)
 
 
 class DailyCount(NamedTuple):
@@ -74,8 +75,13 @@ def on_time(cfg: DashboardConfig) -> Column:
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """Among how many tasks to deal `rows`."""
-    return 1 + rows.count() // TASK_ROWS
+    """Among how many tasks to deal `rows`.
+
+    A file may hold many millions of rows that one task reads, so those rows must go
+    straight to their tasks' files.  In a batch beyond `TASK_ROWS * MOST_TASKS` rows,
+    each task therefore gets more rows instead.
+    """
+    return min(MOST_TASKS, 1 + rows.count() // TASK_ROWS)
 
 
 def distinct_events(cfg: DashboardConfig, batch: DataFrame) -> DataFrame:

@@ -165,3 +165,17 @@ def test_a_large_batch_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
     ingest._append(rows, str(tmp_path / "members"), ["day", "user_id"], 0)
     written = spark.read.parquet(str(tmp_path / "members")).groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in written) == 2000 and max(r["count"] for r in written) < 300
+
+
+def test_a_very_large_batch_is_dealt_out_without_gathering_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "TASK_ROWS", 10)
+    at = F.timestamp_seconds(F.lit(1_785_600_000))
+    raw = spark.range(5000).select(
+        F.col("id").alias("event_id"), F.col("id").alias("user_id"), F.lit("Landing view").alias("event"),
+        at.alias("ts"), at.alias("received_at"), F.create_map(F.lit("platform"), F.lit("web")).alias("properties"))
+    most = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    once = ingest.distinct_events(CFG, raw)
+    assert once.count() == 5000 and once.rdd.getNumPartitions() <= most
+    ingest._append(once, str(tmp_path / "events"), ["day", "event_id"], 0)
+    landed = spark.read.parquet(str(tmp_path / "events"))
+    assert landed.count() == 5000 and landed.select(F.input_file_name()).distinct().count() <= most
