@@ -61,11 +61,16 @@ def pieces(column: pa.Array | pa.ChunkedArray, most: int = PIECE_BYTES) -> Itera
         first = last
 
 
+def looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """`table[data]` for a table from byte to byte, several times faster."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), np.uint8)
+
+
 def tokens(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of one class, within a row: their starts, ends, and the rows' offsets into them."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    kind = classes[data]
+    kind = looked_up(classes, data)
     edge = np.empty(len(data), bool)
     edge[0] = True
     np.not_equal(kind[1:], kind[:-1], out=edge[1:])
@@ -95,7 +100,10 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running sums from which `span_hashes` takes the hash of any stretch of bytes."""
     up, _ = _powers(max(PIECE_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * up[:len(data)], out=sums[1:])
+    own = sums[1:]
+    np.take(BYTE_CODES, data, out=own, mode="clip")  # with the usual mode, `take` would copy
+    own *= up[:len(data)]
+    np.cumsum(own, out=own)
     return sums
 
 
@@ -120,6 +128,13 @@ def rows_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def sort_rows(values: np.ndarray, offsets: np.ndarray) -> None:
+    """Sort each row's values in place: many small sorts take far less time than one of all rows."""
+    ends = offsets.tolist()
+    for start, end in zip(ends, ends[1:]):
+        values[start:end].sort()
+
+
 def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of `values` over each row's tokens."""
     sums = np.zeros(len(values) + 1, np.int64)

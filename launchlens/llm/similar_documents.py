@@ -28,7 +28,9 @@ from launchlens.llm.frames import few, stored
 from launchlens.operators.components import components
 
 SHINGLE = 5
+PIECE_BYTES = 1 << 18  # texts handled at once; arrays for more of them take fresh memory every time
 COUNT_BITS = 20
+BLOCK = 1024  # neighbouring counts that tasks hand over together
 RANGES = 256
 PAIRED = 128  # documents with fewer shingles index frequent ones in pairs
 IDS_SENT = 4_000_000  # candidate ids that are broadcast; more of them are joined by a shuffle
@@ -37,25 +39,25 @@ IDS_SENT = 4_000_000  # candidate ids that are broadcast; more of them are joine
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each row as ascending hashes, and the rows' offsets into them."""
     starts, ends, own = arrays.tokens(data, offsets, arrays.BY_SPACE)
-    codes = arrays.span_hashes(arrays.prefix_sums(arrays.LOWER[data]), starts, ends)
-    row = arrays.rows_of(own)
-    h = arrays.window_hashes(codes, SHINGLE)
-    inside = row[:len(h)] == row[SHINGLE - 1:SHINGLE - 1 + len(h)]
-    h, at = [h[inside]], [row[:len(h)][inside]]
-    many = np.diff(own)
-    for n in range(1, SHINGLE):  # too short for a shingle: the whole sequence is one
+    codes = arrays.span_hashes(arrays.prefix_sums(arrays.looked_up(arrays.LOWER, data)), starts, ends)
+    many, row = np.diff(own), arrays.rows_of(own)
+    windows = arrays.window_hashes(codes, SHINGLE)
+    inside = row[:len(windows)] == row[SHINGLE - 1:SHINGLE - 1 + len(windows)]
+    lengths = np.where(many < SHINGLE, many > 0, many - SHINGLE + 1)  # too short for a shingle: the whole sequence is one
+    full = np.append(0, np.cumsum(lengths))
+    h = np.empty(full[-1], np.uint64)
+    h[np.repeat(many >= SHINGLE, lengths)] = windows[inside]
+    for n in range(1, SHINGLE):
         few_ = np.flatnonzero(many == n)
         out = np.full(len(few_), n, np.uint64)
         for k in range(n):
             out = out * arrays.STEP + codes[own[few_] + k]
-        h.append(arrays.mix(out)), at.append(few_)
-    h, row = np.concatenate(h), np.concatenate(at)
-    order = np.argsort(h)
-    order = order[np.argsort(row[order], kind="stable")]
-    h, row = h[order], row[order]
+        h[full[few_]] = arrays.mix(out)
+    arrays.sort_rows(h, full)
     new = np.ones(len(h), bool)
-    new[1:] = (h[1:] != h[:-1]) | (row[1:] != row[:-1])
-    return h[new], np.searchsorted(row[new], np.arange(len(own)))
+    new[1:] = h[1:] != h[:-1]
+    new[full[:-1][lengths > 0]] = True
+    return h[new], np.append(0, np.cumsum(new))[full]
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
@@ -64,23 +66,36 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            for _, offsets, data in arrays.pieces(batch.column(0)):
+            for _, offsets, data in arrays.pieces(batch.column(0), PIECE_BYTES):
                 h = shingles(data, offsets)[0] >> np.uint64(64 - COUNT_BITS)
                 counts += np.bincount(h.astype(np.int64), minlength=len(counts))
-        full = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(counts[full])], ["slot", "many"])
+        blocks = counts.reshape(-1, BLOCK)
+        full = np.flatnonzero(blocks.any(1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(full.astype(np.int32)), pa.array([blocks[k].tobytes() for k in full], pa.binary())], ["block", "counts"])
 
-    rows = texts.select("text").mapInArrow(run, "slot int, many bigint").groupBy("slot").agg(F.sum("many").alias("many")).toArrow()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[rows["slot"].to_numpy()] = rows["many"].to_numpy()
-    return counts
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK, np.int64)
+        for own in rows["counts"]:
+            total += np.frombuffer(own.as_buffer(), np.int64)
+        return pa.table({"block": rows["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    columns = "block int, counts binary"
+    rows = texts.select("text").mapInArrow(run, columns).groupBy("block").applyInArrow(add, columns).toArrow()
+    counts = np.zeros(((1 << COUNT_BITS) // BLOCK, BLOCK), np.int64)
+    for block, own in zip(rows["block"].to_pylist(), rows["counts"]):
+        counts[block] = np.frombuffer(own.as_buffer(), np.int64)
+    return counts.ravel()
 
 
 def keys(h: np.ndarray, own: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The index keys of each row, the row of each key, and how many shingles it can share if the key is the first."""
     size, row = np.diff(own), arrays.rows_of(own)
     many = counts[(h >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-    order = np.lexsort([h, many, row])
+    bits = int(len(h)).bit_length()
+    order = (many << bits) + np.arange(len(h))  # the rarest first, and equally rare ones in their order, by hash
+    arrays.sort_rows(order, own)
+    order &= (1 << bits) - 1
     h, often = h[order], many[order] > frequent
     place = np.arange(len(h)) - own[row]
     prefix = size - -(-3 * size // 4) + 1  # similar sets share a shingle here
@@ -103,7 +118,7 @@ def _index(texts: DataFrame, shared: Broadcast) -> DataFrame:
         frequent = max(50.0, 4.0 * counts.mean())
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for first, offsets, data in arrays.pieces(batch.column("text")):
+            for first, offsets, data in arrays.pieces(batch.column("text"), PIECE_BYTES):
                 h, own = shingles(data, offsets)
                 key, row, rest = keys(h, own, counts, frequent)
                 yield pa.RecordBatch.from_arrays(
@@ -140,7 +155,7 @@ def _sketches(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in arrays.pieces(batch.column("text")):
+            for first, offsets, data in arrays.pieces(batch.column("text"), PIECE_BYTES):
                 h, own = shingles(data, offsets)
                 slot = arrays.rows_of(own) * RANGES + (h % np.uint64(RANGES)).astype(np.int64)
                 many = np.bincount(slot, minlength=(len(own) - 1) * RANGES)
@@ -173,7 +188,7 @@ def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in arrays.pieces(batch.column("text")):
+            for first, offsets, data in arrays.pieces(batch.column("text"), PIECE_BYTES):
                 h, own = shingles(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(own) - 1),
@@ -246,7 +261,7 @@ def similar_members(docs: DataFrame) -> DataFrame:
 def _sizes(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, offsets, data in arrays.pieces(batch.column("text")):
+            for first, offsets, data in arrays.pieces(batch.column("text"), PIECE_BYTES):
                 own = shingles(data, offsets)[1]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(own) - 1),
                                                   pa.array(np.diff(own))], ["doc_id", "n_shingles"])

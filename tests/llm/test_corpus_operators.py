@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from launchlens.llm import (contamination, licences, masked_model, quality_classifier, quality_rules, queries,
-                            sentence_pieces, suffix_array, suffix_tree, url_filter)
+from launchlens.llm import (arrays, contamination, licences, masked_model, quality_classifier, quality_rules, queries,
+                            sentence_pieces, similar_documents, suffix_array, suffix_tree, url_filter)
 from launchlens.llm.frames import annotate
 from launchlens.llm.similar_documents import similar_groups
 from launchlens.operators.components import components
@@ -308,3 +308,21 @@ def test_long_texts_are_worked_on_a_few_at_a_time(spark):
     docs = spark.range(6, numPartitions=1).selectExpr("id AS doc_id", "repeat('a', 3000000) AS text")
     rows = annotate(docs, "seen", "rows int", lambda batch: [[batch.num_rows] * batch.num_rows]).select("doc_id", "seen.rows").collect()
     assert [r.doc_id for r in rows] == list(range(6)) and max(r.rows for r in rows) <= 2
+
+
+def test_shingles_are_counted_over_all_tasks(spark):
+    texts = ["a b c d e f", "A b c d e f a b c d e f", "a b", "", None, "f e d c b a", "a b"]
+    rows = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string").repartition(4)
+    _, offsets, data = next(arrays.pieces(pa.array(texts)))
+    h, own = similar_documents.shingles(data, offsets)
+    assert np.diff(own).tolist() == [2, 6, 1, 0, 0, 2, 1]
+    assert all((np.diff(h[a:b].astype(object)) > 0).all() for a, b in zip(own, own[1:]))
+    slots = (h >> np.uint64(64 - similar_documents.COUNT_BITS)).astype(np.int64)
+    expected = 3 * np.bincount(slots, minlength=1 << similar_documents.COUNT_BITS)
+    assert (similar_documents.shingle_counts(rows) == expected).all()
+
+
+def test_sorting_rows_keeps_them_apart():
+    values, offsets = np.array([3, 1, 2, 9, 8, 0]), np.array([0, 3, 3, 5, 6])
+    arrays.sort_rows(values, offsets)
+    assert values.tolist() == [1, 2, 3, 8, 9, 0]
