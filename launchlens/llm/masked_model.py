@@ -34,6 +34,8 @@ SHARED = 256  # numbers that rare tokens share
 WIDTH = 32
 SIDES = (-2, -1, 1, 2)
 BATCH = 4096
+TOP = 31  # inner nodes that are met by so many walks that all texts are held against them
+RUN = 16  # rows of one place that are added up together
 BLOCK = 4096  # rows of weights that tasks hand over together
 TOGETHER = 8  # partitions of texts that one task learns from
 LEARNT = "part int, block int, places binary, uses binary, change binary"
@@ -68,13 +70,61 @@ def places_in(table: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndar
     return place, table[place] == token
 
 
+def sorted_places(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ascending order, and where each stood; sorting both as one number is several times faster than `argsort`."""
+    bits = len(place).bit_length()
+    both = np.sort(place.astype(np.int64) << bits | np.arange(len(place)))
+    return both >> bits, both & (1 << bits) - 1
+
+
+def sums_by_place(place: np.ndarray, rows: np.ndarray, row: np.ndarray | None = None,
+                  times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place once, ascending, how often it came, and the sum of its rows; with `row` and `times`, of those rows times that much.
+
+    Rows of one place are cut into runs of up to `RUN`.  The first rows of all runs are
+    added at once, then the second ones and so on, which is several times faster than
+    adding up place by place.
+    """
+    place, order = sorted_places(place)
+    new = np.ones(len(place), bool)
+    np.not_equal(place[1:], place[:-1], out=new[1:])
+    heads = np.flatnonzero(new)
+    uses = np.diff(heads, append=len(place))
+    runs = (uses + RUN - 1) // RUN
+    firsts, of = np.cumsum(runs) - runs, np.repeat(np.arange(len(heads)), runs)
+    before = (np.arange(len(of)) - firsts[of]) * RUN
+    sizes = np.minimum(uses[of] - before, RUN)
+    longest = np.argsort((RUN - sizes).astype(np.uint8), kind="stable")
+    starts, total = (heads[of] + before)[longest], np.zeros((len(of), rows.shape[1]), np.float32)
+    row, times = order if row is None else row[order], None if times is None else times[order]
+    for k, many in enumerate(len(of) - np.cumsum(np.bincount(sizes))[:-1]):
+        part = rows.take(row.take(starts[:many] + k), 0)
+        if times is not None:
+            part *= times.take(starts[:many] + k)[:, None]
+        total[:many] += part
+    sums = np.empty_like(total)
+    sums[longest] = total
+    if len(of) > len(heads):
+        more = np.flatnonzero(before)
+        again, _, rest = sums_by_place(of[more], sums[more])
+        sums = sums.take(firsts, 0)
+        sums[again] += rest
+    return place[heads], uses, sums
+
+
 @dataclass
 class Tree:
-    """A Huffman tree: leaves come first, then inner nodes, of which the last is the root."""
+    """A Huffman tree: leaves come first, then inner nodes, of which the last is the root.
+
+    The last `TOP` inner nodes, which most walks share, are its top; a walk from a leaf
+    enters it after `steps` other inner nodes, by one of few ways.
+    """
 
     above: np.ndarray  # the inner node above each node, counted from the first inner one
     second: np.ndarray  # whether a node is the second below it
-    depth: np.ndarray  # of each leaf
+    steps: np.ndarray  # of each leaf
+    way: np.ndarray  # of each leaf
+    turns: np.ndarray  # by way and node of the top: 1 for the first branch, -1 for the second, 0 if not passed
     odds: np.ndarray  # by inner node, the logarithm of the second branch's count over the first's
 
     @classmethod
@@ -94,10 +144,17 @@ class Tree:
                 pair.append(weight[at])
             weight.append(sum(pair)), nodes.append(n + k)
             odds[k] = np.log(pair[1] / pair[0])
-        depth = np.zeros(2 * n - 1, np.uint8)
-        for k in range(n - 3, -1, -1):
-            depth[n + k] = depth[n + above[n + k]] + 1
-        return cls(above, second, depth[n + above[:n]] + np.uint8(1), odds)
+        top, node, steps = max(0, n - 1 - TOP), np.arange(n), np.zeros(n, np.uint8)
+        while len(under := np.flatnonzero(above[node] < top)):
+            node[under] = n + above[node[under]]
+            steps[under] += 1
+        entry, way = np.unique(node, return_inverse=True)
+        turns, row = np.zeros((len(entry), n - 1 - top), np.float32), np.arange(len(entry))
+        while len(row):
+            turns[row, above[entry] - top] = 1 - 2 * second[entry].astype(np.float32)
+            entry = n + above[entry]
+            row, entry = row[entry < 2 * n - 2], entry[entry < 2 * n - 2]
+        return cls(above, second, steps, way.astype(np.uint8), turns, odds)
 
 
 @dataclass
@@ -154,35 +211,54 @@ class Model:
     def predict(self, context: np.ndarray, target: np.ndarray, learn: "Steps | None" = None) -> np.ndarray:
         """The log-probability of each target; with `learn`, also a step that raises them."""
         words, sides, nodes = self.weights
-        depth = self.tree.depth[target]
-        order = np.argsort(255 - depth, kind="stable")  # the longest walks first, so those under way are the first rows
+        tree, steps = self.tree, self.tree.steps[target]
+        # The longest walks first, so those under way are the first rows; equal targets together, as they read the same weights.
+        _, order = sorted_places((255 - steps.astype(np.int64)) * len(tree.steps) + target)
         context, node = context[:, order], target[order]
         around = words.take(context.T, 0).reshape(len(target), -1)
         hidden = np.ones((len(target), WIDTH + 1), np.float32)  # the last place meets the bias
         np.tanh(around @ sides, out=hidden[:, :WIDTH])
-        walking = len(target) - np.cumsum(np.bincount(depth))[:-1]
-        back = np.zeros_like(hidden)
-        total, passed, errors = np.zeros(len(target), np.float32), [], []
+
+        top = nodes[-tree.turns.shape[1]:]
+        sign = tree.turns.take(tree.way[node], 0)
+        wrong = hidden @ top.T
+        wrong *= sign
+        np.exp(np.minimum(wrong, 80, out=wrong), out=wrong)  # the odds of the other branch
+        either = 1 + wrong
+        total = -np.einsum("ij,ij->i", np.log(either), np.abs(sign))
+        if learn:
+            wrong *= sign
+            wrong /= either
+            back, top_slope = wrong @ top, wrong.T @ hidden
+            top_uses = np.count_nonzero(sign, axis=0)
+
+        walking = len(target) - np.cumsum(np.bincount(steps))[:-1]
+        passed, errors = [], []
         for many in walking:
-            second, node = self.tree.second.take(node[:many]), self.tree.above.take(node[:many])
+            second, node = tree.second.take(node[:many]), tree.above.take(node[:many])
             own = nodes.take(node, 0)
-            lean = np.einsum("ij,ij->i", hidden[:many], own)
+            lean = np.vecdot(hidden[:many], own)
             sign = 1 - 2 * second.astype(np.float32)
             lean *= sign
-            wrong = np.exp(np.minimum(lean, 80))  # the odds of the other branch
-            total[:many] -= np.log1p(wrong)
+            wrong = np.exp(np.minimum(lean, 80, out=lean), out=lean)
+            either = 1 + wrong
+            total[:many] -= np.log(either)
             if learn:
-                error = sign * wrong / (1 + wrong)
-                back[:many] += error[:, None] * own
+                error = sign * wrong / either
+                own *= error[:, None]
+                back[:many] += own
                 passed.append(node), errors.append(error)
-            node = node + len(self.tree.depth)
+            node = node + len(tree.steps)
         if learn:
-            row = np.concatenate([np.arange(many) for many in walking])
-            learn.step(2, np.concatenate(passed), hidden, row, np.concatenate(errors))
+            if len(walking):
+                row = np.concatenate([np.arange(many) for many in walking])
+                learn.step(2, *sums_by_place(np.concatenate(passed), hidden, row, np.concatenate(errors)))
+            met = np.flatnonzero(top_uses)
+            learn.step(2, met + len(nodes) - len(top), top_uses[met], top_slope[met])
             slope = back[:, :WIDTH] * (1 - hidden[:, :WIDTH]**2)
             change = (slope @ sides.T).reshape(-1, WIDTH)
-            learn.step(1, np.arange(len(sides)), around.T @ slope)
-            learn.step(0, context.T.ravel(), change)
+            learn.step(1, np.arange(len(sides)), 1, around.T @ slope)
+            learn.step(0, *sums_by_place(context.T.ravel(), change))
         out = np.empty_like(total)
         out[order] = total
         return out
@@ -196,19 +272,15 @@ class Steps:
         self.seen = [np.full(w.shape, 1.0, np.float32) for w in model.weights]
         self.uses = [np.zeros(len(w), np.int32) for w in model.weights]
 
-    def step(self, k: int, place: np.ndarray, slope: np.ndarray, row: np.ndarray | None = None,
-             times: np.ndarray | None = None) -> None:
-        """Add up the slopes of equal places, and step; with `row` and `times`, slopes are those rows times that much."""
-        order = np.argsort(place)
-        place = place[order]
-        heads = np.flatnonzero(np.diff(place, prepend=-1))
-        across = np.ascontiguousarray(slope.T)  # sums along rows are several times faster
-        across = across.take(order, 1) if row is None else across.take(row[order], 1) * times[order]
-        slope, place = np.ascontiguousarray(np.add.reduceat(across, heads, axis=1).T), place[heads]
-        self.uses[k][place] += np.diff(heads, append=len(order))
-        seen = self.seen[k][place] + slope**2
+    def step(self, k: int, place: np.ndarray, uses: np.ndarray | int, slope: np.ndarray) -> None:
+        """Step at some places, each given once, with how often it was used and its summed slope."""
+        self.uses[k][place] += uses
+        seen = self.seen[k].take(place, 0)
+        seen += slope**2
         self.seen[k][place] = seen
-        self.weights[k][place] -= self.rate * slope / np.sqrt(seen)
+        slope *= self.rate
+        slope /= np.sqrt(seen, out=seen)
+        self.weights[k][place] = self.weights[k].take(place, 0) - slope
 
     def learnt(self, start: Model) -> pa.RecordBatch:
         """What changed since `start`, in blocks of neighbouring rows; rows that were never used are left out."""

@@ -239,6 +239,38 @@ def test_own_numbers_follow_the_corpus_and_rare_tokens_keep_their_share(spark):
     assert often - once == pytest.approx(np.log(20), abs=1e-3)
 
 
+def test_rows_of_equal_places_are_added_up():
+    draw = np.random.default_rng(3)
+    place, rows = np.minimum(draw.zipf(1.3, 5000), 900) * 7, draw.normal(size=(400, 5)).astype(np.float32)
+    row, times = draw.integers(0, 400, 5000), draw.normal(size=5000).astype(np.float32)
+    got, uses, sums = masked_model.sums_by_place(place, rows, row, times)
+    want = np.zeros((6301, 5))
+    np.add.at(want, place, rows[row].astype(float) * times[:, None])
+    assert got.tolist() == np.unique(place).tolist() and uses.tolist() == np.bincount(place)[got].tolist()
+    assert np.allclose(sums, want[got], atol=1e-3)
+
+
+@pytest.mark.parametrize("leaves", [2, 20, 300])
+def test_likelihoods_are_those_of_single_walks_up_the_tree(leaves):
+    draw = np.random.default_rng(4)
+    tree, width = masked_model.Tree.over(draw.zipf(1.3, leaves) % 10_000), masked_model.WIDTH
+    words, sides, nodes = (draw.normal(size=size).astype(np.float32) / 4 for size in (
+        (leaves + 1, width), (len(masked_model.SIDES) * width, width), (leaves - 1, width + 1)))
+    none = np.zeros(0, np.int64)
+    model = masked_model.Model(none, none, none, none, tree, [words, sides, nodes])
+    context = draw.integers(0, leaves + 1, len(masked_model.SIDES))
+    hidden = np.append(np.tanh(words[context].ravel() @ sides), 1)
+    want = []
+    for node in range(leaves):
+        total = 0.0
+        while node < 2 * leaves - 2:
+            lean = hidden @ nodes[tree.above[node]] * (-1 if tree.second[node] else 1)
+            total, node = total - np.log1p(np.exp(lean)), leaves + tree.above[node]
+        want.append(total)
+    got = model.predict(np.repeat(context[:, None], leaves, 1), np.arange(leaves))
+    assert np.allclose(got, want, atol=1e-4) and np.exp(got).sum() == pytest.approx(1, abs=1e-4)
+
+
 def token_of(word: str) -> np.uint64:
     data = np.frombuffer(word.encode(), np.uint8)
     return masked_model.token_hashes(data, np.array([0, len(data)]))[0][0]
